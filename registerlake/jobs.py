@@ -14,6 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from registerlake.plans import analyses, classify, deliveries, quality
 from registerlake.plans import raw as raw_plan
 from registerlake.plans.register import RegisterTables
 from registerlake.sources.bronze import scan_bronze
@@ -84,3 +85,176 @@ def build_company_activity(spark: SparkSession, data_dir: str, as_of=None) -> Da
 def build_canton_statistics(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Counts and ratios per canton (the flagship mart)."""
     return register(spark, data_dir, as_of).canton_statistics
+
+
+# -- classification and diagnostics ----------------------------------------
+
+def classify_notices(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Every publication with its activity type and recency bucket."""
+    t = register(spark, data_dir, as_of)
+    return classify.classify_notices(t.publications, t.as_of)
+
+
+def classify_mutations(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Every mutation with its change category and recency bucket."""
+    t = register(spark, data_dir, as_of)
+    return classify.classify_mutations(t.mutations, t.as_of)
+
+
+def redelivered_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents delivered more than once with identical content."""
+    return deliveries.redelivered_documents(register(spark, data_dir).raw)
+
+
+def out_of_order_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries older than a version of the same company loaded earlier."""
+    return deliveries.out_of_order_deliveries(register(spark, data_dir).raw)
+
+
+def company_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load-time history of every company with validity intervals."""
+    return deliveries.company_history(register(spark, data_dir).raw)
+
+
+def document_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-level document keys by JSON type, to spot schema drift."""
+    return deliveries.document_key_profile(register(spark, data_dir).bronze)
+
+
+# -- reports ----------------------------------------------------------------
+
+def active_by_canton(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Active and total companies per canton with the activity rate."""
+    return analyses.active_by_canton(register(spark, data_dir, as_of).canton_statistics)
+
+
+def recent_activity(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Notices of active companies from the last 30 days, newest first."""
+    return analyses.recent_activity(register(spark, data_dir, as_of).company_activity)
+
+
+def legal_form_distribution(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Count and share of active companies per legal form."""
+    return analyses.legal_form_distribution(register(spark, data_dir, as_of).company_overview)
+
+
+def business_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies per 1,000 residents per canton, densest first."""
+    t = register(spark, data_dir)
+    residents = spark.read.parquet(table_path(data_dir, "canton_residents"))
+    return analyses.business_density(t.companies, t.publications, residents)
+
+
+def companies_by_registration_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies by the year first seen, with how many are still active."""
+    return analyses.companies_by_registration_year(register(spark, data_dir).companies)
+
+
+def active_company_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of active companies: one row."""
+    return analyses.active_company_count(register(spark, data_dir).companies)
+
+
+def formations_by_canton(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Companies first seen in the reporting year per notice canton."""
+    t = register(spark, data_dir, as_of)
+    return analyses.formations_by_canton(t.companies, t.publications, t.as_of)
+
+
+def monthly_change_trend(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Mutations per month and key over the past year."""
+    t = register(spark, data_dir, as_of)
+    return analyses.monthly_change_trend(t.mutations, t.as_of)
+
+
+def formations_year_over_year(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Formation notices this year and last year."""
+    t = register(spark, data_dir, as_of)
+    return analyses.formations_year_over_year(t.publications, t.as_of)
+
+
+def management_changes_last_quarter(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Management mutations in the previous calendar quarter."""
+    t = register(spark, data_dir, as_of)
+    return analyses.management_changes_last_quarter(t.mutations, t.as_of)
+
+
+def canton_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly notices, companies and formations per registry canton."""
+    return analyses.canton_monthly_activity(register(spark, data_dir).publications)
+
+
+def mutation_key_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mutation codes in use with counts and change category."""
+    return analyses.mutation_key_catalog(register(spark, data_dir).mutations)
+
+
+def top_cantons_by_stock_companies(spark: SparkSession, data_dir: str, as_of=None, k: int = 5) -> DataFrame:
+    """The k cantons with the most stock companies."""
+    return analyses.top_cantons_by_stock_companies(register(spark, data_dir, as_of).canton_statistics, k)
+
+
+def approx_canton_statistics(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Approximate canton company counts for very large registers."""
+    t = register(spark, data_dir, as_of)
+    return analyses.approx_canton_statistics(t.companies, t.publications, t.as_of)
+
+
+# -- data quality -----------------------------------------------------------
+
+def _suite_tables(t: RegisterTables) -> dict[str, DataFrame]:
+    return {
+        "bronze": t.bronze, "raw": t.raw, "companies": t.companies, "publications": t.publications,
+        "mutations": t.mutations, "legal_forms": t.legal_forms, "company_overview": t.company_overview,
+        "company_activity": t.company_activity, "canton_statistics": t.canton_statistics,
+    }
+
+
+def duplicate_company_uids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uniqueness test on companies."""
+    return quality.duplicate_company_uids(register(spark, data_dir).companies)
+
+
+def orphan_publications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publications whose company key has no company row."""
+    t = register(spark, data_dir)
+    return quality.orphan_publications(t.publications, t.companies)
+
+
+def orphan_mutations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mutations whose company key has no company row."""
+    t = register(spark, data_dir)
+    return quality.orphan_mutations(t.mutations, t.companies)
+
+
+def unaccepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legal forms and statuses outside the accepted values."""
+    return quality.unaccepted_values(register(spark, data_dir).companies)
+
+
+def run_quality_checks(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The 35-check data-quality suite."""
+    return quality.run_quality_checks(_suite_tables(register(spark, data_dir, as_of)))
+
+
+def quality_summary(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Rows, distinct keys and last refresh of five published datasets."""
+    t = register(spark, data_dir, as_of)
+    return quality.quality_summary(t.companies, t.publications, t.mutations, t.company_overview,
+                                   t.company_activity)
+
+
+def table_row_counts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Row count of every table after a load."""
+    return quality.table_row_counts(_suite_tables(register(spark, data_dir, as_of)))
+
+
+#: Moment the publishing gate is evaluated at unless the caller passes ``now``.
+REPORT_NOW = dt.datetime(2027, 1, 5, 0, 0, 0)
+
+
+def quality_gate(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """Freshness, completeness and error-rate gate for publishing."""
+    t = register(spark, data_dir)
+    rejected = raw_plan.rejected_documents(t.bronze)
+    return quality.quality_gate(t.bronze, t.companies, rejected, now or REPORT_NOW)
