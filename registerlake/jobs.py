@@ -13,10 +13,12 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from registerlake.plans import analyses, classify, deliveries, quality
 from registerlake.plans import raw as raw_plan
 from registerlake.plans.register import RegisterTables
+from registerlake.semantic import reports
 from registerlake.sources.bronze import scan_bronze
 
 #: Reporting date of the jobs unless the caller passes ``as_of``: the last
@@ -258,3 +260,99 @@ def quality_gate(spark: SparkSession, data_dir: str, now: dt.datetime | None = N
     t = register(spark, data_dir)
     rejected = raw_plan.rejected_documents(t.bronze)
     return quality.quality_gate(t.bronze, t.companies, rejected, now or REPORT_NOW)
+
+
+# -- semantic layer ---------------------------------------------------------
+
+def _silver(t: RegisterTables) -> dict[str, DataFrame]:
+    return {"companies": t.companies, "publications": t.publications, "mutations": t.mutations,
+            "legal_forms": t.legal_forms}
+
+
+def sem_company_overview_by_legal_form(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Company-overview metrics by legal form."""
+    t = register(spark, data_dir, as_of)
+    return reports.company_overview_by_legal_form(_silver(t), t.as_of)
+
+
+def sem_publication_activity_by_canton_year(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Publication-activity metrics by canton and year."""
+    t = register(spark, data_dir, as_of)
+    return reports.publication_activity_by_canton_year(_silver(t), t.as_of)
+
+
+def sem_publication_activity_by_type(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Publication counts by activity type and recency bucket."""
+    t = register(spark, data_dir, as_of)
+    return reports.publication_activity_by_type(_silver(t), t.as_of)
+
+
+def sem_business_changes_by_canton_year(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Business-change metrics by canton and change year."""
+    t = register(spark, data_dir, as_of)
+    return reports.business_changes_by_canton_year(_silver(t), t.as_of)
+
+
+def sem_business_changes_by_category(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Mutation counts by change category and key."""
+    t = register(spark, data_dir, as_of)
+    return reports.business_changes_by_category(_silver(t), t.as_of)
+
+
+def sem_geographic_companies_by_language_region(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Company metrics by language region of their notices."""
+    t = register(spark, data_dir, as_of)
+    return reports.geographic_companies_by_language_region(_silver(t), t.as_of)
+
+
+def sem_geographic_notices_by_economic_region(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Notice metrics by economic region."""
+    t = register(spark, data_dir, as_of)
+    return reports.geographic_notices_by_economic_region(_silver(t), t.as_of)
+
+
+def sem_company_types_by_canton(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Legal-form mix of companies per registry canton."""
+    t = register(spark, data_dir, as_of)
+    return reports.company_types_by_canton(_silver(t), t.as_of)
+
+
+def sem_company_types_by_category(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Companies by business category and liability type."""
+    t = register(spark, data_dir, as_of)
+    return reports.company_types_by_category(_silver(t), t.as_of)
+
+
+def metric_query(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Example ad-hoc query: formations and notices of active companies by year."""
+    t = register(spark, data_dir, as_of)
+    return reports.metric_query(_silver(t), "sem_publication_activity",
+                                ["total_publications", "company_formations", "net_company_formation"],
+                                by=["publication_year"], where={"is_active": True}, as_of=t.as_of) \
+        .orderBy(F.asc_nulls_last("publication_year"))
+
+
+def cross_grain_metric_query(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Company and notice metrics together by notice canton, without double counting."""
+    t = register(spark, data_dir, as_of)
+    return reports.metric_query(_silver(t), "sem_geographic_analysis",
+                                ["total_companies", "active_companies", "total_publications",
+                                 "publications_per_canton"],
+                                by=["registry_office_canton"], as_of=t.as_of) \
+        .orderBy(F.asc_nulls_last("registry_office_canton"))
+
+
+def synonym_metric_query(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Metrics asked for by synonyms: change counts by canton and change type."""
+    t = register(spark, data_dir, as_of)
+    return reports.metric_query(_silver(t), "sem_business_changes", ["change_count", "recent_changes"],
+                                by=["canton", "change_type"], as_of=t.as_of) \
+        .orderBy(F.asc_nulls_last("registry_office_canton"), F.asc_nulls_last("mutation_type_key"))
+
+
+def define_semantic_view(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Row-level form of the company-types view's companies table."""
+    t = register(spark, data_dir, as_of)
+    return reports.view_rows(_silver(t), "sem_company_types_by_canton", "companies", t.as_of).select(
+        "company_uid", "company_name", "legal_form_id", "business_category", "liability_type",
+        "registration_year", "days_since_registration", "is_active")
