@@ -16,10 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registerlake.plans import analyses, classify, deliveries, quality
+from registerlake.plans import pipeline
 from registerlake.plans import raw as raw_plan
+from registerlake.plans import silver as silver_plan
 from registerlake.plans.register import RegisterTables
 from registerlake.semantic import reports
 from registerlake.sources.bronze import scan_bronze
+from registerlake.sources.store import TableStore, merge_upsert, new_store_root
 
 #: Reporting date of the jobs unless the caller passes ``as_of``: the last
 #: business day covered by the register extract the jobs are run against.
@@ -356,3 +359,91 @@ def define_semantic_view(spark: SparkSession, data_dir: str, as_of=None) -> Data
     return reports.view_rows(_silver(t), "sem_company_types_by_canton", "companies", t.as_of).select(
         "company_uid", "company_name", "legal_form_id", "business_category", "liability_type",
         "registration_year", "days_since_registration", "is_active")
+
+
+# -- loading the store -------------------------------------------------------
+
+#: Deliveries loaded before this moment form the initial store of the
+#: incremental jobs; later ones arrive as the new batch.
+INCREMENTAL_CUTOFF = dt.datetime(2025, 1, 1)
+
+
+def _store(spark: SparkSession, label: str, root: str | None = None) -> TableStore:
+    return TableStore(spark, root or new_store_root(spark, label))
+
+
+def _split(t: RegisterTables, cutoff: dt.datetime = INCREMENTAL_CUTOFF) -> tuple[DataFrame, DataFrame]:
+    mark = F.lit(cutoff).cast("timestamp")
+    return t.bronze.where(F.col("loaded_at") < mark), t.bronze.where(F.col("loaded_at") >= mark)
+
+
+def full_rebuild(spark: SparkSession, data_dir: str, as_of=None, store_root: str | None = None) -> DataFrame:
+    """Rebuild every stored table from the whole delivery log, then run the checks."""
+    t = register(spark, data_dir, as_of)
+    return pipeline.full_rebuild(spark, t.bronze, _store(spark, "full-rebuild", store_root), t.as_of)
+
+
+def incremental_silver_refresh(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Fold deliveries from the cutoff on into a store built from the earlier ones."""
+    t = register(spark, data_dir)
+    before, after = _split(t)
+    store = _store(spark, "incremental-silver", store_root)
+    pipeline.refresh_silver(spark, store, before, "initial")
+    pipeline.refresh_silver(spark, store, after, "next")
+    return pipeline.row_counts(store, pipeline.SILVER_TABLES)
+
+
+def incremental_gold_refresh(spark: SparkSession, data_dir: str, as_of=None,
+                             store_root: str | None = None) -> DataFrame:
+    """Bring marts built before the cutoff up to date after the next silver batch."""
+    t = register(spark, data_dir, as_of)
+    before, after = _split(t)
+    store = _store(spark, "incremental-gold", store_root)
+    first = pipeline.refresh_silver(spark, store, before, "initial")
+    pipeline.refresh_gold(store, t.as_of, first.touched)
+    nxt = pipeline.refresh_silver(spark, store, after, "next")
+    pipeline.refresh_gold(store, t.as_of, nxt.touched)
+    return pipeline.row_counts(store, pipeline.GOLD_TABLES)
+
+
+def literal_incremental_refresh(spark: SparkSession, data_dir: str, as_of=None,
+                                store_root: str | None = None) -> DataFrame:
+    """The high-water-mark refresh, run on the cutoff split; returns row counts."""
+    t = register(spark, data_dir, as_of)
+    before, _ = _split(t)
+    store = _store(spark, "literal-refresh", store_root)
+    pipeline.literal_refresh(spark, store, before, t.as_of)
+    return pipeline.literal_refresh(spark, store, t.bronze, t.as_of)
+
+
+def batched_backfill(spark: SparkSession, data_dir: str, as_of=None, store_root: str | None = None) -> DataFrame:
+    """Load the whole delivery log month by month into an empty store."""
+    t = register(spark, data_dir, as_of)
+    return pipeline.batched_backfill(spark, t.bronze, _store(spark, "backfill", store_root), t.as_of)
+
+
+def schema_guarded_append(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Append an unchanged, a widened and a retyped raw batch; only the first is accepted."""
+    t = register(spark, data_dir)
+    before, after = _split(t)
+    base = raw_plan.build_raw_versions(before)
+    same = raw_plan.build_raw_versions(after)
+    added = same.withColumn("extra_note", F.lit("added column"))
+    retyped = same.withColumn("legal_form_id", F.col("legal_form_id").cast("string"))
+    return pipeline.schema_guarded_append(spark, _store(spark, "guarded-append", store_root), base,
+                                          [("same", same), ("added", added), ("retyped", retyped)])
+
+
+def upsert_companies(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Merge companies of later deliveries into companies of earlier ones and store the result."""
+    t = register(spark, data_dir)
+    before, after = _split(t)
+    forms = t.legal_forms
+    target = silver_plan.build_companies(raw_plan.build_raw_versions(before), forms)
+    source = silver_plan.build_companies(raw_plan.build_raw_versions(after), forms)
+    store = _store(spark, "upsert", store_root)
+    store.write("companies", target)
+    merged = merge_upsert(store.read("companies"), source, ["company_uid"],
+                          preserve=["_loaded_at", "_content_hash"])
+    store.write("companies", merged, guard=True)
+    return store.read("companies")
