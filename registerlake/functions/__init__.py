@@ -7,7 +7,7 @@ from registerlake.functions.classify import (
 from registerlake.functions.scalar import (
     as_date_literal, clean_text, content_hash, days_since, full_address, json_array,
     json_number, json_present, json_text, json_value, month_start, null_default,
-    parse_date, parse_number, safe_ratio, shift_date, strict_greatest, text_length,
+    parse_date, parse_json_strict, parse_number, safe_ratio, shift_date, strict_greatest, text_length,
 )
 
 __all__ = [
@@ -15,6 +15,6 @@ __all__ = [
     "is_active_flag", "is_deleted_flag", "keyword_class", "language_region", "liability_type",
     "recency_bucket", "as_date_literal", "clean_text", "content_hash", "days_since",
     "full_address", "json_array", "json_number", "json_present", "json_text", "json_value",
-    "month_start", "null_default", "parse_date", "parse_number", "safe_ratio", "shift_date",
+    "month_start", "null_default", "parse_date", "parse_json_strict", "parse_number", "safe_ratio", "shift_date",
     "strict_greatest", "text_length",
 ]

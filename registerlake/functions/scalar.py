@@ -152,3 +152,18 @@ def _int_div(a: Column, b: Column) -> Column:
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
+
+
+def parse_json_strict(text: Column | str) -> Column:
+    """Parse JSON text into a variant; NULL unless the whole text is one JSON value.
+
+    Spark's parser stops after the first value and ignores what follows, so
+    ``{"a":1} x`` or two JSON Lines would pass. Wrapping the text in
+    brackets turns any trailing content into a syntax error (a missing
+    comma), and the wrapper must then hold exactly one element. Empty text
+    and duplicate keys give NULL.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit("]")))
+    first = F.variant_get(wrapped, "$[0]", "variant")
+    second = F.variant_get(wrapped, "$[1]", "variant")
+    return F.when(second.isNull(), first)

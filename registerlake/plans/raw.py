@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from registerlake.functions import content_hash, json_number, json_present, json_text, json_value
+from registerlake.functions import (
+    content_hash, json_number, json_present, json_text, json_value, parse_json_strict,
+)
 
 # Text fields of the document: JSON key and raw column name.
 TEXT_FIELDS = [
@@ -50,14 +52,14 @@ def parse_deliveries(bronze: DataFrame) -> DataFrame:
     """Add ``doc``: the content parsed as a variant (NULL when not valid JSON).
 
     Duplicate keys inside an object make the text invalid, as do truncated
-    text, empty text and HTML error pages.
+    text, empty text, HTML error pages and anything after the first value.
 
     The parse is wrapped in a one-element ``explode``: a generator is an
     optimisation barrier, so the predicates that follow read the parsed
     value instead of Catalyst inlining (and re-running) the parse into each
     of them.
     """
-    parsed = F.explode(F.array(F.try_parse_json(F.col("content"))))
+    parsed = F.explode(F.array(parse_json_strict(F.col("content"))))
     return bronze.select("content", "loaded_at", parsed.alias("doc"))
 
 
