@@ -21,6 +21,8 @@ from registerlake.plans import raw as raw_plan
 from registerlake.plans import silver as silver_plan
 from registerlake.plans.register import RegisterTables
 from registerlake.semantic import reports
+from registerlake.streaming import refresh as streaming
+from registerlake.sources import landing
 from registerlake.sources.bronze import scan_bronze
 from registerlake.sources.store import TableStore, merge_upsert, new_store_root
 
@@ -34,6 +36,16 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """A path pattern for streaming one input table.
+
+    File stream sources watch a folder or a glob pattern, not a single
+    file; a one-character class turns the table's file name into a pattern
+    that matches exactly that file (and files added under the same name).
+    """
+    return os.path.join(data_dir, f"{name[:-1]}[{name[-1]}].parquet")
+
+
 def register(spark: SparkSession, data_dir: str, as_of=None) -> RegisterTables:
     """The lazy table graph over the data folder's delivery log."""
     bronze = scan_bronze(spark, table_path(data_dir, "register_documents"))
@@ -447,3 +459,57 @@ def upsert_companies(spark: SparkSession, data_dir: str, store_root: str | None
                           preserve=["_loaded_at", "_content_hash"])
     store.write("companies", merged, guard=True)
     return store.read("companies")
+
+
+# -- landing and streaming ---------------------------------------------------
+
+def land_register_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents of the landed JSON files, one row per document."""
+    documents, _ = landing.land_register_files(spark.read.parquet(table_path(data_dir, "landing_files")))
+    return documents
+
+
+def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files that hold no valid JSON, with the reason."""
+    _, quarantine = landing.land_register_files(spark.read.parquet(table_path(data_dir, "landing_files")))
+    return quarantine
+
+
+def _stream_store(spark: SparkSession, label: str, store_root: str | None) -> tuple[TableStore, str]:
+    store = _store(spark, label, store_root)
+    return store, f"{store.root}/_checkpoints/{label}"
+
+
+def stream_refresh(spark: SparkSession, data_dir: str, as_of=None, store_root: str | None = None) -> DataFrame:
+    """Keep the store current from the delivery log read as a stream."""
+    t = register(spark, data_dir, as_of)
+    store, ckpt = _stream_store(spark, "stream-refresh", store_root)
+    source = streaming.read_delivery_stream(spark, stream_path(data_dir, "register_documents"))
+    return streaming.stream_refresh(spark, source, store, ckpt, t.as_of)
+
+
+def stream_canton_statistics(spark: SparkSession, data_dir: str, as_of=None,
+                             store_root: str | None = None) -> DataFrame:
+    """The canton mart maintained from the delivery stream."""
+    t = register(spark, data_dir, as_of)
+    store, ckpt = _stream_store(spark, "stream-canton", store_root)
+    source = streaming.read_delivery_stream(spark, stream_path(data_dir, "register_documents"))
+    streaming.stream_refresh(spark, source, store, ckpt, t.as_of, marts=["canton_statistics"])
+    return store.read("canton_statistics")
+
+
+def stream_company_activity(spark: SparkSession, data_dir: str, as_of=None,
+                            store_root: str | None = None) -> DataFrame:
+    """The activity mart maintained from the delivery stream."""
+    t = register(spark, data_dir, as_of)
+    store, ckpt = _stream_store(spark, "stream-activity", store_root)
+    source = streaming.read_delivery_stream(spark, stream_path(data_dir, "register_documents"))
+    streaming.stream_refresh(spark, source, store, ckpt, t.as_of, marts=["company_activity"])
+    return store.read("company_activity")
+
+
+def stream_land_files(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Land JSON files continuously; restartable without duplicates."""
+    store, ckpt = _stream_store(spark, "stream-landing", store_root)
+    source = streaming.read_landing_stream(spark, stream_path(data_dir, "landing_files"))
+    return streaming.stream_land_files(spark, source, store, ckpt)

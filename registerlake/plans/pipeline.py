@@ -140,32 +140,50 @@ def refresh_silver(spark: SparkSession, store: TableStore, batch: DataFrame, bat
         F.col("uid").alias("company_uid")).distinct())
 
 
-def refresh_gold(store: TableStore, as_of: dt.date, touched: DataFrame | None = None) -> None:
+def refresh_gold(store: TableStore, as_of: dt.date, touched: DataFrame | None = None,
+                 marts: Sequence[str] = GOLD_TABLES) -> None:
     """Bring the marts up to date for ``as_of`` after a silver refresh.
 
     Overview and activity rows of touched companies are recomputed (so a
     company that became inactive leaves the activity mart); the as-of
     columns are re-derived on every row; canton statistics, an aggregate
-    over all companies, are recomputed from silver.
+    over all companies, are recomputed from silver. ``marts`` limits the
+    refresh to some of the three marts.
     """
     companies, pubs, muts = store.read("companies"), store.read("publications"), store.read("mutations")
-    old_overview, old_activity = store.read("company_overview"), store.read("company_activity")
-    if touched is None or old_overview is None or old_activity is None:
-        _write_gold(store, as_of)
-        return
-    t_comp = _null_safe_semi(companies, touched, "company_uid")
-    t_pubs = _null_safe_semi(pubs, touched, "company_uid")
-    t_muts = _null_safe_semi(muts, touched, "company_uid")
-    kept_overview = _null_safe_semi(old_overview, touched, "company_uid", "left_anti")
-    overview = rederive_overview(kept_overview, as_of).unionByName(
-        gold.build_company_overview(t_comp, t_pubs, as_of))
-    kept_activity = _null_safe_semi(old_activity, touched, "company_uid", "left_anti")
-    activity = rederive_activity(kept_activity, as_of).unionByName(
-        gold.build_company_activity(t_comp, t_pubs, t_muts, as_of))
-    store.write("company_overview", overview, guard=True, description=TABLE_DESCRIPTIONS["company_overview"])
-    store.write("company_activity", activity, guard=True, description=TABLE_DESCRIPTIONS["company_activity"])
-    store.write("canton_statistics", gold.build_canton_statistics(companies, pubs, as_of), guard=True,
-                description=TABLE_DESCRIPTIONS["canton_statistics"])
+    if "company_overview" in marts:
+        _refresh_overview(store, as_of, touched, companies, pubs)
+    if "company_activity" in marts:
+        _refresh_activity(store, as_of, touched, companies, pubs, muts)
+    if "canton_statistics" in marts:
+        store.write("canton_statistics", gold.build_canton_statistics(companies, pubs, as_of),
+                    guard=store.exists("canton_statistics"), description=TABLE_DESCRIPTIONS["canton_statistics"])
+
+
+def _refresh_overview(store: TableStore, as_of: dt.date, touched: DataFrame | None, companies: DataFrame,
+                      pubs: DataFrame) -> None:
+    old = store.read("company_overview")
+    if touched is None or old is None:
+        fresh = gold.build_company_overview(companies, pubs, as_of)
+    else:
+        kept = _null_safe_semi(old, touched, "company_uid", "left_anti")
+        fresh = rederive_overview(kept, as_of).unionByName(gold.build_company_overview(
+            _null_safe_semi(companies, touched, "company_uid"), _null_safe_semi(pubs, touched, "company_uid"),
+            as_of))
+    store.write("company_overview", fresh, guard=old is not None, description=TABLE_DESCRIPTIONS["company_overview"])
+
+
+def _refresh_activity(store: TableStore, as_of: dt.date, touched: DataFrame | None, companies: DataFrame,
+                      pubs: DataFrame, muts: DataFrame) -> None:
+    old = store.read("company_activity")
+    if touched is None or old is None:
+        fresh = gold.build_company_activity(companies, pubs, muts, as_of)
+    else:
+        kept = _null_safe_semi(old, touched, "company_uid", "left_anti")
+        fresh = rederive_activity(kept, as_of).unionByName(gold.build_company_activity(
+            _null_safe_semi(companies, touched, "company_uid"), _null_safe_semi(pubs, touched, "company_uid"),
+            _null_safe_semi(muts, touched, "company_uid"), as_of))
+    store.write("company_activity", fresh, guard=old is not None, description=TABLE_DESCRIPTIONS["company_activity"])
 
 
 def rederive_overview(overview: DataFrame, as_of: dt.date) -> DataFrame:
