@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registerlake.plans import analyses, classify, deliveries, quality
-from registerlake.plans import pipeline
+from registerlake.plans import pipeline, publish
 from registerlake.plans import raw as raw_plan
 from registerlake.plans import silver as silver_plan
 from registerlake.plans.register import RegisterTables
@@ -513,3 +513,80 @@ def stream_land_files(spark: SparkSession, data_dir: str, store_root: str | None
     store, ckpt = _stream_store(spark, "stream-landing", store_root)
     source = streaming.read_landing_stream(spark, stream_path(data_dir, "landing_files"))
     return streaming.stream_land_files(spark, source, store, ckpt)
+
+
+# -- open-ended analyses -----------------------------------------------------
+
+def ownership_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corporate links between companies from their link fields."""
+    return analyses.ownership_mapping(register(spark, data_dir).companies)
+
+
+def activity_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canton-months with unusual notice activity."""
+    return analyses.activity_anomaly_detection(register(spark, data_dir).publications)
+
+
+def formation_forecast(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Formation notices per canton forecast for the next months."""
+    t = register(spark, data_dir, as_of)
+    return analyses.formation_forecast(t.publications, t.as_of)
+
+
+# -- publishing --------------------------------------------------------------
+
+def preview_datasets(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Repeatable previews of the three marts."""
+    t = register(spark, data_dir, as_of)
+    return publish.preview_datasets(t.company_overview, t.canton_statistics, t.company_activity)
+
+
+def publish_datasets(spark: SparkSession, data_dir: str, as_of=None, target_root: str | None = None) -> DataFrame:
+    """Export the marts, previews and quality summary; return the manifest."""
+    t = register(spark, data_dir, as_of)
+    root = target_root or new_store_root(spark, "published")
+    publish.preview_datasets(t.company_overview, t.canton_statistics, t.company_activity)
+    datasets = {
+        "company_overview": t.company_overview,
+        "company_activity": t.company_activity,
+        "canton_statistics": t.canton_statistics,
+        "sample_company_data": spark.table(publish.PREVIEW_VIEWS["company_overview"]),
+        "sample_geographic_data": spark.table(publish.PREVIEW_VIEWS["canton_statistics"]),
+        "sample_activity_data": spark.table(publish.PREVIEW_VIEWS["company_activity"]),
+        "data_quality_summary": quality.quality_summary(t.companies, t.publications, t.mutations,
+                                                        t.company_overview, t.company_activity),
+    }
+    return publish.publish_datasets(spark, root, datasets)
+
+
+def dataset_catalog(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Catalog of the eight published objects with their last update time."""
+    t = register(spark, data_dir, as_of)
+
+    def latest(df: DataFrame, col: str) -> DataFrame:
+        return df.agg(F.max(col).alias("updated_at"))
+
+    times = {
+        "sem_company_overview": latest(t.companies, "_loaded_at"),
+        "sem_company_types_by_canton": latest(t.companies.select("_loaded_at").union(
+            t.publications.select("_loaded_at")), "_loaded_at"),
+        "sem_business_changes": latest(t.mutations, "_loaded_at"),
+        "sem_geographic_analysis": latest(t.companies.select("_loaded_at").union(
+            t.publications.select("_loaded_at")), "_loaded_at"),
+        "sem_publication_activity": latest(t.publications, "_loaded_at"),
+        "gold_company_overview": latest(t.company_overview, "last_updated_at"),
+        "gold_company_activity": latest(t.company_activity, "_loaded_at"),
+        "gold_canton_statistics": latest(t.canton_statistics, "last_updated_at"),
+    }
+    return publish.dataset_catalog(spark, times)
+
+
+def table_descriptions(spark: SparkSession, data_dir: str, as_of=None, store_root: str | None = None) -> DataFrame:
+    """Write the eight tables with their descriptions and read the descriptions back."""
+    t = register(spark, data_dir, as_of)
+    store = _store(spark, "described", store_root)
+    tables = {"raw": t.raw, "legal_forms": t.legal_forms, "companies": t.companies,
+              "publications": t.publications, "mutations": t.mutations, "company_overview": t.company_overview,
+              "company_activity": t.company_activity, "canton_statistics": t.canton_statistics}
+    publish.write_with_descriptions(store, tables, pipeline.TABLE_DESCRIPTIONS)
+    return publish.stored_descriptions(spark, store, list(tables))

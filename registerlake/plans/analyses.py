@@ -215,3 +215,127 @@ def approx_canton_statistics(companies: DataFrame, publications: DataFrame, as_o
 def company_age_days(companies: DataFrame, as_of) -> DataFrame:
     """Companies with their age in days since first observed."""
     return companies.withColumn("days_since_registration", days_since("first_observed_shab_date", as_of))
+
+
+# Company link fields of the register: variant column and link type.
+LINK_COLUMNS = [
+    ("audit_firms_json", "audit_firm"), ("audit_firm_for_json", "audits"),
+    ("branch_offices_json", "branch_office"), ("main_offices_json", "main_office"),
+    ("further_main_offices_json", "further_main_office"), ("has_taken_over_json", "has_taken_over"),
+    ("was_taken_over_by_json", "was_taken_over_by"),
+]
+
+
+def ownership_mapping(companies: DataFrame) -> DataFrame:
+    """Corporate links between companies: auditors, branches, main offices, takeovers.
+
+    Each link field may hold one object or an array of objects naming the
+    other company (``uid``, ``name``). One row per link, with whether the
+    linked company is itself in the register and its current name there.
+    A company linked from very many others (a large audit firm) is a hot
+    join key; the join is a left join with the links on the streamed side,
+    which adaptive execution splits when skewed.
+    """
+    from registerlake.functions import json_array, json_text
+
+    parts = []
+    for column, link_type in LINK_COLUMNS:
+        v = F.col(column)
+        elements = F.coalesce(json_array(v), F.when(F.to_json(v).startswith("{"), F.array(v)))
+        parts.append(companies.where(v.isNotNull()).select(
+            "company_uid", "company_name", F.lit(link_type).alias("link_type"),
+            F.explode(elements).alias("link")))
+    links = parts[0]
+    for p in parts[1:]:
+        links = links.unionByName(p)
+    links = links.select(
+        "company_uid", "company_name", "link_type",
+        F.regexp_replace(json_text(F.col("link"), "$.uid"), "[^A-Za-z0-9]", "").alias("linked_uid"),
+        json_text(F.col("link"), "$.name").alias("linked_name"),
+    )
+    known = companies.select(F.col("company_uid").alias("linked_uid"),
+                             F.col("company_name").alias("linked_register_name")) \
+        .where(F.col("linked_uid").isNotNull())
+    return links.join(known, on="linked_uid", how="left").select(
+        "company_uid", "company_name", "link_type", "linked_uid", "linked_name",
+        F.col("linked_register_name").isNotNull().alias("linked_company_known"), "linked_register_name",
+    )
+
+
+def _monthly_grid(counts: DataFrame, key: str, value: str) -> DataFrame:
+    """Every month between a key's first and last month, with 0 where absent.
+
+    The grid is generated per key with ``sequence`` (no join against a
+    calendar), then the counts are attached by an equi-join.
+    """
+    span = counts.groupBy(key).agg(F.min("month").alias("_first"), F.max("month").alias("_last"))
+    grid = span.select(key, F.explode(F.sequence("_first", "_last", F.expr("interval 1 month"))).alias("month"))
+    return grid.join(counts, on=[key, "month"], how="left").withColumn(
+        value, F.coalesce(F.col(value), F.lit(0)))
+
+
+def activity_anomaly_detection(publications: DataFrame, window_months: int = 12,
+                               threshold: float = 3.0, min_history: int = 6) -> DataFrame:
+    """Canton-months whose notice count departs sharply from the canton's recent past.
+
+    For each registry canton and month, the count is compared with the mean
+    and standard deviation of the previous ``window_months`` months (empty
+    months count as 0). A month is flagged when it has at least
+    ``min_history`` months of history and a z-score of at least
+    ``threshold`` in either direction. Windows run per canton over at most
+    one row per month, so they stay small however large the register.
+    """
+    counts = publications.where(F.col("shab_date").isNotNull()).groupBy(
+        F.coalesce("registry_office_canton", F.lit("Unknown")).alias("canton"),
+        F.trunc("shab_date", "month").alias("month")).agg(F.count(F.lit(1)).alias("notices"))
+    dense = _monthly_grid(counts, "canton", "notices")
+    w = Window.partitionBy("canton").orderBy("month").rowsBetween(-window_months, -1)
+    scored = dense.select(
+        "canton", "month", "notices",
+        F.count("notices").over(w).alias("history_months"),
+        F.avg("notices").over(w).alias("baseline_mean"),
+        F.stddev_pop("notices").over(w).alias("baseline_stddev"),
+    ).withColumn("z_score", F.when(F.col("baseline_stddev") > 0,
+                                   (F.col("notices") - F.col("baseline_mean")) / F.col("baseline_stddev")))
+    flagged = scored.where((F.col("history_months") >= min_history) & (F.abs("z_score") >= threshold))
+    return flagged.withColumn("direction", F.when(F.col("z_score") > 0, "spike").otherwise("drop")) \
+        .orderBy("month", "canton")
+
+
+def formation_forecast(publications: DataFrame, as_of, history_months: int = 24,
+                       horizon_months: int = 6) -> DataFrame:
+    """Formation notices per canton forecast for the coming months by a linear trend.
+
+    Monthly formation counts of the last ``history_months`` months before
+    ``as_of`` (empty months as 0) are fitted per canton with a least-squares
+    line (``regr_slope``/``regr_intercept``); the forecast for each of the
+    next ``horizon_months`` months is the line's value, never below 0.
+    """
+    ref = F.trunc(as_date_literal(as_of), "month")
+    start = F.add_months(ref, -history_months)
+    formations = publications.where(activity_type("publication_message") == "Formation") \
+        .where((F.col("shab_date") >= start) & (F.col("shab_date") < ref))
+    counts = formations.groupBy(
+        F.coalesce("registry_office_canton", F.lit("Unknown")).alias("canton"),
+        F.trunc("shab_date", "month").alias("month")).agg(F.count(F.lit(1)).alias("formations"))
+    cantons = counts.select("canton").distinct()
+    grid = cantons.select("canton", F.explode(F.sequence(start, F.add_months(ref, -1),
+                                                          F.expr("interval 1 month"))).alias("month"))
+    dense = grid.join(counts, on=["canton", "month"], how="left") \
+        .withColumn("formations", F.coalesce(F.col("formations"), F.lit(0))) \
+        .withColumn("x", F.months_between("month", start).cast("double"))
+    fit = dense.groupBy("canton").agg(
+        F.regr_slope("formations", "x").alias("slope"),
+        F.regr_intercept("formations", "x").alias("intercept"),
+        F.avg("formations").alias("recent_monthly_average"),
+        F.count(F.lit(1)).alias("based_on_months"),
+    )
+    ahead = fit.select("*", F.explode(F.sequence(F.lit(0), F.lit(horizon_months - 1))).alias("step"))
+    x_next = F.lit(history_months).cast("double") + F.col("step")
+    predicted = F.greatest(F.lit(0.0), F.coalesce(F.col("intercept") + F.col("slope") * x_next,
+                                                  F.col("recent_monthly_average")))
+    return ahead.select(
+        "canton", F.add_months(ref, F.col("step")).alias("forecast_month"),
+        F.round(predicted, 2).alias("predicted_formations"),
+        F.round("recent_monthly_average", 2).alias("recent_monthly_average"), "based_on_months",
+    ).orderBy("canton", "forecast_month")
