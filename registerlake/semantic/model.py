@@ -125,10 +125,10 @@ class SemanticView:
 
     # -- row-level form ----------------------------------------------------
 
-    def rows(self, table: str, as_of: dt.date) -> DataFrame:
-        """The table with every fact and dimension it owns as a column."""
+    def rows(self, table: str, as_of: dt.date, names: Sequence[str] | None = None) -> DataFrame:
+        """The table with its facts and dimensions as columns (only ``names`` if given)."""
         df = self.data[table]
-        own = [m for m in self.members if m.table == table]
+        own = [m for m in self.members if m.table == table and (names is None or m.name in names)]
         extra = [m.expr(as_of).alias(m.name) for m in own if m.name not in df.columns]
         replaced = {m.name: m.expr(as_of) for m in own if m.name in df.columns}
         if replaced:
@@ -216,8 +216,8 @@ class SemanticView:
         # row count.
         current = rows
         for i, rel in enumerate(path):
-            parent = self.rows(rel.parent, as_of)
             last = i == len(path) - 1
+            parent = self.rows(rel.parent, as_of, [m.name for m in members] if last else [])
             wanted = [m.name for m in members] if last else [c for c, _ in path[i + 1].columns]
             wanted = [n for n in dict.fromkeys(wanted) if n not in current.columns]
             keys = [f"_k{j}" for j in range(len(rel.columns))]
@@ -236,7 +236,7 @@ class SemanticView:
         if len(path) != 1:
             raise ValueError(f"{self.name}: {table} must link directly to the owner")
         rel = path[0]
-        finer = self.rows(table, as_of)
+        finer = self.rows(table, as_of, [m.name for m in members])
         bridge = finer.select(*[F.col(c).alias(f"_b{j}") for j, (c, _) in enumerate(rel.columns)],
                               *[F.col(m.name).alias(m.name) for m in members]).distinct()
         cond = None
@@ -248,8 +248,9 @@ class SemanticView:
 
     def _aggregate_owner(self, owner: str, metrics: list[Metric], dims: list[Member],
                          filters: list[tuple[Member, object]], as_of: dt.date) -> DataFrame:
-        rows = self.rows(owner, as_of)
-        rows = self._attach(owner, rows, dims + [m for m, _ in filters], as_of)
+        needed = dims + [m for m, _ in filters]
+        rows = self.rows(owner, as_of, [m.name for m in needed if m.table == owner])
+        rows = self._attach(owner, rows, needed, as_of)
         for member, value in filters:
             c = F.col(member.name)
             if callable(value):

@@ -104,6 +104,11 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # This instance is the store's only writer, so the current location
+        # and schema of a table are remembered after the first lookup and
+        # updated on every write instead of listing folders again.
+        self._current: dict[str, str | None] = {}
+        self._schemas: dict[str, StructType | None] = {}
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -126,16 +131,22 @@ class TableStore:
 
     # -- replaced tables --------------------------------------------------
 
-    def _versions(self, table: str) -> list[str]:
+    def _latest_version(self, table: str) -> str | None:
+        """Name of the newest version folder with a commit marker."""
         base = self.path(table)
-        names = [n for n in self._list(base) if n.startswith("v")]
-        return sorted(n for n in names if self._exists(f"{base}/{n}/_SUCCESS"))
+        for name in sorted((n for n in self._list(base) if n.startswith("v")), reverse=True):
+            if self._exists(f"{base}/{name}/_SUCCESS"):
+                return name
+        return None
 
     def current_path(self, table: str) -> str | None:
-        if self._list(f"{self.path(table)}/batches"):
-            return f"{self.path(table)}/batches"
-        versions = self._versions(table)
-        return f"{self.path(table)}/{versions[-1]}" if versions else None
+        if table not in self._current:
+            if self._list(f"{self.path(table)}/batches"):
+                self._current[table] = f"{self.path(table)}/batches"
+            else:
+                latest = self._latest_version(table)
+                self._current[table] = f"{self.path(table)}/{latest}" if latest else None
+        return self._current[table]
 
     def exists(self, table: str) -> bool:
         return self.current_path(table) is not None
@@ -151,8 +162,10 @@ class TableStore:
         return self.spark.read.parquet(path)
 
     def schema(self, table: str) -> StructType | None:
-        df = self.read(table)
-        return None if df is None else df.schema
+        if table not in self._schemas:
+            df = self.read(table)
+            self._schemas[table] = None if df is None else df.schema
+        return self._schemas[table]
 
     def write(self, table: str, df: DataFrame, partition_by: Sequence[str] = (),
               guard: bool = False, description: str | None = None) -> str:
@@ -165,16 +178,19 @@ class TableStore:
         if guard:
             schema_guard(df, self.schema(table))
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-        existing = self._versions(table)
+        current = self.current_path(table)
+        latest = current.rsplit("/", 1)[1] if current and not current.endswith("/batches") else None
         version = f"v{stamp}"
-        if existing and existing[-1] >= version:
-            version = existing[-1] + "1"
+        if latest and latest >= version:
+            version = latest + "1"
         path = f"{self.path(table)}/{version}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        if description is not None:
+        self._current[table] = path
+        self._schemas.pop(table, None)
+        if description is not None and not self._exists(f"{self.path(table)}/docs"):
             self.describe(table, description)
         return path
 
@@ -193,6 +209,7 @@ class TableStore:
         if guard:
             schema_guard(df, self.schema(table))
         path = f"{self.path(table)}/batches/batch_id={batch_id}"
+        self._current[table] = f"{self.path(table)}/batches"
         dated = df.withColumn("_load_month", F.trunc(F.col(load_col), "month"))
         dated.hint("rebalance", "_load_month").write.mode("overwrite").partitionBy("_load_month").parquet(path)
         return path
