@@ -23,23 +23,42 @@ class RegisterTables:
     spark: SparkSession
     bronze: DataFrame
     as_of: dt.date
+    share_raw: bool = True
     _cache: dict = field(default_factory=dict, repr=False)
 
+    @property
+    def _silver_input(self) -> DataFrame:
+        return self.parsed_raw if self.share_raw else self.raw
+
     @cached_property
     def raw(self) -> DataFrame:
         return raw.build_raw_versions(self.bronze)
 
+    @cached_property
+    def parsed_raw(self) -> DataFrame:
+        """Raw rows computed once and kept in the checkpoint folder.
+
+        Companies and publications both read every raw version; without this
+        each would parse every document again. ``checkpoint`` writes the rows
+        to the session's shared checkpoint folder (not executor memory), so
+        it holds at any size and survives the loss of an executor.
+        """
+        from registerlake.session import ensure_checkpoint_dir
+
+        ensure_checkpoint_dir(self.spark)
+        return self.raw.checkpoint(eager=True)
+
     @cached_property
     def legal_forms(self) -> DataFrame:
         return silver.legal_forms(self.spark)
 
     @cached_property
     def companies(self) -> DataFrame:
-        return silver.build_companies(self.raw, self.legal_forms)
+        return silver.build_companies(self._silver_input, self.legal_forms)
 
     @cached_property
     def publications(self) -> DataFrame:
-        return silver.build_publications(self.raw)
+        return silver.build_publications(self._silver_input)
 
     @cached_property
     def mutations(self) -> DataFrame:

@@ -83,6 +83,7 @@ class Metric:
     factor: int = 1
     constant: int = 1
     synonyms: tuple[str, ...] = ()
+    column: str | None = None
 
 
 @dataclass
@@ -259,7 +260,16 @@ class SemanticView:
                 rows = rows.where(c.isin(list(value)))
             else:
                 rows = rows.where(c == value)
-        aggs = [_aggregate(m, as_of).alias(m.name) for m in metrics]
+        # Owner rows stay unique per owner key within each group unless a
+        # finer table's dimension is only filtered on (then a company can
+        # appear once per matching value). When unique, a distinct count of
+        # the key is a plain count, which avoids one row copy per distinct
+        # aggregate.
+        key = self.table(owner).key
+        finer_filtered = any(m.table != owner and self._up_path(owner, m.table) is None
+                             and m.name not in {d.name for d in dims} for m, _ in filters)
+        unique = len(key) == 1 and not finer_filtered
+        aggs = [_aggregate(m, as_of, key[0] if unique else None).alias(m.name) for m in metrics]
         if dims:
             return rows.groupBy(*[d.name for d in dims]).agg(*aggs)
         return rows.agg(*aggs)
@@ -283,13 +293,15 @@ def _base_metrics(view: SemanticView, wanted: list[Metric]) -> list[Metric]:
     return list(out.values())
 
 
-def _aggregate(m: Metric, as_of: dt.date) -> Column:
+def _aggregate(m: Metric, as_of: dt.date, unique_key: str | None = None) -> Column:
     value = m.expr(as_of) if m.expr else F.lit(1)
     if m.cond is not None:
         value = F.when(m.cond(as_of), value)
     if m.kind == "count":
         return F.count(value)
     if m.kind == "distinct":
+        if unique_key is not None and m.column == unique_key:
+            return F.count(value)
         return F.count_distinct(value)
     if m.kind == "max":
         return F.max(value)

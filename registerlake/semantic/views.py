@@ -51,7 +51,7 @@ def _in(column: str, values):
 
 
 def _u(table: str, name: str, cond=None, synonyms=()) -> Metric:
-    return Metric(table, name, "distinct", col("company_uid"), cond, synonyms=synonyms)
+    return Metric(table, name, "distinct", col("company_uid"), cond, synonyms=synonyms, column="company_uid")
 
 
 def _n(table: str, name: str, id_col: str, cond=None, synonyms=()) -> Metric:
