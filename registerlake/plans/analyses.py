@@ -201,14 +201,22 @@ def approx_canton_statistics(companies: DataFrame, publications: DataFrame, as_o
     def approx(cond=None):
         return F.approx_count_distinct(uid if cond is None else F.when(cond, uid), rsd)
 
-    return pairs.groupBy("canton").agg(
+    # Active months are counted exactly in their own aggregation; mixing one
+    # exact distinct count into the sketch aggregate would copy every row.
+    months = pairs.where(F.col("_month").isNotNull()).groupBy("canton", "_month").agg(F.lit(1).alias("_m")) \
+        .groupBy("canton").agg(F.count(F.lit(1)).alias("active_months"))
+    sketches = pairs.groupBy("canton").agg(
         F.coalesce(F.sum("_ids"), F.lit(0)).cast("bigint").alias("total_publications"),
-        F.count_distinct("_month").alias("active_months"),
         approx().alias("total_companies"),
         approx(F.col("is_active")).alias("active_companies"),
         approx(F.col("is_deleted")).alias("deleted_companies"),
         approx(F.col("legal_form_id") == 3).alias("aktiengesellschaft_count"),
         approx(F.col("legal_form_id") == 5).alias("gmbh_count"),
+    )
+    return sketches.join(months, on="canton", how="left").select(
+        "canton", "total_publications",
+        F.coalesce(F.col("active_months"), F.lit(0)).cast("bigint").alias("active_months"),
+        "total_companies", "active_companies", "deleted_companies", "aktiengesellschaft_count", "gmbh_count",
     ).orderBy("canton")
 
 
