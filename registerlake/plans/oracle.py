@@ -21,4 +21,8 @@ def statement(name: str) -> str:
     return _read("register_silver") + "\n" + _read(name)
 
 
-STATEMENTS = ["canton_statistics", "active_company_count", "companies_by_registration_year"]
+STATEMENTS = ["canton_statistics", "active_company_count", "companies_by_registration_year", "business_density",
+              "formations_by_canton", "company_types_by_canton"]
+
+#: The job each statement describes.
+JOB_OF = {"canton_statistics": "build_canton_statistics", "company_types_by_canton": "sem_company_types_by_canton"}

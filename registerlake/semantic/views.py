@@ -337,7 +337,7 @@ def company_types_by_canton_view(silver: Mapping[str, DataFrame]) -> SemanticVie
         Metric(c, "legal_form_diversity", "distinct", col("legal_form_id"),
                synonyms=("entity_type_variety", "business_form_diversity", "structural_diversity")),
         Metric(c, "average_company_age", "mean", lambda a: days_since("first_observed_shab_date", a),
-               synonyms=("mean_company_age", "average_age_days")),
+               lambda a: F.col("company_uid").isNotNull(), synonyms=("mean_company_age", "average_age_days")),
     ]
     return SemanticView("sem_company_types_by_canton", [COMPANIES, LEGAL_FORMS, PUBLICATIONS],
                         [COMPANY_TO_FORM, NOTICE_TO_COMPANY], members, metrics,

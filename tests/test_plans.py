@@ -21,6 +21,6 @@ def test_legal_forms_are_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in text
 
 
-def test_scan_prunes_columns(spark, sf001):
-    text = jobs.build_canton_statistics(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "content" in text and "register_documents" in text
+def test_scan_reads_only_the_two_log_columns(spark, sf001):
+    text = plan_text(jobs.build_raw_versions(spark, sf001))
+    assert "ReadSchema: struct<content:string,loaded_at:timestamp>" in text
