@@ -161,9 +161,9 @@ def parse_json_strict(text: Column | str) -> Column:
     ``{"a":1} x`` or two JSON Lines would pass. Wrapping the text in
     brackets turns any trailing content into a syntax error (a missing
     comma), and the wrapper must then hold exactly one element. Empty text
-    and duplicate keys give NULL.
+    and duplicate keys give NULL. The parsed wrapper is bound once (through
+    a one-element array and a lambda), so the text is parsed only once.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit("]")))
-    first = F.variant_get(wrapped, "$[0]", "variant")
-    second = F.variant_get(wrapped, "$[1]", "variant")
-    return F.when(second.isNull(), first)
+    single = F.filter(F.array(wrapped), lambda w: F.variant_get(w, "$[1]", "variant").isNull())
+    return F.variant_get(F.try_element_at(single, F.lit(1)), "$[0]", "variant")

@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from conftest import bronze, doc, notice
 from registerlake.plans import gold, silver
