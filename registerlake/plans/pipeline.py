@@ -9,7 +9,8 @@ every company a batch touches is recomputed from its whole raw history.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,18 @@ TABLE_DESCRIPTIONS = {
 }
 
 
+def run_together(*steps: Callable[[], object]) -> list:
+    """Run independent writes as concurrent Spark jobs and wait for all.
+
+    Spark schedules jobs submitted from several threads side by side, so
+    small writes overlap instead of queueing; an error in any step is
+    raised after all have finished.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def row_counts(store: TableStore, tables: Sequence[str]) -> DataFrame:
     """Row count of each stored table, as one small DataFrame."""
     parts = [store.read(t).agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -48,12 +61,14 @@ def row_counts(store: TableStore, tables: Sequence[str]) -> DataFrame:
 
 def _write_gold(store: TableStore, as_of: dt.date) -> None:
     companies, pubs, muts = store.read("companies"), store.read("publications"), store.read("mutations")
-    store.write("company_overview", gold.build_company_overview(companies, pubs, as_of),
-                description=TABLE_DESCRIPTIONS["company_overview"])
-    store.write("company_activity", gold.build_company_activity(companies, pubs, muts, as_of),
-                description=TABLE_DESCRIPTIONS["company_activity"])
-    store.write("canton_statistics", gold.build_canton_statistics(companies, pubs, as_of),
-                description=TABLE_DESCRIPTIONS["canton_statistics"])
+    run_together(
+        lambda: store.write("company_overview", gold.build_company_overview(companies, pubs, as_of),
+                            description=TABLE_DESCRIPTIONS["company_overview"]),
+        lambda: store.write("company_activity", gold.build_company_activity(companies, pubs, muts, as_of),
+                            description=TABLE_DESCRIPTIONS["company_activity"]),
+        lambda: store.write("canton_statistics", gold.build_canton_statistics(companies, pubs, as_of),
+                            description=TABLE_DESCRIPTIONS["canton_statistics"]),
+    )
 
 
 def run_checks(store: TableStore, bronze: DataFrame) -> DataFrame:
@@ -79,9 +94,13 @@ def full_rebuild(spark: SparkSession, bronze: DataFrame, store: TableStore, as_o
     store.append_batch("raw", build_raw_versions(bronze), batch_id, "_loaded_at", guard=False)
     store.write("legal_forms", silver.legal_forms(spark), description=TABLE_DESCRIPTIONS["legal_forms"])
     raw = store.read("raw").select(*RAW_COLUMNS)
-    store.write("companies", silver.build_companies(raw, store.read("legal_forms")),
-                description=TABLE_DESCRIPTIONS["companies"])
-    store.write("publications", silver.build_publications(raw), description=TABLE_DESCRIPTIONS["publications"])
+    forms = store.read("legal_forms")
+    run_together(
+        lambda: store.write("companies", silver.build_companies(raw, forms),
+                            description=TABLE_DESCRIPTIONS["companies"]),
+        lambda: store.write("publications", silver.build_publications(raw),
+                            description=TABLE_DESCRIPTIONS["publications"]),
+    )
     store.write("mutations", silver.build_mutations(store.read("publications")),
                 description=TABLE_DESCRIPTIONS["mutations"])
     _write_gold(store, as_of)
@@ -127,8 +146,10 @@ def refresh_silver(spark: SparkSession, store: TableStore, batch: DataFrame, bat
         _null_safe_semi(old_companies, touched, "company_uid", "left_anti").unionByName(new_companies)
     pubs = new_pubs if old_pubs is None else \
         _null_safe_semi(old_pubs, touched, "company_uid", "left_anti").unionByName(new_pubs)
-    store.write("companies", companies, guard=True, description=TABLE_DESCRIPTIONS["companies"])
-    store.write("publications", pubs, guard=True, description=TABLE_DESCRIPTIONS["publications"])
+    run_together(
+        lambda: store.write("companies", companies, guard=True, description=TABLE_DESCRIPTIONS["companies"]),
+        lambda: store.write("publications", pubs, guard=True, description=TABLE_DESCRIPTIONS["publications"]),
+    )
 
     fresh_pubs = _null_safe_semi(store.read("publications"), touched, "company_uid")
     new_muts = silver.build_mutations(fresh_pubs)
@@ -151,13 +172,16 @@ def refresh_gold(store: TableStore, as_of: dt.date, touched: DataFrame | None =
     refresh to some of the three marts.
     """
     companies, pubs, muts = store.read("companies"), store.read("publications"), store.read("mutations")
+    steps = []
     if "company_overview" in marts:
-        _refresh_overview(store, as_of, touched, companies, pubs)
+        steps.append(lambda: _refresh_overview(store, as_of, touched, companies, pubs))
     if "company_activity" in marts:
-        _refresh_activity(store, as_of, touched, companies, pubs, muts)
+        steps.append(lambda: _refresh_activity(store, as_of, touched, companies, pubs, muts))
     if "canton_statistics" in marts:
-        store.write("canton_statistics", gold.build_canton_statistics(companies, pubs, as_of),
-                    guard=store.exists("canton_statistics"), description=TABLE_DESCRIPTIONS["canton_statistics"])
+        steps.append(lambda: store.write("canton_statistics", gold.build_canton_statistics(companies, pubs, as_of),
+                                         guard=store.exists("canton_statistics"),
+                                         description=TABLE_DESCRIPTIONS["canton_statistics"]))
+    run_together(*steps)
 
 
 def _refresh_overview(store: TableStore, as_of: dt.date, touched: DataFrame | None, companies: DataFrame,
