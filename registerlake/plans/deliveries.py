@@ -80,13 +80,17 @@ def company_history(raw: DataFrame) -> DataFrame:
 
 
 def _value_type(v: F.Column) -> F.Column:
-    schema = F.schema_of_variant(v)
+    """JSON type of a variant value.
+
+    Objects and arrays are recognised by shallow casts, which only split
+    the top level, instead of deriving the schema of the whole sub-document.
+    """
     return (
         F.when(F.is_variant_null(v), "null")
-        .when(schema.startswith("OBJECT"), "object")
-        .when(schema.startswith("ARRAY"), "array")
-        .when(schema == "STRING", "string")
-        .when(schema == "BOOLEAN", "boolean")
+        .when(F.try_variant_get(v, "$", "map<string,variant>").isNotNull(), "object")
+        .when(F.try_variant_get(v, "$", "array<variant>").isNotNull(), "array")
+        .when(F.schema_of_variant(v) == "STRING", "string")
+        .when(F.schema_of_variant(v) == "BOOLEAN", "boolean")
         .otherwise("number")
     )
 
