@@ -22,7 +22,9 @@ def statement(name: str) -> str:
 
 
 STATEMENTS = ["canton_statistics", "active_company_count", "companies_by_registration_year", "business_density",
-              "formations_by_canton", "company_types_by_canton"]
+              "formations_by_canton", "company_types_by_canton", "canton_monthly_activity", "mutation_key_catalog",
+              "publication_activity_by_type"]
 
 #: The job each statement describes.
-JOB_OF = {"canton_statistics": "build_canton_statistics", "company_types_by_canton": "sem_company_types_by_canton"}
+JOB_OF = {"canton_statistics": "build_canton_statistics", "company_types_by_canton": "sem_company_types_by_canton",
+          "publication_activity_by_type": "sem_publication_activity_by_type"}

@@ -203,10 +203,12 @@ def build_mutations(publications: DataFrame) -> DataFrame:
         json_text(F.col("m"), "$.id").alias("_id_text"),
         json_text(F.col("m"), "$.key").alias("_key"),
     ).where(F.col("_id_text").isNotNull())
+    # The key text is a last tie-break: two notices of one document whose ids
+    # become the same number ("7" and "07") may list the same mutation.
     latest = latest_per_key(
         cands,
         keys=["company_uid", "shab_id", "_id_text"],
-        order=[F.col("shab_date"), F.col("_loaded_at"), F.col("_content_hash")],
+        order=[F.col("shab_date"), F.col("_loaded_at"), F.col("_content_hash"), F.col("_key")],
     )
     return latest.select(
         "company_uid", "shab_id",
