@@ -94,13 +94,15 @@ def full_rebuild(spark: SparkSession, bronze: DataFrame, store: TableStore, as_o
     store.append_batch("raw", build_raw_versions(bronze), batch_id, "_loaded_at", guard=False)
     store.write("legal_forms", silver.legal_forms(spark), description=TABLE_DESCRIPTIONS["legal_forms"])
     raw = store.read("raw").select(*RAW_COLUMNS)
+    store.mark_started(batch_id)
     forms = store.read("legal_forms")
     run_together(
         lambda: store.write("companies", silver.build_companies(raw, forms),
                             description=TABLE_DESCRIPTIONS["companies"]),
-        lambda: store.write("publications", silver.build_publications(raw),
-                            description=TABLE_DESCRIPTIONS["publications"]),
+        lambda: store.write("notice_state", silver.notice_state(raw)),
     )
+    store.write("publications", store.read("notice_state").select(*silver.PUBLICATION_COLUMNS),
+                description=TABLE_DESCRIPTIONS["publications"])
     store.write("mutations", silver.build_mutations(store.read("publications")),
                 description=TABLE_DESCRIPTIONS["mutations"])
     _write_gold(store, as_of)
@@ -126,39 +128,56 @@ def _null_safe_semi(df: DataFrame, keys: DataFrame, col: str, how: str = "left_s
 def refresh_silver(spark: SparkSession, store: TableStore, batch: DataFrame, batch_id: str) -> RefreshResult:
     """Fold one batch of deliveries into raw, companies, publications and mutations.
 
-    The batch is appended to raw under its own id (a replay overwrites the
-    same partition). Every company the batch touches is recomputed from its
-    whole raw history and replaces its old rows by ``company_uid``, NULL
-    matching NULL. The result equals a full rebuild over all batches.
+    The batch is appended to raw under its own id, so a replay overwrites
+    the same partition. On its first application the batch is merged into
+    the stored state: company and notice winners are maxima and version
+    statistics add up, so only the batch and the touched companies' stored
+    rows are read, never the raw history. A replayed batch (one that has
+    begun before) is instead recomputed for the touched companies from
+    their whole raw history, which is idempotent. Either way the result
+    equals a full rebuild over all batches, and rows are replaced by
+    ``company_uid`` with NULL matching NULL.
     """
+    replay = store.was_started(batch_id)
+    store.mark_started(batch_id)
     store.append_batch("raw", build_raw_versions(batch), batch_id, "_loaded_at",
                        guard=store.exists("raw"))
     if not store.exists("legal_forms"):
         store.write("legal_forms", silver.legal_forms(spark), description=TABLE_DESCRIPTIONS["legal_forms"])
-    raw_all = store.read("raw").select(*RAW_COLUMNS)
-    touched = store.read_batch("raw", batch_id).select(F.col("uid").alias("company_uid")).distinct()
-    history = _null_safe_semi(raw_all, touched.withColumnRenamed("company_uid", "uid"), "uid")
-
-    new_companies = silver.build_companies(history, store.read("legal_forms"))
-    new_pubs = silver.build_publications(history)
-    old_companies, old_pubs = store.read("companies"), store.read("publications")
+    forms = store.read("legal_forms")
+    batch_raw = store.read_batch("raw", batch_id).select(*RAW_COLUMNS)
+    touched = batch_raw.select(F.col("uid").alias("company_uid")).distinct()
+    old_companies, old_state = store.read("companies"), store.read("notice_state")
+
+    if replay or old_companies is None or old_state is None:
+        source = batch_raw if old_companies is None else _null_safe_semi(
+            store.read("raw").select(*RAW_COLUMNS), touched.withColumnRenamed("company_uid", "uid"), "uid")
+        new_companies = silver.build_companies(source, forms)
+        new_state = silver.notice_state(source)
+    else:
+        new_companies = silver.merge_companies(_null_safe_semi(old_companies, touched, "company_uid"),
+                                               silver.build_companies(batch_raw, forms))
+        new_state = silver.merge_notice_state(_null_safe_semi(old_state, touched, "company_uid"),
+                                              silver.notice_state(batch_raw))
     companies = new_companies if old_companies is None else \
         _null_safe_semi(old_companies, touched, "company_uid", "left_anti").unionByName(new_companies)
-    pubs = new_pubs if old_pubs is None else \
-        _null_safe_semi(old_pubs, touched, "company_uid", "left_anti").unionByName(new_pubs)
+    state = new_state if old_state is None else \
+        _null_safe_semi(old_state, touched, "company_uid", "left_anti").unionByName(new_state)
     run_together(
-        lambda: store.write("companies", companies, guard=True, description=TABLE_DESCRIPTIONS["companies"]),
-        lambda: store.write("publications", pubs, guard=True, description=TABLE_DESCRIPTIONS["publications"]),
+        lambda: store.write("companies", companies, guard=old_companies is not None,
+                            description=TABLE_DESCRIPTIONS["companies"]),
+        lambda: store.write("notice_state", state, guard=old_state is not None),
     )
+    store.write("publications", store.read("notice_state").select(*silver.PUBLICATION_COLUMNS),
+                guard=store.exists("publications"), description=TABLE_DESCRIPTIONS["publications"])
 
     fresh_pubs = _null_safe_semi(store.read("publications"), touched, "company_uid")
     new_muts = silver.build_mutations(fresh_pubs)
     old_muts = store.read("mutations")
     muts = new_muts if old_muts is None else \
         _null_safe_semi(old_muts, touched, "company_uid", "left_anti").unionByName(new_muts)
-    store.write("mutations", muts, guard=True, description=TABLE_DESCRIPTIONS["mutations"])
-    return RefreshResult(batch_id, store.read_batch("raw", batch_id).select(
-        F.col("uid").alias("company_uid")).distinct())
+    store.write("mutations", muts, guard=old_muts is not None, description=TABLE_DESCRIPTIONS["mutations"])
+    return RefreshResult(batch_id, touched)
 
 
 def refresh_gold(store: TableStore, as_of: dt.date, touched: DataFrame | None = None,

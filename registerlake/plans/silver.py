@@ -156,12 +156,13 @@ def notice_candidates(raw: DataFrame) -> DataFrame:
     ).where(F.col("_shab_id_text").isNotNull() & F.col("_shab_date_text").isNotNull())
 
 
-def build_publications(raw: DataFrame) -> DataFrame:
-    """One typed row per company and notice id, deduplicated across all versions.
+def notice_state(raw: DataFrame) -> DataFrame:
+    """Winning notice per (company, notice id as text), typed, with the id text as ``notice_key``.
 
     Per (uid, id as text) the notice with the latest notice date (unparsable
     last), then latest load, then greatest content hash wins. Ids ``7`` and
-    ``07`` are different texts, so both survive with ``shab_id`` 7.
+    ``07`` are different texts, so both survive with ``shab_id`` 7. Keeping
+    the id text makes the table mergeable with later deliveries.
     """
     cands = notice_candidates(raw).withColumn("_date", parse_date("_shab_date_text"))
     latest = latest_per_key(
@@ -184,7 +185,54 @@ def build_publications(raw: DataFrame) -> DataFrame:
         "mutation_types_json",
         "_loaded_at",
         "_content_hash",
+        F.col("_shab_id_text").alias("notice_key"),
+    )
+
+
+def build_publications(raw: DataFrame) -> DataFrame:
+    """One typed row per company and notice id, deduplicated across all versions."""
+    return notice_state(raw).select(*PUBLICATION_COLUMNS)
+
+
+def merge_notice_state(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Fold newly delivered notices into stored notice winners.
+
+    The winner of a (company, notice id text) is a maximum over its
+    candidates, so the winner over old and new deliveries is the greater of
+    the stored winner and the new candidates' winner; no history is read.
+    """
+    both = old.select(*new.columns).unionByName(new)
+    merged = latest_per_key(both, keys=["company_uid", "notice_key"],
+                            order=[F.col("shab_date"), F.col("_loaded_at"), F.col("_content_hash")])
+    return merged.select(*new.columns)
+
+
+COMPANY_STATS = ["source_duplicate_count", "first_observed_shab_date", "latest_observed_shab_date"]
+
+
+def merge_companies(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Fold the companies of newly delivered versions into stored companies.
+
+    Version counts add up, first and last dates combine by min and max, and
+    the winning version is the greater of the stored winner and the new
+    one by (document date, load time, content hash), so the result equals a
+    rebuild over all versions without reading the history.
+    """
+    both = old.select(*new.columns).unionByName(new)
+    payload = [c for c in new.columns if c not in COMPANY_STATS + ["company_uid", "had_duplicates_in_source"]]
+    merged = latest_per_key(
+        both, keys=["company_uid"],
+        order=[F.col("shab_date"), F.col("_loaded_at"), F.col("_content_hash")],
+        stats={
+            "source_duplicate_count": F.sum("source_duplicate_count"),
+            "first_observed_shab_date": F.min("first_observed_shab_date"),
+            "latest_observed_shab_date": F.max("latest_observed_shab_date"),
+        },
+        payload=payload,
     )
+    merged = merged.withColumn("source_duplicate_count", F.col("source_duplicate_count").cast("bigint")) \
+        .withColumn("had_duplicates_in_source", F.col("source_duplicate_count") > 1)
+    return merged.select(*new.columns)
 
 
 def build_mutations(publications: DataFrame) -> DataFrame:

@@ -222,6 +222,17 @@ class TableStore:
         path = f"{self.path(table)}/batches/batch_id={batch_id}"
         return self.spark.read.parquet(path).drop("_load_month")
 
+    # -- batch log --------------------------------------------------------
+
+    def mark_started(self, batch_id: str) -> None:
+        """Record that a batch has begun changing the store."""
+        self.spark.createDataFrame([(batch_id,)], "batch_id string").coalesce(1) \
+            .write.mode("overwrite").json(f"{self.root}/_batch_log/{batch_id}")
+
+    def was_started(self, batch_id: str) -> bool:
+        """Whether a batch ever began changing the store (so this is a replay)."""
+        return self._exists(f"{self.root}/_batch_log/{batch_id}/_SUCCESS")
+
     # -- descriptions -----------------------------------------------------
 
     def describe(self, table: str, text: str) -> None:
