@@ -41,7 +41,7 @@ def stream_path(data_dir: str, name: str) -> str:
 
     File stream sources watch a folder or a glob pattern, not a single
     file; a one-character class turns the table's file name into a pattern
-    that matches exactly that file (and files added under the same name).
+    that matches exactly that file.
     """
     return os.path.join(data_dir, f"{name[:-1]}[{name[-1]}].parquet")
 

@@ -2,7 +2,7 @@
 
 A plain window partitioned by company would put every row of the largest
 company into one task. These operators split each key's rows into time
-buckets (for example the load day): the per-row work runs per
+buckets (for example the load hour): the per-row work runs per
 (key, bucket), and only one summary row per bucket crosses bucket borders.
 """
 
@@ -19,7 +19,7 @@ def max_of_earlier(df: DataFrame, key: str, time: str, value: str, bucket: Colum
     """Add the greatest ``value`` among rows of the same key with a strictly earlier ``time``.
 
     ``bucket`` must be a non-decreasing function of ``time`` (such as its
-    day). NULL values are ignored; the result is NULL when no earlier row
+    hour). NULL values are ignored; the result is NULL when no earlier row
     has a value.
     """
     t = F.unix_micros(F.col(time))

@@ -34,14 +34,14 @@ def out_of_order_deliveries(raw: DataFrame) -> DataFrame:
 
     For each row, the newest document date among rows of the same uid
     loaded strictly earlier is found with a bucketed running maximum (by
-    load day), so a company with a huge history is still processed in
-    parallel. Rows with a NULL date are never late and never make others
+    load hour), so a company with a huge history, even one loaded in bulk
+    on a single day, is still processed in parallel. Rows with a NULL date are never late and never make others
     late.
     """
     rows = raw.where(F.col("uid").isNotNull()).select(
         "uid", "_loaded_at", parse_date("shab_date").alias("shab_date"))
     with_prior = max_of_earlier(rows, key="uid", time="_loaded_at", value="shab_date",
-                                bucket=F.to_date("_loaded_at"), out="newest_earlier_shab_date")
+                                bucket=F.date_trunc("hour", "_loaded_at"), out="newest_earlier_shab_date")
     late = with_prior.where(F.col("newest_earlier_shab_date") > F.col("shab_date"))
     return late.select(
         "uid", "_loaded_at", "shab_date", "newest_earlier_shab_date",
@@ -66,7 +66,7 @@ def company_history(raw: DataFrame) -> DataFrame:
         )
     )
     chained = next_in_order(versions, key="uid", order=["_loaded_at", "_content_hash"],
-                            value="_loaded_at", bucket=F.to_date("_loaded_at"), out="valid_to")
+                            value="_loaded_at", bucket=F.date_trunc("hour", "_loaded_at"), out="valid_to")
     return chained.select(
         "uid",
         F.col("_loaded_at").alias("valid_from"),
