@@ -37,6 +37,7 @@ ranked AS (
 ),
 companies AS (
     SELECT uid AS company_uid,
+           trim(company_name) AS company_name,
            legal_form_id,
            CASE WHEN upper(company_status) = 'EXISTIEREND' THEN TRUE
                 WHEN upper(company_status) = 'GELOESCHT' THEN FALSE END AS is_active,
