@@ -225,13 +225,13 @@ class TableStore:
     # -- batch log --------------------------------------------------------
 
     def mark_started(self, batch_id: str) -> None:
-        """Record that a batch has begun changing the store."""
-        self.spark.createDataFrame([(batch_id,)], "batch_id string").coalesce(1) \
-            .write.mode("overwrite").json(f"{self.root}/_batch_log/{batch_id}")
+        """Record that a batch has begun changing the store (a marker folder)."""
+        path = f"{self.root}/_batch_log/{batch_id}"
+        self._fs(path).mkdirs(self._Path(path))
 
     def was_started(self, batch_id: str) -> bool:
         """Whether a batch ever began changing the store (so this is a replay)."""
-        return self._exists(f"{self.root}/_batch_log/{batch_id}/_SUCCESS")
+        return self._exists(f"{self.root}/_batch_log/{batch_id}")
 
     # -- descriptions -----------------------------------------------------
 
