@@ -172,7 +172,8 @@ class SemanticView:
         values (membership) or a function from the dimension column to a
         condition.
         """
-        as_of = as_of or dt.date.today()
+        if as_of is None:
+            raise ValueError("pass the reporting date as_of; metrics never read the clock")
         wanted = [self.resolve(m, ("metric",)) for m in metrics]
         dims = [self.resolve(d, ("dimension", "fact")) for d in by]
         filters = [(self.resolve(k, ("dimension", "fact")), v) for k, v in (where or {}).items()]
