@@ -302,7 +302,9 @@ def batched_backfill(spark: SparkSession, bronze: DataFrame, store: TableStore,
     """Load the delivery log month by month, each month an exact incremental refresh.
 
     The list of months is small (one row per month with deliveries); each
-    month's batch is processed on the cluster like any other load.
+    month's batch is processed on the cluster like any other load. Batches
+    are named by month, so running the backfill again on the same store
+    after a failure replays the finished months idempotently and continues.
     """
     month = F.trunc(F.col("loaded_at"), "month")
     months = [r[0] for r in bronze.select(month.alias("m")).distinct().orderBy("m").collect()]

@@ -27,8 +27,13 @@ def spread_small_input(spark: SparkSession, df: DataFrame) -> DataFrame:
     unchanged; only a small input (a few row groups) pays one shuffle so
     that CPU-bound parsing runs on every core instead of a few.
     """
-    slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    try:
+        slots = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) keep the scan as planned.
+        return df
+    if splits < slots:
         return df.repartition(slots)
     return df
 
