@@ -307,15 +307,21 @@ def batched_backfill(spark: SparkSession, bronze: DataFrame, store: TableStore,
     after a failure replays the finished months idempotently and continues.
     """
     month = F.trunc(F.col("loaded_at"), "month")
-    months = [r[0] for r in bronze.select(month.alias("m")).distinct().orderBy("m").collect()]
+    # One pass over the log gives every month and its delivery count (one
+    # row per month); each month's batch is then read with a filter on the
+    # load time, which prunes when the log is partitioned by load date.
+    per_month = {r[0]: r[1] for r in bronze.groupBy(month.alias("m")).count().collect()}
     rows = []
-    for m in months:
+    raw_rows = 0
+    for m in sorted(per_month):
+        batch_id = f"{m:%Y%m}"
         batch = bronze.where(month == F.lit(m))
-        result = refresh_silver(spark, store, batch, f"{m:%Y%m}")
+        result = refresh_silver(spark, store, batch, batch_id)
         refresh_gold(store, as_of, result.touched)
-        # Counts are taken right after the month is folded in, while the
-        # store reflects exactly the deliveries up to that month.
-        rows.append((m, batch.count(), store.read("raw").count(), store.read("companies").count()))
+        # Raw grows by exactly this month's partition (a replay overwrites
+        # its own), so a running total avoids recounting all of raw.
+        raw_rows += store.read_batch("raw", batch_id).count()
+        rows.append((m, per_month[m], raw_rows, store.read("companies").count()))
     return spark.createDataFrame(rows, "batch_month date, deliveries bigint, raw_rows bigint, companies bigint")
 
 

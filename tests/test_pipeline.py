@@ -87,3 +87,15 @@ def test_schema_guard_refuses_and_keeps_target(spark, scratch):
     store.append_batch("t", df, "4", "ts")
     assert store.read("t").count() == 2
     assert [f.name for f in store.read("t").schema.fields] == ["k", "n", "ts"]
+
+
+def test_monthly_backfill_ends_equal_to_full_rebuild(spark, scratch):
+    log = bronze(spark, ROWS)
+    store = TableStore(spark, f"{scratch}/backfill")
+    months = pipeline.batched_backfill(spark, log, store, AS_OF).orderBy("batch_month").collect()
+    assert [r.deliveries for r in months] == [1, 1, 1, 1, 2]
+    assert [r.raw_rows for r in months] == [1, 2, 3, 4, 6]
+    full = TableStore(spark, f"{scratch}/full2")
+    pipeline.full_rebuild(spark, log, full, AS_OF)
+    assert tables(store) == tables(full)
+    assert months[-1].companies == full.read("companies").count()
