@@ -25,9 +25,10 @@ STATEMENTS = ["canton_statistics", "active_company_count", "companies_by_registr
               "formations_by_canton", "company_types_by_canton", "canton_monthly_activity", "mutation_key_catalog",
               "publication_activity_by_type", "classify_notices", "classify_mutations", "recent_activity",
               "legal_form_distribution", "monthly_change_trend", "management_changes_last_quarter",
-              "orphan_publications", "business_changes_by_category"]
+              "orphan_publications", "business_changes_by_category", "company_overview", "company_activity"]
 
 #: The job each statement describes.
 JOB_OF = {"canton_statistics": "build_canton_statistics", "company_types_by_canton": "sem_company_types_by_canton",
           "publication_activity_by_type": "sem_publication_activity_by_type",
-          "business_changes_by_category": "sem_business_changes_by_category"}
+          "business_changes_by_category": "sem_business_changes_by_category",
+          "company_overview": "build_company_overview", "company_activity": "build_company_activity"}

@@ -19,7 +19,18 @@ raw AS (
            json_extract_string(content, '$.deleteDate') AS delete_date_text,
            TRY_CAST(ROUND(TRY_CAST(json_extract_string(content, '$.legalFormId') AS DECIMAL(38, 6))) AS BIGINT)
                AS legal_form_id,
-           json_extract(content, '$.shabPub') AS pubs
+           json_extract(content, '$.shabPub') AS pubs,
+           json_extract_string(content, '$.uidFormatted') AS uid_formatted,
+           json_extract_string(content, '$.chid') AS chid,
+           json_extract_string(content, '$.chidFormatted') AS chid_formatted,
+           json_extract_string(content, '$.legalSeat') AS legal_seat,
+           json_extract_string(content, '$.purpose') AS company_purpose,
+           json_extract_string(content, '$.cantonalExcerptWeb') AS cantonal_excerpt_web_url,
+           json_extract_string(content, '$.address.street') AS address_street,
+           json_extract_string(content, '$.address.houseNumber') AS address_house_number,
+           json_extract_string(content, '$.address.swissZipCode') AS address_zip_code,
+           json_extract_string(content, '$.address.town') AS address_town,
+           json_extract_string(content, '$.address.country') AS address_country
     FROM docs
 ),
 versions AS (
@@ -37,7 +48,21 @@ ranked AS (
 ),
 companies AS (
     SELECT uid AS company_uid,
+           uid_formatted AS company_uid_formatted,
+           chid AS company_chid,
+           chid_formatted AS company_chid_formatted,
            trim(company_name) AS company_name,
+           upper(company_status) AS company_status,
+           trim(legal_seat) AS legal_seat,
+           trim(company_purpose) AS company_purpose,
+           trim(address_street) AS address_street,
+           trim(address_house_number) AS address_house_number,
+           trim(address_zip_code) AS address_zip_code,
+           trim(address_town) AS address_town,
+           upper(trim(address_country)) AS address_country,
+           cantonal_excerpt_web_url,
+           shab_date,
+           TRY_CAST(try_strptime(delete_date_text, '%Y-%m-%d') AS DATE) AS delete_date,
            legal_form_id,
            CASE WHEN upper(company_status) = 'EXISTIEREND' THEN TRUE
                 WHEN upper(company_status) = 'GELOESCHT' THEN FALSE END AS is_active,
