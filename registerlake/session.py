@@ -20,9 +20,16 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "registerlake") -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs need."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "registerlake",
+                  local_memory: str = "8g") -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs need.
+
+    In local mode the driver is also the only executor, so it gets
+    ``local_memory`` of heap; on a cluster memory is set by the deployment.
+    """
     builder = SparkSession.builder.master(master).appName(app)
+    if master.startswith("local"):
+        builder = builder.config("spark.driver.memory", local_memory)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
