@@ -44,7 +44,11 @@ class RegisterTables:
         """
         from registerlake.session import ensure_checkpoint_dir
 
-        ensure_checkpoint_dir(self.spark)
+        try:
+            ensure_checkpoint_dir(self.spark)
+        except AttributeError:
+            # Sessions without a SparkContext (Spark Connect) keep the plan lazy.
+            return self.raw
         return self.raw.checkpoint(eager=True)
 
     @cached_property
