@@ -4,8 +4,9 @@
 
 ``<job>`` is any job of ``registerlake.jobs`` (see ``--list``). Loading jobs
 write into ``--store`` (default: a new folder under spark.checkpoint.dir);
-with ``--out`` the result is written as Parquet, otherwise ``--show`` rows
-are printed.
+with ``--out`` the result is written as Parquet to a new folder (an
+existing folder is refused, never replaced), otherwise ``--show`` rows are
+printed.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--data", help="folder holding register_documents.parquet and the other inputs")
     parser.add_argument("--as-of", help="reporting date (default 2026-12-31)")
     parser.add_argument("--store", help="store root for jobs that write tables")
-    parser.add_argument("--out", help="write the result as Parquet to this folder")
+    parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--list", action="store_true", help="list the jobs")
@@ -57,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
     result = fn(spark, args.data, **kwargs)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -82,11 +82,13 @@ def full_rebuild(spark: SparkSession, bronze: DataFrame, store: TableStore, as_o
                  batch_id: str = "full") -> DataFrame:
     """Rebuild every table from the whole delivery log, then run the checks.
 
-    Raw is written once (partitioned by load date) and every later table
-    reads the stored raw, so each document is parsed once. Earlier content
-    is replaced: raw keeps one batch, the other tables get a new version.
-    Returns the row count per written table; the check results are stored
-    as ``quality_checks``.
+    Raw is written once (partitioned by load month) and every later table
+    reads the stored raw, so each document is parsed once. Every other
+    table gets a new version, replacing earlier content; running it again
+    on the same store reuses the committed raw batch and gives the same
+    tables (a changed delivery log belongs in a new store). Returns the row
+    count per written table; the check results are stored as
+    ``quality_checks``.
     """
     for old in store.batch_ids("raw"):
         if old != batch_id:

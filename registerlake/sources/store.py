@@ -7,8 +7,8 @@ Layout under the store root:
   Spark's job commit has written its ``_SUCCESS`` marker, so a reader never
   sees a half-written table and a table can be rebuilt from itself.
 - ``<table>/batches/batch_id=<id>/`` – appended tables (raw). Each batch has
-  its own partition, overwritten when the batch is replayed, so a retried
-  or restarted load never applies a batch twice. Inside, rows are
+  its own partition, written once and reused when the batch is replayed, so
+  a retried or restarted load never applies a batch twice. Inside, rows are
   partitioned by load month for pruning.
 - ``<table>/docs/`` – the table's description (one row).
 
@@ -190,7 +190,7 @@ class TableStore:
         writer.parquet(path)
         self._current[table] = path
         self._schemas.pop(table, None)
-        if description is not None and not self._exists(f"{self.path(table)}/docs"):
+        if description is not None:
             self.describe(table, description)
         return path
 
@@ -198,20 +198,26 @@ class TableStore:
 
     def append_batch(self, table: str, df: DataFrame, batch_id: str, load_col: str,
                      guard: bool = True) -> str:
-        """Write one batch of an appended table; replaying the batch replaces it.
-
-        Rows are partitioned by the load month of ``load_col`` (the first day
-        of the month), which keeps the folder count bounded over years of
-        history while load-time filters still prune. A rebalance on the
-        month before the write keeps each month's rows in few files, while
-        adaptive execution still splits an unusually large month.
+        """Write one batch of an appended table once; a replay reuses it.
+
+        A batch is identified by its id and holds the same rows whenever it
+        is replayed (a restarted stream re-reads the same offsets), so a
+        batch whose partition was already committed is not written again;
+        nothing is deleted. Rows are partitioned by the load month of
+        ``load_col`` (the first day of the month), which keeps the folder
+        count bounded over years of history while load-time filters still
+        prune. A rebalance on the month before the write keeps each month's
+        rows in few files, while adaptive execution still splits an
+        unusually large month.
         """
         if guard:
             schema_guard(df, self.schema(table))
         path = f"{self.path(table)}/batches/batch_id={batch_id}"
         self._current[table] = f"{self.path(table)}/batches"
+        if self._exists(f"{path}/_SUCCESS"):
+            return path
         dated = df.withColumn("_load_month", F.trunc(F.col(load_col), "month"))
-        dated.hint("rebalance", "_load_month").write.mode("overwrite").partitionBy("_load_month").parquet(path)
+        dated.hint("rebalance", "_load_month").write.mode("append").partitionBy("_load_month").parquet(path)
         return path
 
     def batch_ids(self, table: str) -> list[str]:
@@ -236,9 +242,12 @@ class TableStore:
     # -- descriptions -----------------------------------------------------
 
     def describe(self, table: str, text: str) -> None:
-        """Store the table's description beside it."""
+        """Store the table's description beside it (once; an existing one is kept)."""
+        path = f"{self.path(table)}/docs"
+        if self._exists(f"{path}/_SUCCESS"):
+            return
         self.spark.createDataFrame([(table, text)], "table_name string, description string") \
-            .coalesce(1).write.mode("overwrite").json(f"{self.path(table)}/docs")
+            .coalesce(1).write.mode("append").json(path)
 
     def description(self, table: str) -> DataFrame | None:
         path = f"{self.path(table)}/docs"
