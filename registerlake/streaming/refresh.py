@@ -14,6 +14,7 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from registerlake.plans import pipeline
 from registerlake.sources.landing import DOCUMENT_COLUMNS, current_documents, land_register_files
@@ -30,6 +31,27 @@ def read_delivery_stream(spark: SparkSession, location: str, files_per_batch: in
             .parquet(location))
 
 
+def _fold_into(spark: SparkSession, store: TableStore, as_of: dt.date, marts: Sequence[str]):
+    def fold(batch: DataFrame, epoch_id: int) -> None:
+        result = pipeline.refresh_silver(spark, store, batch, f"epoch-{epoch_id:09d}")
+        pipeline.refresh_gold(store, as_of, result.touched, marts=marts)
+    return fold
+
+
+def start_refresh_stream(spark: SparkSession, source: DataFrame, store: TableStore, checkpoint: str,
+                         as_of: dt.date, every: str = "1 hour",
+                         marts: Sequence[str] = pipeline.GOLD_TABLES) -> StreamingQuery:
+    """Start the refresh as a long-running stream with one micro-batch per ``every``.
+
+    Returns the running query; stop it with ``query.stop()``. A restart with
+    the same checkpoint resumes after the last committed batch.
+    """
+    return (source.writeStream.foreachBatch(_fold_into(spark, store, as_of, marts))
+            .option("checkpointLocation", checkpoint)
+            .trigger(processingTime=every)
+            .start())
+
+
 def stream_refresh(spark: SparkSession, source: DataFrame, store: TableStore, checkpoint: str,
                    as_of: dt.date, marts: Sequence[str] = pipeline.GOLD_TABLES) -> DataFrame:
     """Run the refresh stream until it has caught up, then return table row counts.
@@ -38,11 +60,7 @@ def stream_refresh(spark: SparkSession, source: DataFrame, store: TableStore, ch
     to date, so the marts are current after each batch. Running the
     function again with the same checkpoint resumes where it stopped.
     """
-    def fold(batch: DataFrame, epoch_id: int) -> None:
-        result = pipeline.refresh_silver(spark, store, batch, f"epoch-{epoch_id:09d}")
-        pipeline.refresh_gold(store, as_of, result.touched, marts=marts)
-
-    query = (source.writeStream.foreachBatch(fold)
+    query = (source.writeStream.foreachBatch(_fold_into(spark, store, as_of, marts))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())

@@ -24,3 +24,19 @@ def test_stream_landing_matches_batch_landing(spark, data_root, scratch):
     assert sorted(streamed.select(*key).collect()) == sorted(batch.select(*key).collect())
     restarted = jobs.stream_land_files(spark, data, store_root=f"{scratch}/landing")
     assert restarted.count() == batch.count()
+
+
+def test_continuous_refresh_stream_starts_and_stops(spark, data_root, scratch):
+    from registerlake.sources.store import TableStore
+    from registerlake.streaming import refresh
+
+    data = os.path.join(data_root, "sf0.001")
+    store = TableStore(spark, f"{scratch}/continuous")
+    source = refresh.read_delivery_stream(spark, jobs.stream_path(data, "register_documents"))
+    query = refresh.start_refresh_stream(spark, source, store, f"{scratch}/continuous/_ckpt", jobs.REPORT_AS_OF,
+                                         every="5 seconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert store.read("companies").count() > 0
