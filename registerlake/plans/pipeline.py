@@ -317,7 +317,12 @@ def batched_backfill(spark: SparkSession, bronze: DataFrame, store: TableStore,
     raw_rows = 0
     for m in sorted(per_month):
         batch_id = f"{m:%Y%m}"
-        batch = bronze.where(month == F.lit(m))
+        start = dt.datetime(m.year, m.month, 1)
+        end = dt.datetime(m.year + (m.month == 12), m.month % 12 + 1, 1)
+        # A plain range on the load time is pushed to the Parquet scan
+        # (row-group statistics, partition pruning); a function of the
+        # column would not be.
+        batch = bronze.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end)))
         result = refresh_silver(spark, store, batch, batch_id)
         refresh_gold(store, as_of, result.touched)
         # Raw grows by exactly this month's partition (a replay overwrites
