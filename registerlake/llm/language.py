@@ -2,57 +2,66 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from registerlake.llm.words import LETTERS, PieceSums, bounded_sample, held_out
+from registerlake.llm.words import LETTERS, Words, bounded_sample, held_out, word_totals
 
 #: Result for texts without any letter.
 UNKNOWN = "und"
-#: Lengths of the character n-grams, longest first.
-LENGTHS = (5, 4, 3, 2, 1)
+#: Lengths of the character n-grams in bytes, longest first.
+LENGTHS = (6, 5, 4, 3, 2)
 #: Documents that the counts come from at most.
-TRAINING_DOCUMENTS = 20_000
+TRAINING_DOCUMENTS = 5_000
 #: Words, and n-grams of each length, that the model holds at most per language.
 ENTRIES = 20_000
 
 
 @dataclass
 class LanguageModel:
-    """Log frequencies per language: ``tables[0]`` of words, ``tables[n]`` of n-grams."""
+    """Log frequencies per language: ``tables[0]`` of words, ``tables[n]`` of n-grams.
+
+    A table is a sorted array of hashes and a row of log frequencies for each.
+    """
 
     languages: list[str]
-    tables: dict[int, dict[str, np.ndarray]]
-
-    def word_scores(self, word: str) -> np.ndarray:
-        """Scores of a known word, else the mean over its known n-grams of the
-        greatest length that has any, else zeros."""
-        known = self.tables[0].get(word)
-        if known is not None:
-            return known
+    tables: dict[int, tuple[np.ndarray, np.ndarray]]
+
+    def look_up(self, n: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which hashes are known, and the log frequencies of those."""
+        keys, logs = self.tables[n]
+        place = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+        known = keys[place] == hashes
+        return known, logs[place[known]]
+
+    def word_scores(self, words: Words) -> np.ndarray:
+        """Scores of each word, with a one at the end.
+
+        A known word scores its log frequencies. Any other scores the mean over
+        its known n-grams of the greatest length that has any, else zeros.
+        """
+        scores = np.zeros((len(words.keys), len(self.languages) + 1))
+        scores[:, -1] = 1
+        if not self.languages:
+            return scores
+        known, logs = self.look_up(0, words.keys)
+        scores[known, :-1] = logs
+        unseen = np.flatnonzero(~known)
         for n in LENGTHS:
-            table = self.tables[n]
-            found = [table[g] for g in ngrams(word, n) if g in table]
-            if found:
-                return sum(found) / len(found)
-        return np.zeros(len(self.languages))
-
-    def piece_scores(self, piece: str) -> np.ndarray:
-        """Scores of all words in a piece of text, with their number last."""
-        words = LETTERS.findall(piece.lower())
-        return np.append(sum(map(self.word_scores, words), np.zeros(len(self.languages))), len(words))
-
-
-def ngrams(word: str, n: int) -> list[str]:
-    """The n-grams of a word whose ends are marked by spaces (single letters: unmarked)."""
-    marked = word if n == 1 else f" {word} "
-    return [marked[i:i + n] for i in range(len(marked) - n + 1)]
+            word, hashes = words.grams(n, unseen)
+            known, logs = self.look_up(n, hashes)
+            times = np.bincount(word[known], minlength=len(scores))
+            for k in range(len(self.languages)):
+                total = np.bincount(word[known], logs[:, k], minlength=len(scores))
+                scores[times > 0, k] = total[times > 0] / times[times > 0]
+            unseen = unseen[times[unseen] == 0]
+        return scores
 
 
 def learn_languages(docs: DataFrame, max_documents: int = TRAINING_DOCUMENTS, entries: int = ENTRIES) -> LanguageModel:
@@ -67,43 +76,42 @@ def learn_languages(docs: DataFrame, max_documents: int = TRAINING_DOCUMENTS, en
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words: dict[str, Counter] = {}
-            for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words.setdefault(lang, Counter()).update(LETTERS.findall(text.lower()))
-            rows: Counter = Counter()
-            for lang, found in words.items():
-                for word, times in found.items():
-                    rows[lang, 0, word] += times
+            texts, langs = np.array(batch.column(0).to_pylist(), dtype=object), np.array(batch.column(1).to_pylist())
+            for lang in np.unique(langs).tolist():
+                def tally(words: Words, lang: str = lang) -> np.ndarray:
+                    times = np.bincount(words.places, minlength=len(words.keys))
+                    found.append((lang, 0, words.keys, times))
                     for n in LENGTHS:
-                        for gram in ngrams(word, n):
-                            rows[lang, n, gram] += times
-            langs, lengths, grams = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(langs, pa.string()), pa.array(lengths, pa.int32()), pa.array(grams, pa.string()),
-                 pa.array(rows.values(), pa.int64())], ["lang", "n", "gram", "times"])
+                        word, hashes = words.grams(n)
+                        keys, place = np.unique(hashes, return_inverse=True)
+                        found.append((lang, n, keys, np.bincount(place, times[word]).astype(np.int64)))
+                    return np.zeros((len(times), 0))
+
+                found: list = []
+                word_totals(texts[langs == lang].tolist(), tally, 0)
+                for name, n, keys, times in found:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([name] * len(keys), pa.string()), pa.array(np.full(len(keys), n, np.int32)),
+                         pa.array(keys.view(np.int64)), pa.array(times, pa.int64())], ["lang", "n", "gram", "times"])
 
     sample = bounded_sample(labelled, "doc_id", max_documents)
-    counts = (sample.select("text", "lang").mapInArrow(count, "lang string, n int, gram string, times long")
+    counts = (sample.select("text", "lang").mapInArrow(count, "lang string, n int, gram long, times long")
               .groupBy("lang", "n", "gram").agg(F.sum("times").alias("times")))
     rank = F.row_number().over(Window.partitionBy("lang", "n").orderBy(F.desc("times"), "gram"))
-    rows = counts.withColumn("rank", rank).where(F.col("rank") <= entries).drop("rank").collect()
-    return language_model([(r.lang, r.n, r.gram, r.times) for r in rows])
-
-
-def language_model(counts: list[tuple[str, int, str, int]]) -> LanguageModel:
-    """Smoothed log frequencies from (language, length, gram, times)."""
-    languages = sorted({lang for lang, *_ in counts})
-    place = {lang: i for i, lang in enumerate(languages)}
-    raw: dict[int, dict[str, np.ndarray]] = {n: {} for n in (0, *LENGTHS)}
-    for lang, n, gram, times in counts:
-        raw[n].setdefault(gram, np.zeros(len(languages)))[place[lang]] = times
-    tables = {}
-    for n, grams in raw.items():
-        total = sum(grams.values(), np.zeros(len(languages)))
+    return language_model(counts.withColumn("rank", rank).where(F.col("rank") <= entries).toPandas())
+
+
+def language_model(counts: pd.DataFrame) -> LanguageModel:
+    """Smoothed log frequencies from rows of (lang, n, gram, times)."""
+    languages, tables = sorted(counts["lang"].unique()), {}
+    for n, rows in counts.groupby("n"):
+        keys, place = np.unique(rows["gram"].to_numpy().view(np.uint64), return_inverse=True)
+        times = np.zeros((len(keys), len(languages)))
+        times[place, np.searchsorted(languages, rows["lang"].tolist())] = rows["times"]
+        logs = np.log((times + 0.5) / (times.sum(axis=0) + 0.5 * len(keys)))
         # Relative to the mean over languages, so that only differences count.
-        logs = {g: np.log((c + 0.5) / (total + 0.5 * len(grams) + 1)) for g, c in grams.items()}
-        tables[n] = {g: v - v.mean() for g, v in logs.items()}
-    return LanguageModel(languages, tables)
+        tables[int(n)] = keys, logs - logs.mean(axis=1, keepdims=True)
+    return LanguageModel(languages if len(tables) == len(LENGTHS) + 1 else [], tables)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -111,20 +119,20 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Scores whole texts by their words. A null text, a text without letters
     and every text under a model that learned nothing are ``und`` with score
-    0; ties go to the language that sorts first. ``score`` is the share of the
-    predicted language, from the mean score of a word and the text's length.
+    0; ties go to the language that sorts first. ``score`` is the
+    probability of the predicted language, given the scores of all words.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learned = shared.value
-        sums = PieceSums(learned.piece_scores, len(learned.languages) + 1)
         for batch in batches:
+            texts = batch.column(2).to_pylist()
+            totals = word_totals(texts, learned.word_scores, len(learned.languages) + 1)
             names, scores = [], []
-            for text in batch.column(2):
-                *totals, words = sums.total(text.as_py() or "")
-                if words and totals:
-                    weights = np.exp(np.array(totals) - max(totals))
+            for text, (*odds, words) in zip(texts, totals):
+                if words and odds and LETTERS.search(text):
+                    weights = np.exp(np.array(odds) - max(odds))
                     names.append(learned.languages[int(np.argmax(weights))])
                     scores.append(float(weights.max() / weights.sum()))
                 else:

@@ -2,36 +2,35 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registerlake.llm.words import LETTERS, PieceSums, bounded_sample, held_out
+from registerlake.llm.words import Words, bounded_sample, held_out, word_totals
 
 #: Hash buckets that words and character n-grams share.
-BUCKETS = 1 << 18
+BUCKET_BITS = 18
+BUCKETS = 1 << BUCKET_BITS
 DIMENSIONS = 8
-#: Lengths of the character n-grams of a word, ends marked.
+#: Lengths of the character n-grams of a word in bytes, ends marked.
 GRAMS = (3, 4, 5)
 #: Toxic documents that the model is fitted on at most, and twice as many others.
 TRAINING_DOCUMENTS = 1_500
 #: Training documents that a bucket must occur in to count.
 MIN_DOCUMENTS = 5
-EPOCHS = 10
+#: Documents that training goes through in all, repeats included.
+STEPS = 30_000
 
 
-@lru_cache(200_000)
-def subwords(word: str) -> tuple[int, ...]:
-    """Buckets of a word and of its character n-grams."""
-    marked = f"<{word}>".encode()
-    spans = [marked] + [marked[i:i + n] for n in GRAMS for i in range(len(marked) - n + 1)]
-    return tuple(zlib.crc32(s) % BUCKETS for s in spans)
+def subwords(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """(word, bucket) of each distinct word itself and of its character n-grams."""
+    parts = [(np.arange(len(words.keys)), words.keys), *(words.grams(n) for n in GRAMS)]
+    word, hashes = (np.concatenate(column) for column in zip(*parts))
+    return word, (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
 @dataclass
@@ -42,13 +41,14 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
-    def piece_weights(self, piece: str) -> np.ndarray:
-        """Sum of the subwords' weights in a piece of text, and their number."""
-        found = [i for word in LETTERS.findall(piece.lower()) for i in subwords(word)]
-        return np.array([self.weights[found].sum(), len(found)]) if found else np.zeros(2)
+    def word_weights(self, words: Words) -> np.ndarray:
+        """Sum of the weights of each word's subwords, and their number."""
+        word, buckets = subwords(words)
+        size = len(words.keys)
+        return np.stack([np.bincount(word, self.weights[buckets], size), np.bincount(word, minlength=size)], axis=1)
 
 
-def fit(texts: list[str], labels: list[int], epochs: int = EPOCHS, seed: int = 7) -> ToxicityModel:
+def fit(texts: list[str], labels: list[int], steps: int = STEPS, seed: int = 7) -> ToxicityModel:
     """Train embeddings and softmax together, one document at a time.
 
     A document is the mean of the embeddings of all its subwords. Steps are
@@ -62,7 +62,9 @@ def fit(texts: list[str], labels: list[int], epochs: int = EPOCHS, seed: int = 7
         return ToxicityModel(np.zeros(BUCKETS), prior)
     bags = []
     for text in texts:
-        found = np.array([i for word in LETTERS.findall(text.lower()) for i in subwords(word)], dtype=np.int32)
+        words = Words([text.lower().encode("utf-8", "replace")])
+        word, buckets = subwords(words)
+        found = np.repeat(buckets, np.bincount(words.places, minlength=len(words.keys))[word])
         places, times = np.unique(found, return_counts=True)
         bags.append((places, (times / max(1, len(found))).astype(np.float32)))
     documents = np.zeros(BUCKETS, dtype=np.int64)
@@ -76,8 +78,9 @@ def fit(texts: list[str], labels: list[int], epochs: int = EPOCHS, seed: int = 7
     seen = np.full(BUCKETS, 1e-8, dtype=np.float32)
     softmax = order.uniform(-0.5, 0.5, (DIMENSIONS, 2)).astype(np.float32)
     bias = np.zeros(2, dtype=np.float32)
+    epochs = max(1, steps // len(bags))
     for epoch in range(epochs):
-        rate = 0.2 * (1 - epoch / epochs)
+        rate = 0.4 * (1 - epoch / epochs)
         for k in order.permutation(len(bags)):
             places, shares = bags[k]
             mean = shares @ vectors[places]
@@ -121,9 +124,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learned = shared.value
-        sums = PieceSums(learned.piece_weights, 2)
         for batch in batches:
-            totals = np.array([sums.total(t.as_py() or "") for t in batch.column(2)]).reshape(-1, 2)
+            totals = word_totals(batch.column(2).to_pylist(), learned.word_weights, 2)
             odds = totals[:, 0] / np.maximum(totals[:, 1], 1) + learned.bias
             scores = 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
             yield pa.RecordBatch.from_arrays(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -11,8 +12,6 @@ from pyspark.sql import functions as F
 
 #: Runs of letters in any script.
 LETTERS = re.compile(r"[^\W\d_]+")
-#: Distinct pieces of text whose vectors a task remembers at most.
-CACHED_PIECES = 300_000
 
 
 def held_out(doc_id: Column) -> Column:
@@ -26,31 +25,95 @@ def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
     return rows if share >= 1 else rows.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000))
 
 
-class PieceSums:
-    """Sums a vector over the words of a text.
+class Words:
+    """The distinct words of some lower-cased texts, with hashes of them and their n-grams.
 
-    Texts are cut at white space, and the vector of each distinct piece is
-    worked out once by ``score`` and remembered up to a bound, so the cost of
-    a word in a long text is one look-up.
+    Words are runs of a-z and bytes beyond ASCII. ``places`` names the word of
+    each token and ``owner`` its text. All hashes come from one running sum, so
+    no string is ever cut out.
     """
 
-    def __init__(self, score: Callable[[str], np.ndarray], width: int, limit: int = CACHED_PIECES) -> None:
-        self.score, self.limit = score, limit
-        self.places: dict[str, int] = {}
-        self.vectors = np.zeros((1024, width))
-
-    def total(self, text: str) -> np.ndarray:
-        """The sum over a whole text; zeros if it has no words."""
-        places = self.places
-        if len(places) > self.limit:
-            places.clear()
-        found = []
-        for piece in text.split():
-            place = places.get(piece)
-            if place is None:
-                place = places[piece] = len(places)
-                if place >= len(self.vectors):
-                    self.vectors = np.concatenate([self.vectors, np.zeros_like(self.vectors)])
-                self.vectors[place] = self.score(piece)
-            found.append(place)
-        return self.vectors[found].sum(axis=0)
+    def __init__(self, texts: list[bytes]) -> None:
+        data = _FOLDED[np.frombuffer(b" " + b" ".join(texts) + b" ", dtype=np.uint8)]
+        self.powers, self.inverses = _powers(len(data))
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(data * self.powers[: len(data)])])
+        borders = np.flatnonzero(np.diff(data != 32)) + 1
+        starts, ends = borders[::2], borders[1::2]
+        self.owner = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts - 1, side="right")
+        self.keys, first, self.places = np.unique(self.hashes(starts, ends), return_index=True, return_inverse=True)
+        self.starts, self.ends = starts[first], ends[first]
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        mixed = (self.sums[ends] - self.sums[starts]) * self.inverses[starts]
+        return (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+
+    def grams(self, size: int, chosen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """(word, hash) of the n-grams of ``size`` bytes, the ends of a word counting as a space.
+
+        ``chosen`` are the words to look at, by default all.
+        """
+        chosen = np.arange(len(self.keys)) if chosen is None else chosen
+        first = self.starts[chosen] - 1
+        count = np.maximum(self.ends[chosen] + 2 - first - size, 0)
+        word = np.repeat(np.arange(len(chosen)), count)
+        at = first[word] + np.arange(len(word)) - np.repeat(np.cumsum(count) - count, count)
+        return chosen[word], self.hashes(at, at + size)
+
+
+#: A-Z and everything else that is no letter in ASCII become spaces in lower-cased text.
+_FOLDED = np.array([b if b >= 128 or chr(b).islower() else 32 for b in range(256)], dtype=np.uint64)
+_BASE = 0x9E3779B97F4A7C15
+#: Bytes of text that are hashed together at least.
+WINDOW = 1 << 21
+
+
+@lru_cache(1)
+def _powers_to(size: int) -> tuple[np.ndarray, np.ndarray]:
+    both = []
+    for factor in (_BASE, pow(_BASE, -1, 1 << 64)):
+        powers = np.full(size, factor, dtype=np.uint64)
+        powers[0] = 1
+        both.append(np.cumprod(powers))
+    return both[0], both[1]
+
+
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse, enough for ``size`` bytes."""
+    return _powers_to(1 << max(size, WINDOW).bit_length())
+
+
+def word_totals(texts: list[str | None], score: Callable[[Words], np.ndarray], width: int) -> np.ndarray:
+    """For each text the sum over its words of what ``score`` gives the distinct words.
+
+    Works through the texts in windows of about ``WINDOW`` bytes. Longer texts
+    are cut at spaces, so memory does not depend on the length of a text.
+    """
+    totals = np.zeros((len(texts), width))
+    window: list[bytes] = []
+    owners: list[int] = []
+
+    def close() -> None:
+        words = Words(window)
+        vectors, owner = score(words), np.array(owners)[words.owner]
+        for k in range(width):
+            totals[:, k] += np.bincount(owner, vectors[words.places, k], minlength=len(texts))
+        window.clear()
+        owners.clear()
+
+    size = 0
+    for i, text in enumerate(texts):
+        data = (text or "").lower().encode("utf-8", "replace")
+        at = 0
+        while at < len(data):
+            end = data.find(b" ", at + WINDOW)
+            end = len(data) if end < 0 else end
+            window.append(data[at:end])
+            owners.append(i)
+            size += end - at
+            at = end
+            if size >= WINDOW:
+                close()
+                size = 0
+    if window:
+        close()
+    return totals
