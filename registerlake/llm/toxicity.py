@@ -15,7 +15,7 @@ from registerlake.llm.words import Words, bounded_sample, held_out, word_totals
 #: Hash buckets that words and character n-grams share.
 BUCKET_BITS = 18
 BUCKETS = 1 << BUCKET_BITS
-DIMENSIONS = 8
+DIMENSIONS = 4
 #: Lengths of the character n-grams of a word in bytes, ends marked.
 GRAMS = (3, 4, 5)
 #: Toxic documents that the model is fitted on at most, and twice as many others.
@@ -23,7 +23,7 @@ TRAINING_DOCUMENTS = 1_500
 #: Training documents that a bucket must occur in to count.
 MIN_DOCUMENTS = 5
 #: Documents that training goes through in all, repeats included.
-STEPS = 30_000
+STEPS = 12_000
 
 
 def subwords(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -80,7 +80,7 @@ def fit(texts: list[str], labels: list[int], steps: int = STEPS, seed: int = 7)
     bias = np.zeros(2, dtype=np.float32)
     epochs = max(1, steps // len(bags))
     for epoch in range(epochs):
-        rate = 0.4 * (1 - epoch / epochs)
+        rate = 0.6 * (1 - epoch / epochs)
         for k in order.permutation(len(bags)):
             places, shares = bags[k]
             mean = shares @ vectors[places]
