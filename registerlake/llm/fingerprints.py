@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from registerlake.llm.staging import staged
 
-#: Samples of a fingerprint, drawn in lanes of a few at a time.
-LANES, LANE_SAMPLES = 8, 8
+#: Samples of a fingerprint; the standard error of a likeness is 0.09 at most.
+SAMPLES = 32
 
 
 def _uniform(bits: Column, shift: int) -> Column:
@@ -16,24 +16,16 @@ def _uniform(bits: Column, shift: int) -> Column:
     return (F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit((1 << 21) - 1)) + 0.5) / float(1 << 21)
 
 
-def _draw(weight: Column, sample: int) -> Column:
-    """One term's bid for a sample, as a long whose minimum over all terms wins.
+def _bid(weight: Column) -> Column:
+    """A term's bid for a sample, as a long whose minimum over all terms wins.
 
-    Two gamma variables and a uniform one depend on the term and the sample
-    only. Rounding the logarithm of the weight to their grid makes the same
-    term win in two documents with the likeness of their weights as chance.
-    The upper half of the result orders the bids, the lower half names the
-    term and its grid step.
+    The upper half orders the bids, the lower half names the term and the step
+    that its weight is on.
     """
-    first, second = F.xxhash64("term", "lane", F.lit(sample)), F.xxhash64("term", F.lit(sample), "lane")
-    rate = -F.log(_uniform(first, 0) * _uniform(first, 21))
-    offset = _uniform(first, 42)
-    cost = F.log(-F.log(_uniform(second, 0) * _uniform(second, 21)))
-    step = F.floor(F.log(weight) / rate + offset)
-    bid = cost - rate * (step - offset + 1)
+    step = F.floor(F.log(weight) / F.col("rate") + F.col("offset"))
+    bid = F.col("cost") - F.col("rate") * (step - F.col("offset") + 1)
     order = ((F.greatest(F.lit(-127.0), F.least(F.lit(127.0), bid)) + 128.0) * float(1 << 22)).cast("long")
-    name = F.xxhash64("term", step).bitwiseAND(F.lit((1 << 32) - 1))
-    return F.when(weight > 0, F.shiftleft(order, 32).bitwiseOR(name))
+    return F.shiftleft(order, 32).bitwiseOR(F.xxhash64("term", step).bitwiseAND(F.lit((1 << 32) - 1)))
 
 
 def sample_words(texts: DataFrame, columns: list[str]) -> DataFrame:
@@ -51,21 +43,30 @@ def sample_words(texts: DataFrame, columns: list[str]) -> DataFrame:
         .where("word <> ''").select("doc_id", "side", F.xxhash64("word").alias("term")))
     weights = words.groupBy("doc_id", "term").agg(
         *[F.count_if(F.col("side") == i).alias(f"w{i}") for i in range(len(columns))])
-    lanes = weights.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
-    wins = lanes.groupBy("doc_id", "lane").agg(*[
-        F.min(_draw(F.col(f"w{i}"), s)).alias(f"s{i}_{s}") for i in range(len(columns)) for s in range(LANE_SAMPLES)])
-    samples = wins.groupBy("doc_id").agg(*[
-        F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("lane", F.array(
-            *[f"s{i}_{s}" for s in range(LANE_SAMPLES)]).alias("v")))), lambda x: x["v"])).alias(f"{c}_samples")
-        for i, c in enumerate(columns)])
-    return samples
+    # Two gamma variables and a uniform one depend on the term and the sample
+    # only. Rounding the logarithm of the weight to their grid lets the same term
+    # win in two documents with the likeness of their weights as chance. One row
+    # per term and sample keeps the generated code short enough to be compiled.
+    first, second = F.xxhash64("term", "sample"), F.xxhash64("sample", "term")
+    draws = (weights.withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(SAMPLES - 1))))
+             .withColumn("first", first).withColumn("second", second)
+             .withColumn("rate", -F.log(_uniform(F.col("first"), 0) * _uniform(F.col("first"), 21)))
+             .withColumn("offset", _uniform(F.col("first"), 42))
+             .withColumn("cost", F.log(-F.log(_uniform(F.col("second"), 0) * _uniform(F.col("second"), 21)))))
+    for i in range(len(columns)):
+        own = F.when(F.col(f"w{i}") > 0, _bid(F.col(f"w{i}")))
+        draws = draws.withColumn(f"bid{i}", F.when(F.col(f"w{i}") == F.col("w0"), F.col("bid0")).otherwise(own) if i else own)
+    wins = draws.groupBy("doc_id", "sample").agg(*[F.min(f"bid{i}").alias(f"bid{i}") for i in range(len(columns))])
+    return wins.groupBy("doc_id").agg(*[
+        F.transform(F.sort_array(F.collect_list(F.struct("sample", F.col(f"bid{i}").alias("bid")))), lambda x: x["bid"])
+        .alias(f"{c}_samples") for i, c in enumerate(columns)])
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of equal samples; 1 for two texts without words, 0 if only one has none."""
     equal = F.size(F.filter(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y) & x.isNotNull()), lambda e: e))
     bare_a, bare_b = F.coalesce(a[0].isNull(), F.lit(True)), F.coalesce(b[0].isNull(), F.lit(True))
-    return F.when(bare_a & bare_b, 1.0).when(bare_a | bare_b, 0.0).otherwise(equal / (LANES * LANE_SAMPLES))
+    return F.when(bare_a & bare_b, 1.0).when(bare_a | bare_b, 0.0).otherwise(equal / SAMPLES)
 
 
 def fingerprint_text(samples: Column) -> Column:
