@@ -8,7 +8,7 @@ import unicodedata
 import zlib
 from array import array
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 
 #: Marks the end of a word inside the automaton; not a symbol of any vocabulary.
 END = "\n"
-#: Encodings of white-space-delimited pieces that a task remembers at most.
-CACHED_PIECES = 400_000
+#: Encodings of white-space-delimited pieces that a task remembers at most, and four times as many as of words.
+CACHED_PIECES = 1_000_000
 
 
 def byte_symbols() -> list[str]:
@@ -91,10 +91,11 @@ class MergeAutomaton:
         self.arcs = {t.removesuffix(suffix) + END * t.endswith(suffix): i for t, i in vocab.items()}
         merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         self._compile([(vocab[u], vocab[v], vocab[u + v]) for u, v in merges], len(vocab))
-        self._prepare()
+        self.restart()
 
     def _compile(self, merges: list[tuple[int, int, int]], tokens: int) -> None:
-        blocked = np.zeros((1024, tokens // 8 + 1), dtype=np.uint8)  # a bit for each missing arc of a state
+        # A bit for each missing arc of a state; rows of states that never come to be take no memory.
+        blocked = np.zeros((len(merges) + 1, tokens // 8 + 1), dtype=np.uint8)
         leads_to = np.zeros(tokens, dtype=np.int32)
         merged = {uv for _, _, uv in merges}
         users = [1 + tokens - len(merged)]  # the start itself counts, so it is never changed in place
@@ -109,8 +110,6 @@ class MergeAutomaton:
             if users[state] > 1:
                 users[state] -= 1
                 users.append(1)
-                if known == len(blocked):
-                    blocked = np.concatenate([blocked, np.zeros_like(blocked)])
                 blocked[known] = blocked[state]
                 leads_to[u] = state = known
             blocked[state, v >> 3] |= 1 << (v & 7)
@@ -118,25 +117,34 @@ class MergeAutomaton:
                 blocked[state, uv >> 3] |= 1 << (uv & 7)
         self.blocked, self.leads_to = blocked[: len(users)], leads_to
 
-    def _prepare(self) -> None:
-        """Plain Python tables, which single look-ups read faster than arrays."""
-        self.rows = [row.tobytes() for row in self.blocked]
-        self.targets = self.leads_to.tolist()
-        self.prefixes = {t[:i] for t in self.arcs for i in range(1, len(t))}
+    def restart(self) -> None:
+        """Forget the transitions worked out so far."""
         self.positions: dict[tuple, dict] = {}
         self.first: dict = {None: (("", 0),)}
-        self.blocked = None
+
+    # Made on first use: the process that only compiles and ships an automaton needs none of these.
+
+    @cached_property
+    def rows(self) -> list[memoryview]:
+        return [row.data for row in self.blocked]
+
+    @cached_property
+    def targets(self) -> list[int]:
+        return self.leads_to.tolist()
+
+    @cached_property
+    def prefixes(self) -> set[str]:
+        return {t[:i] for t in self.arcs for i in range(1, len(t))}
 
     def __getstate__(self) -> dict:
-        tables = np.frombuffer(b"".join(self.rows), dtype=np.uint8).reshape(len(self.rows), -1)
-        return {"splitter": self.splitter, "labels": self.labels, "arcs": self.arcs,
-                "leads_to": self.leads_to, "shape": tables.shape, "packed": zlib.compress(tables, 1)}
+        return {"splitter": self.splitter, "labels": self.labels, "arcs": self.arcs, "leads_to": self.leads_to,
+                "shape": self.blocked.shape, "packed": zlib.compress(self.blocked, 1)}
 
     def __setstate__(self, state: dict) -> None:
         packed, shape = state.pop("packed"), state.pop("shape")
         self.__dict__.update(state)
         self.blocked = np.frombuffer(zlib.decompress(packed), dtype=np.uint8).reshape(shape)
-        self._prepare()
+        self.restart()
 
     def _step(self, position: dict, symbol: str) -> tuple[dict, int, int]:
         """Transition of a position: the next one, and the arc that ends there with its length.
@@ -166,8 +174,7 @@ class MergeAutomaton:
     def encode_word(self, word: str) -> list[int]:
         """Token ids of one word of byte symbols, in time linear in its length."""
         if len(self.positions) > self.POSITIONS:
-            self.positions.clear()
-            self.first = {None: (("", 0),)}
+            self.restart()
         position, ends = self.first, []
         for symbol in word + END:
             step = position.get(symbol) or self._step(position, symbol)
@@ -200,7 +207,7 @@ class TextEncoder:
     def __init__(self, splitter: WordSplitter, encode_word: Callable[[str], list[int]],
                  limit: int = CACHED_PIECES) -> None:
         self.splitter, self.limit, self.known = splitter, limit, {}
-        self.encode_word = lru_cache(limit)(encode_word)
+        self.encode_word = lru_cache(limit // 4)(encode_word)
 
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned 32-bit integers; a null text has none."""

@@ -20,7 +20,7 @@ LENGTHS = (6, 5, 4, 3, 2)
 #: Documents that the counts come from at most.
 TRAINING_DOCUMENTS = 5_000
 #: Words, and n-grams of each length, that the model holds at most per language.
-ENTRIES = 20_000
+ENTRIES = 10_000
 
 
 @dataclass

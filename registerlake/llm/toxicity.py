@@ -66,7 +66,7 @@ def fit(texts: list[str], labels: list[int], steps: int = STEPS, seed: int = 7)
         word, buckets = subwords(words)
         found = np.repeat(buckets, np.bincount(words.places, minlength=len(words.keys))[word])
         places, times = np.unique(found, return_counts=True)
-        bags.append((places, (times / max(1, len(found))).astype(np.float32)))
+        bags.append((places.astype(np.int32), (times / max(1, len(found))).astype(np.float32)))
     documents = np.zeros(BUCKETS, dtype=np.int64)
     for places, _ in bags:
         documents[places] += 1
