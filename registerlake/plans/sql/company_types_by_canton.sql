@@ -24,8 +24,8 @@ agg AS (
            count(DISTINCT CASE WHEN legal_form_id IN (7, 8) THEN company_uid END) AS nonprofit,
            count(DISTINCT CASE WHEN legal_form_id IN (1, 2) THEN company_uid END) AS partner,
            count(DISTINCT legal_form_id) AS diversity,
-           sum(CASE WHEN company_uid IS NOT NULL THEN age END) AS age_sum,
-           count(CASE WHEN company_uid IS NOT NULL THEN age END) AS age_n
+           sum(age) AS age_sum,
+           count(age) AS age_n
     FROM rows_
     GROUP BY canton
 )

@@ -7,7 +7,7 @@
            CASE WHEN legal_form_id IN (3, 5) THEN 'Limited Liability'
                 WHEN legal_form_id IN (1, 2, 4) THEN 'Unlimited/Mixed Liability'
                 WHEN legal_form_id IN (6, 7, 8) THEN 'Association/Non-Profit' ELSE 'Other' END AS liability_type,
-           CASE WHEN company_uid IS NOT NULL THEN DATE '2026-12-31' - first_observed_shab_date END AS age
+           DATE '2026-12-31' - first_observed_shab_date AS age
     FROM companies
 )
 SELECT business_category, liability_type,

@@ -65,3 +65,10 @@ def test_filters_and_company_dimension_on_notices(spark):
     rows = view.query(["total_publications", "company_formations"], where={"is_active": True},
                       as_of=AS_OF).collect()
     assert rows[0].total_publications == 3 and rows[0].company_formations == 1
+
+
+def test_average_age_counts_the_company_without_uid(spark, sf001):
+    from registerlake import jobs
+
+    rows = {r.business_category: r for r in jobs.sem_company_types_by_category(spark, sf001).collect()}
+    assert rows["Partnerships"].average_company_age == 1831.36
