@@ -1,6 +1,7 @@
 """Near-duplicate operators against brute force on small made-up rows."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -40,7 +41,7 @@ def test_components_of_chains_stars_and_loops(spark):
 
 
 def plain_fingerprint(text):
-    words = [w for w in __import__("re").split(r"[\x20\x09-\x0D]+", "".join(
+    words = [w for w in re.split(r"[\x20\x09-\x0D]+", "".join(
         c.lower() if "A" <= c <= "Z" else c for c in text or "")) if w]
     shingles = [" ".join(words[i:i + 3]) for i in range(len(words) - 2)] or ([" ".join(words)] if words else [])
     hashes = [xxhash.xxh64(s.encode(), seed=42).intdigest() for s in shingles]
