@@ -82,18 +82,14 @@ def full_rebuild(spark: SparkSession, bronze: DataFrame, store: TableStore, as_o
                  batch_id: str = "full") -> DataFrame:
     """Rebuild every table from the whole delivery log, then run the checks.
 
-    Raw is written once (partitioned by load month) and every later table
-    reads the stored raw, so each document is parsed once. Every other
-    table gets a new version, replacing earlier content; running it again
-    on the same store reuses the committed raw batch and gives the same
-    tables (a changed delivery log belongs in a new store). Returns the row
-    count per written table; the check results are stored as
-    ``quality_checks``.
+    Raw is written once (partitioned by load month), replacing whatever
+    batches the store held, and every later table reads the stored raw, so
+    each document is parsed once. Every other table gets a new version too.
+    A stream that goes on into the store afterwards must begin with later
+    deliveries. Returns the row count per written table; the check results
+    are stored as ``quality_checks``.
     """
-    for old in store.batch_ids("raw"):
-        if old != batch_id:
-            raise ValueError("full_rebuild needs a store without earlier raw batches; use a new store root")
-    store.append_batch("raw", build_raw_versions(bronze), batch_id, "_loaded_at", guard=False)
+    store.append_batch("raw", build_raw_versions(bronze), batch_id, "_loaded_at", guard=False, replace_all=True)
     store.write("legal_forms", silver.legal_forms(spark), description=TABLE_DESCRIPTIONS["legal_forms"])
     raw = store.read("raw").select(*RAW_COLUMNS)
     store.mark_started(batch_id)
@@ -101,10 +97,9 @@ def full_rebuild(spark: SparkSession, bronze: DataFrame, store: TableStore, as_o
     run_together(
         lambda: store.write("companies", silver.build_companies(raw, forms),
                             description=TABLE_DESCRIPTIONS["companies"]),
-        lambda: store.write("notice_state", silver.notice_state(raw)),
+        lambda: store.write("publications", silver.notice_state(raw),
+                            description=TABLE_DESCRIPTIONS["publications"]),
     )
-    store.write("publications", store.read("notice_state").select(*silver.PUBLICATION_COLUMNS),
-                description=TABLE_DESCRIPTIONS["publications"])
     store.write("mutations", silver.build_mutations(store.read("publications")),
                 description=TABLE_DESCRIPTIONS["mutations"])
     _write_gold(store, as_of)
@@ -130,8 +125,8 @@ def _null_safe_semi(df: DataFrame, keys: DataFrame, col: str, how: str = "left_s
 def refresh_silver(spark: SparkSession, store: TableStore, batch: DataFrame, batch_id: str) -> RefreshResult:
     """Fold one batch of deliveries into raw, companies, publications and mutations.
 
-    The batch is appended to raw under its own id, so a replay overwrites
-    the same partition. On its first application the batch is merged into
+    The batch is appended to raw under its own id, so a replay replaces
+    its earlier rows, and companies of both count as touched. On its first application the batch is merged into
     the stored state: company and notice winners are maxima and version
     statistics add up, so only the batch and the touched companies' stored
     rows are read, never the raw history. A replayed batch (one that has
@@ -148,8 +143,10 @@ def refresh_silver(spark: SparkSession, store: TableStore, batch: DataFrame, bat
         store.write("legal_forms", silver.legal_forms(spark), description=TABLE_DESCRIPTIONS["legal_forms"])
     forms = store.read("legal_forms")
     batch_raw = store.read_batch("raw", batch_id).select(*RAW_COLUMNS)
-    touched = batch_raw.select(F.col("uid").alias("company_uid")).distinct()
-    old_companies, old_state = store.read("companies"), store.read("notice_state")
+    touched = store.read_batch("raw", batch_id, replaced=replay).select(F.col("uid").alias("company_uid")).distinct()
+    old_companies, old_state = store.read("companies"), store.read("publications", internal=True)
+    if old_state is not None and "__notice_key" not in old_state.columns:
+        raise ValueError("the store was loaded by literal_refresh; run full_rebuild before an exact refresh")
 
     if replay or old_companies is None or old_state is None:
         source = batch_raw if old_companies is None else _null_safe_semi(
@@ -168,11 +165,9 @@ def refresh_silver(spark: SparkSession, store: TableStore, batch: DataFrame, bat
     run_together(
         lambda: store.write("companies", companies, guard=old_companies is not None,
                             description=TABLE_DESCRIPTIONS["companies"]),
-        lambda: store.write("notice_state", state, guard=old_state is not None),
+        lambda: store.write("publications", state, guard=old_state is not None,
+                            description=TABLE_DESCRIPTIONS["publications"]),
     )
-    store.write("publications", store.read("notice_state").select(*silver.PUBLICATION_COLUMNS),
-                guard=store.exists("publications"), description=TABLE_DESCRIPTIONS["publications"])
-
     fresh_pubs = _null_safe_semi(store.read("publications"), touched, "company_uid")
     new_muts = silver.build_mutations(fresh_pubs)
     old_muts = store.read("mutations")

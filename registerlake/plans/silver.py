@@ -67,7 +67,8 @@ def build_companies(raw: DataFrame, forms: DataFrame) -> DataFrame:
     of the company, repeats included. A NULL uid forms one group.
     """
     versions = company_versions(raw).withColumn("_date", parse_date("shab_date"))
-    payload = [c for c in raw.columns if c != "uid"] + ["_date"]
+    # The document and its address are in the typed columns already.
+    payload = [c for c in raw.columns if c not in ("uid", "address_json", "full_content_json")] + ["_date"]
     latest = latest_per_key(
         versions,
         keys=["uid"],
@@ -157,7 +158,7 @@ def notice_candidates(raw: DataFrame) -> DataFrame:
 
 
 def notice_state(raw: DataFrame) -> DataFrame:
-    """Winning notice per (company, notice id as text), typed, with the id text as ``notice_key``.
+    """Winning notice per (company, notice id as text), typed, with the id text as ``__notice_key``.
 
     Per (uid, id as text) the notice with the latest notice date (unparsable
     last), then latest load, then greatest content hash wins. Ids ``7`` and
@@ -185,7 +186,7 @@ def notice_state(raw: DataFrame) -> DataFrame:
         "mutation_types_json",
         "_loaded_at",
         "_content_hash",
-        F.col("_shab_id_text").alias("notice_key"),
+        F.col("_shab_id_text").alias("__notice_key"),
     )
 
 
@@ -202,7 +203,7 @@ def merge_notice_state(old: DataFrame, new: DataFrame) -> DataFrame:
     the stored winner and the new candidates' winner; no history is read.
     """
     both = old.select(*new.columns).unionByName(new)
-    merged = latest_per_key(both, keys=["company_uid", "notice_key"],
+    merged = latest_per_key(both, keys=["company_uid", "__notice_key"],
                             order=[F.col("shab_date"), F.col("_loaded_at"), F.col("_content_hash")])
     return merged.select(*new.columns)
 

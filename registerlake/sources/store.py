@@ -6,12 +6,18 @@ Layout under the store root:
   version is written next to the old one and becomes current only once
   Spark's job commit has written its ``_SUCCESS`` marker, so a reader never
   sees a half-written table and a table can be rebuilt from itself.
-- ``<table>/batches/batch_id=<id>/`` – appended tables (raw). Each batch has
-  its own partition, written once and reused when the batch is replayed, so
-  a retried or restarted load never applies a batch twice. Inside, rows are
-  partitioned by load month for pruning.
+- ``<table>/batches/batch_id=<id>/version=<version>/`` – appended tables
+  (raw). A batch that is written again gets a new version, which replaces the
+  earlier one as soon as it is committed. A version ending in ``-all`` replaces
+  every batch written before it. Rows are partitioned by load month for
+  pruning, and the columns stand in ``_schema.json``, so a batch without any
+  row can be read too.
 - ``<table>/docs/`` – the table's description (one row).
 
+Replaced versions stay on disk until their owner removes them; a store never
+deletes what an earlier run wrote. Columns whose names start with ``__`` are
+kept for later refreshes and left out when a table is read.
+
 Paths go through Hadoop's file-system API, so the store works on any
 cluster file system as well as on a local folder.
 """
@@ -19,6 +25,8 @@ cluster file system as well as on a local folder.
 from __future__ import annotations
 
 import datetime as dt
+import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +42,13 @@ class DuplicateKeys(ValueError):
     """An upsert source that holds a key more than once."""
 
 
+#: Ending of a batch version that replaces every earlier batch of its table.
+REPLACES_ALL = "-all"
+
+
 def schema_signature(schema: StructType) -> list[tuple[str, str]]:
-    """Column names and types, ignoring nullability and metadata."""
-    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+    """Column names and types, ignoring nullability, metadata and ``__`` columns."""
+    return [(f.name, f.dataType.simpleString()) for f in schema.fields if not f.name.startswith("__")]
 
 
 def schema_guard(df: DataFrame, target_schema: StructType | None) -> None:
@@ -104,11 +116,13 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # This instance is the store's only writer, so the current location
-        # and schema of a table are remembered after the first lookup and
-        # updated on every write instead of listing folders again.
+        # This instance is the store's only writer, so locations and schemas
+        # are remembered after the first lookup and updated on every write
+        # instead of listing folders again.
         self._current: dict[str, str | None] = {}
+        self._batches: dict[str, dict[str, str]] = {}
         self._schemas: dict[str, StructType | None] = {}
+        self._descriptions: dict[str, str] = {}
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -126,6 +140,34 @@ class TableStore:
             return []
         return [s.getPath().getName() for s in self._fs(path).listStatus(self._Path(path))]
 
+    def _write_text(self, path: str, text: str) -> None:
+        out = self._fs(path).create(self._Path(path), False)
+        out.write(bytearray(text.encode()))
+        out.close()
+
+    def _read_text(self, path: str) -> str:
+        file = self._fs(path).open(self._Path(path))
+        text = bytes(file.readAllBytes()).decode()
+        file.close()
+        return text
+
+    def lasting_id(self, folder: str) -> str:
+        """A random id kept in ``folder``, made on first use.
+
+        It tells a stream's batches from those of any other stream, also
+        when a new stream starts at the place of an earlier one.
+        """
+        path = f"{folder}/_store_writer"
+        if not self._exists(path):
+            self._write_text(path, uuid.uuid4().hex[:12])
+        return self._read_text(path)
+
+    @staticmethod
+    def _next_version(latest: str | None) -> str:
+        """A version name that sorts after ``latest``, even when clocks disagree."""
+        version = f"v{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}"
+        return version if latest is None or latest < version else latest.removesuffix(REPLACES_ALL) + "1"
+
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
@@ -140,32 +182,34 @@ class TableStore:
         return None
 
     def current_path(self, table: str) -> str | None:
+        """Folder of a replaced table's current version."""
         if table not in self._current:
-            if self._list(f"{self.path(table)}/batches"):
-                self._current[table] = f"{self.path(table)}/batches"
-            else:
-                latest = self._latest_version(table)
-                self._current[table] = f"{self.path(table)}/{latest}" if latest else None
+            latest = self._latest_version(table)
+            self._current[table] = f"{self.path(table)}/{latest}" if latest else None
         return self._current[table]
 
     def exists(self, table: str) -> bool:
-        return self.current_path(table) is not None
+        return bool(self.batches(table)) or self.current_path(table) is not None
+
+    def read(self, table: str, internal: bool = False) -> DataFrame | None:
+        """The current content of a table, or None when it was never written.
 
-    def read(self, table: str) -> DataFrame | None:
-        """The current content of a table, or None when it was never written."""
+        ``internal`` includes the ``__`` columns.
+        """
+        batches = self.batches(table)
+        if batches:
+            return self._read_batches(table, list(batches.values()))
         path = self.current_path(table)
         if path is None:
             return None
-        if path.endswith("/batches"):
-            df = self.spark.read.option("basePath", path).parquet(path)
-            return df.drop("batch_id", "_load_month")
-        return self.spark.read.parquet(path)
+        known = self._schemas.get(table)
+        df = (self.spark.read.schema(known) if known else self.spark.read).parquet(path)
+        self._schemas[table] = df.schema
+        return df if internal else df.drop(*[c for c in df.columns if c.startswith("__")])
 
     def schema(self, table: str) -> StructType | None:
-        if table not in self._schemas:
-            df = self.read(table)
-            self._schemas[table] = None if df is None else df.schema
-        return self._schemas[table]
+        df = self.read(table)
+        return None if df is None else df.schema
 
     def write(self, table: str, df: DataFrame, partition_by: Sequence[str] = (),
               guard: bool = False, description: str | None = None) -> str:
@@ -177,56 +221,79 @@ class TableStore:
         """
         if guard:
             schema_guard(df, self.schema(table))
-        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
         current = self.current_path(table)
-        latest = current.rsplit("/", 1)[1] if current and not current.endswith("/batches") else None
-        version = f"v{stamp}"
-        if latest and latest >= version:
-            version = latest + "1"
-        path = f"{self.path(table)}/{version}"
+        path = f"{self.path(table)}/{self._next_version(current and current.rsplit('/', 1)[1])}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         self._current[table] = path
-        self._schemas.pop(table, None)
+        # Partition columns move to the end, so only an unpartitioned table reads back as written.
+        self._schemas[table] = None if partition_by else df.schema
         if description is not None:
             self.describe(table, description)
         return path
 
     # -- appended tables --------------------------------------------------
 
+    def batches(self, table: str) -> dict[str, str]:
+        """Folder of the current version of each committed batch, by batch id."""
+        if table not in self._batches:
+            base = f"{self.path(table)}/batches"
+            found = sorted((version, batch.removeprefix("batch_id="), path)
+                           for batch in self._list(base) if batch.startswith("batch_id=")
+                           for version, path in self._batch_versions(f"{base}/{batch}"))
+            current: dict[str, str] = {}
+            for version, batch_id, path in found:
+                if version.endswith(REPLACES_ALL):
+                    current.clear()
+                current[batch_id] = path
+            self._batches[table] = current
+        return self._batches[table]
+
+    def _batch_versions(self, folder: str) -> list[tuple[str, str]]:
+        """(version, path) of every committed version of one batch."""
+        return [(name.removeprefix("version="), f"{folder}/{name}") for name in self._list(folder)
+                if self._exists(f"{folder}/{name}/_SUCCESS")]
+
+    def _read_batches(self, table: str, paths: Sequence[str]) -> DataFrame:
+        base = f"{self.path(table)}/batches"
+        schema = StructType.fromJson(json.loads(self._read_text(f"{max(paths, key=_version)}/_schema.json")))
+        stored = StructType(schema.fields).add("_load_month", "date")
+        return self.spark.read.schema(stored).option("basePath", base).parquet(*paths).select(*schema.names)
+
     def append_batch(self, table: str, df: DataFrame, batch_id: str, load_col: str,
-                     guard: bool = True) -> str:
-        """Write one batch of an appended table once; a replay reuses it.
-
-        A batch is identified by its id and holds the same rows whenever it
-        is replayed (a restarted stream re-reads the same offsets), so a
-        batch whose partition was already committed is not written again;
-        nothing is deleted. Rows are partitioned by the load month of
-        ``load_col`` (the first day of the month), which keeps the folder
-        count bounded over years of history while load-time filters still
-        prune. A rebalance on the month before the write keeps each month's
-        rows in few files, while adaptive execution still splits an
+                     guard: bool = True, replace_all: bool = False) -> str:
+        """Write one batch of an appended table; written again, it replaces its earlier rows.
+
+        Readers see the new rows once all of them are committed, and the
+        batch's earlier rows until then. With ``replace_all`` the batch
+        replaces the table's whole content. Rows are partitioned by the load
+        month of ``load_col`` (the first day of the month), which keeps the
+        folder count bounded over years of history while load-time filters
+        still prune. A rebalance on the month before the write keeps each
+        month's rows in few files, while adaptive execution still splits an
         unusually large month.
         """
         if guard:
             schema_guard(df, self.schema(table))
-        path = f"{self.path(table)}/batches/batch_id={batch_id}"
-        self._current[table] = f"{self.path(table)}/batches"
-        if self._exists(f"{path}/_SUCCESS"):
-            return path
+        batches = self.batches(table)
+        version = self._next_version(max(map(_version, batches.values()), default=None))
+        path = f"{self.path(table)}/batches/batch_id={batch_id}/version={version}{REPLACES_ALL * replace_all}"
+        self._write_text(f"{path}/_schema.json", df.schema.json())
         dated = df.withColumn("_load_month", F.trunc(F.col(load_col), "month"))
         dated.hint("rebalance", "_load_month").write.mode("append").partitionBy("_load_month").parquet(path)
+        if replace_all:
+            batches.clear()
+        batches[batch_id] = path
         return path
 
-    def batch_ids(self, table: str) -> list[str]:
-        names = self._list(f"{self.path(table)}/batches")
-        return sorted(n.split("=", 1)[1] for n in names if n.startswith("batch_id="))
-
-    def read_batch(self, table: str, batch_id: str) -> DataFrame:
-        path = f"{self.path(table)}/batches/batch_id={batch_id}"
-        return self.spark.read.parquet(path).drop("_load_month")
+    def read_batch(self, table: str, batch_id: str, replaced: bool = False) -> DataFrame:
+        """Rows of one batch; with ``replaced`` those of all its committed versions."""
+        if not replaced:
+            return self._read_batches(table, [self.batches(table)[batch_id]])
+        versions = self._batch_versions(f"{self.path(table)}/batches/batch_id={batch_id}")
+        return self._read_batches(table, [path for _, path in versions])
 
     # -- batch log --------------------------------------------------------
 
@@ -242,18 +309,29 @@ class TableStore:
     # -- descriptions -----------------------------------------------------
 
     def describe(self, table: str, text: str) -> None:
-        """Store the table's description beside it (once; an existing one is kept)."""
-        path = f"{self.path(table)}/docs"
-        if self._exists(f"{path}/_SUCCESS"):
-            return
-        self.spark.createDataFrame([(table, text)], "table_name string, description string") \
-            .coalesce(1).write.mode("append").json(path)
+        """Store the table's description beside it; a changed one replaces the earlier."""
+        known = self._descriptions.get(table) or self._stored_description(table)
+        if known != text:
+            earlier = [n for n in self._list(f"{self.path(table)}/docs") if n.startswith("v")]
+            version = self._next_version(max(earlier, default=None))
+            self._write_text(f"{self.path(table)}/docs/{version}", text)
+        self._descriptions[table] = text
+
+    def _stored_description(self, table: str) -> str | None:
+        folder = f"{self.path(table)}/docs"
+        latest = max((n for n in self._list(folder) if n.startswith("v")), default=None)
+        return latest and self._read_text(f"{folder}/{latest}")
 
     def description(self, table: str) -> DataFrame | None:
-        path = f"{self.path(table)}/docs"
-        if not self._exists(path):
+        """One row (table_name, description), or None for a table without description."""
+        text = self._stored_description(table)
+        if text is None:
             return None
-        return self.spark.read.schema("table_name string, description string").json(path)
+        return self.spark.createDataFrame([(table, text)], "table_name string, description string")
+
+
+def _version(path: str) -> str:
+    return path.rsplit("version=", 1)[1]
 
 
 def new_store_root(spark: SparkSession, label: str) -> str:
@@ -263,7 +341,6 @@ def new_store_root(spark: SparkSession, label: str) -> str:
     executor and a restarted driver see the same files.
     """
     from registerlake.session import ensure_checkpoint_dir
-    import uuid
 
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/{label}-{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"

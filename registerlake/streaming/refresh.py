@@ -1,9 +1,9 @@
 """Keeping the store current from the delivery log read as a stream.
 
-Each micro-batch is folded in by the exact incremental refresh under its
-epoch id: the raw batch is written to the partition named by that id, so
-a batch replayed after a failure overwrites its own rows instead of adding
-them twice, and a restart from the checkpoint resumes after the last
+Each micro-batch is folded in by the exact incremental refresh under an id
+made of the checkpoint's own id and the epoch. A batch replayed after a
+failure so replaces its own rows instead of adding them twice, and never
+those of another stream, and a restart from the checkpoint resumes after the last
 committed batch. No event-time watermark is set, because arbitrarily old
 documents are valid input: ordering is by business date, not arrival.
 """
@@ -31,9 +31,11 @@ def read_delivery_stream(spark: SparkSession, location: str, files_per_batch: in
             .parquet(location))
 
 
-def _fold_into(spark: SparkSession, store: TableStore, as_of: dt.date, marts: Sequence[str]):
+def _fold_into(spark: SparkSession, store: TableStore, checkpoint: str, as_of: dt.date, marts: Sequence[str]):
+    stream = store.lasting_id(checkpoint)
+
     def fold(batch: DataFrame, epoch_id: int) -> None:
-        result = pipeline.refresh_silver(spark, store, batch, f"epoch-{epoch_id:09d}")
+        result = pipeline.refresh_silver(spark, store, batch, f"{stream}-{epoch_id:09d}")
         pipeline.refresh_gold(store, as_of, result.touched, marts=marts)
     return fold
 
@@ -46,7 +48,7 @@ def start_refresh_stream(spark: SparkSession, source: DataFrame, store: TableSto
     Returns the running query; stop it with ``query.stop()``. A restart with
     the same checkpoint resumes after the last committed batch.
     """
-    return (source.writeStream.foreachBatch(_fold_into(spark, store, as_of, marts))
+    return (source.writeStream.foreachBatch(_fold_into(spark, store, checkpoint, as_of, marts))
             .option("checkpointLocation", checkpoint)
             .trigger(processingTime=every)
             .start())
@@ -60,7 +62,7 @@ def stream_refresh(spark: SparkSession, source: DataFrame, store: TableStore, ch
     to date, so the marts are current after each batch. Running the
     function again with the same checkpoint resumes where it stopped.
     """
-    query = (source.writeStream.foreachBatch(_fold_into(spark, store, as_of, marts))
+    query = (source.writeStream.foreachBatch(_fold_into(spark, store, checkpoint, as_of, marts))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
@@ -81,14 +83,18 @@ def stream_land_files(spark: SparkSession, source: DataFrame, store: TableStore,
     """Land arriving files batch by batch; return the current landed documents.
 
     Each batch writes its documents and quarantined files to partitions
-    named by the epoch id (a replay overwrites them). The returned view
+    named by the stream and the epoch (a replay replaces them). The returned view
     keeps, for each path, the documents of its latest file version, so a
-    file rewritten later replaces its earlier documents and the same file
-    landed twice counts once.
+    file rewritten later, even without documents, replaces its earlier ones
+    and the same file landed twice counts once. ``current_quarantine`` gives
+    the matching quarantine from the stored tables.
     """
+    stream = store.lasting_id(checkpoint)
+
     def land(batch: DataFrame, epoch_id: int) -> None:
         docs, quarantine = land_register_files(batch)
-        bid = f"epoch-{epoch_id:09d}"
+        bid = f"{stream}-{epoch_id:09d}"
+        store.append_batch("landed_files", batch.select("file_path", "modified_at"), bid, "modified_at", guard=False)
         store.append_batch("landed_documents", docs, bid, "loaded_at", guard=False)
         store.append_batch("landing_quarantine", quarantine, bid, "modified_at", guard=False)
 
@@ -100,4 +106,4 @@ def stream_land_files(spark: SparkSession, source: DataFrame, store: TableStore,
     landed = store.read("landed_documents")
     if landed is None:
         return spark.createDataFrame([], "file_path string, doc_index int, loaded_at timestamp, content string")
-    return current_documents(landed).select(*DOCUMENT_COLUMNS)
+    return current_documents(landed, store.read("landed_files")).select(*DOCUMENT_COLUMNS)

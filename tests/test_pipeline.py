@@ -99,3 +99,47 @@ def test_monthly_backfill_ends_equal_to_full_rebuild(spark, scratch):
     pipeline.full_rebuild(spark, log, full, AS_OF)
     assert tables(store) == tables(full)
     assert months[-1].companies == full.read("companies").count()
+
+
+def names(store):
+    return sorted(r.company_name for r in store.read("companies").collect())
+
+
+def test_rebuild_over_a_grown_log_replaces_raw(spark, scratch):
+    store = TableStore(spark, f"{scratch}/grown")
+    pipeline.full_rebuild(spark, bronze(spark, ROWS[:1]), store, AS_OF)
+    pipeline.full_rebuild(spark, bronze(spark, [ROWS[0], ROWS[3]]), store, AS_OF)
+    assert store.read("raw").count() == 2 and names(store) == ["A v1", "B"]
+    reopened = TableStore(spark, store.root)
+    assert reopened.read("raw").count() == 2
+    # A rebuild also replaces batches that were loaded one by one.
+    pipeline.refresh_silver(spark, reopened, bronze(spark, ROWS[4:5]), "next")
+    assert TableStore(spark, store.root).read("raw").count() == 3
+    pipeline.full_rebuild(spark, bronze(spark, ROWS[:1]), reopened, AS_OF)
+    assert TableStore(spark, store.root).read("raw").count() == 1 and names(reopened) == ["A v1"]
+
+
+def test_replayed_batch_with_other_rows_replaces_them(spark, scratch):
+    store = TableStore(spark, f"{scratch}/changed")
+    pipeline.refresh_silver(spark, store, bronze(spark, ROWS[:1]), "202401")
+    pipeline.refresh_silver(spark, store, bronze(spark, [ROWS[0], ROWS[3]]), "202401")
+    assert store.read("raw").count() == 2 and names(store) == ["A v1", "B"]
+    pipeline.refresh_silver(spark, store, bronze(spark, ROWS[3:4]), "202401")
+    assert store.read("raw").count() == 1 and names(store) == ["B"]
+    assert {r.company_uid for r in store.read("publications").collect()} == {"CHE2"}
+
+
+def test_batches_without_accepted_rows_change_nothing(spark, scratch):
+    store = TableStore(spark, f"{scratch}/junk")
+    junk = bronze(spark, [("<html>made-up error page</html>", "2024-01-01 00:00:00")])
+    for batch_id, batch in [("1", junk), ("2", bronze(spark, ROWS[:1])), ("3", junk)]:
+        done = pipeline.refresh_silver(spark, store, batch, batch_id)
+        pipeline.refresh_gold(store, AS_OF, done.touched)
+    assert store.read("raw").count() == 1 and names(store) == ["A v1"]
+
+
+def test_changed_description_replaces_the_earlier(spark, scratch):
+    store = TableStore(spark, f"{scratch}/described")
+    for text in ("first", "second", "second"):
+        store.describe("t", text)
+    assert [r.description for r in TableStore(spark, store.root).description("t").collect()] == ["second"]

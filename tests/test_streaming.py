@@ -1,6 +1,12 @@
+import datetime as dt
 import os
 
+from conftest import bronze, doc
 from registerlake import jobs
+from registerlake.plans import pipeline
+from registerlake.sources.landing import current_quarantine, land_register_files
+from registerlake.sources.store import TableStore
+from registerlake.streaming import refresh
 
 
 def counts(df):
@@ -27,9 +33,6 @@ def test_stream_landing_matches_batch_landing(spark, data_root, scratch):
 
 
 def test_continuous_refresh_stream_starts_and_stops(spark, data_root, scratch):
-    from registerlake.sources.store import TableStore
-    from registerlake.streaming import refresh
-
     data = os.path.join(data_root, "sf0.001")
     store = TableStore(spark, f"{scratch}/continuous")
     source = refresh.read_delivery_stream(spark, jobs.stream_path(data, "register_documents"))
@@ -40,3 +43,45 @@ def test_continuous_refresh_stream_starts_and_stops(spark, data_root, scratch):
     finally:
         query.stop()
     assert store.read("companies").count() > 0
+
+
+def test_stream_of_several_files_survives_junk_restarts_and_new_checkpoints(spark, scratch):
+    # Made-up deliveries; the second file holds no document at all.
+    files = [(doc(uid="CHE1", name="A", shabDate="2024-01-01"), "2024-01-02 00:00:00"),
+             ("made-up junk", "2024-01-03 00:00:00"),
+             (doc(uid="CHE2", name="B", shabDate="2024-01-03"), "2024-01-04 00:00:00")]
+    store = TableStore(spark, f"{scratch}/store")
+    for row in files:
+        bronze(spark, [row]).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+        source = refresh.read_delivery_stream(spark, f"{scratch}/log")
+        refresh.stream_refresh(spark, source, store, f"{scratch}/ckpt", jobs.REPORT_AS_OF, marts=["canton_statistics"])
+    full = TableStore(spark, f"{scratch}/full")
+    pipeline.full_rebuild(spark, bronze(spark, files), full, jobs.REPORT_AS_OF)
+    for table in ("companies", "canton_statistics"):
+        rows = [s.read(table).drop(*[f.name for f in full.schema(table) if f.dataType.simpleString() == "variant"])
+                for s in (store, full)]
+        assert sorted(map(str, rows[0].collect())) == sorted(map(str, rows[1].collect()))
+    # A second stream into the same store adds to the first one's deliveries.
+    bronze(spark, [(doc(uid="CHE3", name="C", shabDate="2024-02-01"), "2024-02-02 00:00:00")]) \
+        .write.parquet(f"{scratch}/other")
+    refresh.stream_refresh(spark, refresh.read_delivery_stream(spark, f"{scratch}/other"), store,
+                           f"{scratch}/ckpt2", jobs.REPORT_AS_OF, marts=["canton_statistics"])
+    assert sorted(r.company_name for r in store.read("companies").collect()) == ["A", "B", "C"]
+    assert store.read("raw").count() == 3
+
+
+def test_files_rewritten_between_batches_match_landing_at_once(spark, scratch):
+    valid, broken = '{"uid": "made up"}', '{"uid": '
+    rewrites = [("emptied", valid, ""), ("repaired", broken, valid), ("cleared", valid, "[]")]
+    versions = [[(name, dt.datetime(2024, 1, day), body[day - 1]) for name, *body in rewrites] for day in (1, 2)]
+    schema = "file_path string, modified_at timestamp, body string"
+    store = TableStore(spark, f"{scratch}/landing")
+    for rows in versions:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/files")
+        source = refresh.read_landing_stream(spark, f"{scratch}/files")
+        landed = refresh.stream_land_files(spark, source, store, f"{scratch}/ckpt")
+    documents, quarantine = land_register_files(spark.createDataFrame(sum(versions, []), schema))
+    assert [r.file_path for r in landed.collect()] == [r.file_path for r in documents.collect()] == ["repaired"]
+    held = current_quarantine(store.read("landing_quarantine"), store.read("landed_files"))
+    assert [tuple(r) for r in held.select(*quarantine.columns).collect()] == [tuple(r) for r in quarantine.collect()]
+    assert held.count() == 1
