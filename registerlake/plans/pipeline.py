@@ -122,6 +122,11 @@ def _null_safe_semi(df: DataFrame, keys: DataFrame, col: str, how: str = "left_s
     return df.join(k, on=df[col].eqNullSafe(k["_key"]), how=how)
 
 
+def _replace_touched(old: DataFrame | None, touched: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The stored rows of untouched companies with the fresh rows of touched ones."""
+    return fresh if old is None else _null_safe_semi(old, touched, "company_uid", "left_anti").unionByName(fresh)
+
+
 def refresh_silver(spark: SparkSession, store: TableStore, batch: DataFrame, batch_id: str) -> RefreshResult:
     """Fold one batch of deliveries into raw, companies, publications and mutations.
 
@@ -148,46 +153,44 @@ def refresh_silver(spark: SparkSession, store: TableStore, batch: DataFrame, bat
     if old_state is not None and "__notice_key" not in old_state.columns:
         raise ValueError("the store was loaded by literal_refresh; run full_rebuild before an exact refresh")
 
-    if replay or old_companies is None or old_state is None:
-        source = batch_raw if old_companies is None else _null_safe_semi(
-            store.read("raw").select(*RAW_COLUMNS), touched.withColumnRenamed("company_uid", "uid"), "uid")
-        new_companies = silver.build_companies(source, forms)
-        new_state = silver.notice_state(source)
-    else:
-        new_companies = silver.merge_companies(_null_safe_semi(old_companies, touched, "company_uid"),
-                                               silver.build_companies(batch_raw, forms))
-        new_state = silver.merge_notice_state(_null_safe_semi(old_state, touched, "company_uid"),
-                                              silver.notice_state(batch_raw))
-    companies = new_companies if old_companies is None else \
-        _null_safe_semi(old_companies, touched, "company_uid", "left_anti").unionByName(new_companies)
-    state = new_state if old_state is None else \
-        _null_safe_semi(old_state, touched, "company_uid", "left_anti").unionByName(new_state)
-    run_together(
-        lambda: store.write("companies", companies, guard=old_companies is not None,
-                            description=TABLE_DESCRIPTIONS["companies"]),
-        lambda: store.write("publications", state, guard=old_state is not None,
-                            description=TABLE_DESCRIPTIONS["publications"]),
-    )
-    fresh_pubs = _null_safe_semi(store.read("publications"), touched, "company_uid")
-    new_muts = silver.build_mutations(fresh_pubs)
-    old_muts = store.read("mutations")
-    muts = new_muts if old_muts is None else \
-        _null_safe_semi(old_muts, touched, "company_uid", "left_anti").unionByName(new_muts)
-    store.write("mutations", muts, guard=old_muts is not None, description=TABLE_DESCRIPTIONS["mutations"])
+    merges = not replay and old_companies is not None and old_state is not None
+    source = batch_raw if merges or old_companies is None else _null_safe_semi(
+        store.read("raw").select(*RAW_COLUMNS), touched.withColumnRenamed("company_uid", "uid"), "uid")
+
+    def fold_companies() -> None:
+        fresh = silver.build_companies(source, forms)
+        if merges:
+            fresh = silver.merge_companies(_null_safe_semi(old_companies, touched, "company_uid"), fresh)
+        store.write("companies", _replace_touched(old_companies, touched, fresh), guard=old_companies is not None,
+                    description=TABLE_DESCRIPTIONS["companies"])
+
+    def fold_notices() -> None:
+        fresh = silver.notice_state(source)
+        if merges:
+            fresh = silver.merge_notice_state(_null_safe_semi(old_state, touched, "company_uid"), fresh)
+        store.write("publications", _replace_touched(old_state, touched, fresh), guard=old_state is not None,
+                    description=TABLE_DESCRIPTIONS["publications"])
+        old = store.read("mutations")
+        mutations = silver.build_mutations(_null_safe_semi(store.read("publications"), touched, "company_uid"))
+        store.write("mutations", _replace_touched(old, touched, mutations), guard=old is not None,
+                    description=TABLE_DESCRIPTIONS["mutations"])
+
+    run_together(fold_companies, fold_notices)
     return RefreshResult(batch_id, touched)
 
 
 def refresh_gold(store: TableStore, as_of: dt.date, touched: DataFrame | None = None,
-                 marts: Sequence[str] = GOLD_TABLES) -> None:
+                 marts: Sequence[str] = GOLD_TABLES, tables: Sequence[DataFrame] | None = None) -> None:
     """Bring the marts up to date for ``as_of`` after a silver refresh.
 
     Overview and activity rows of touched companies are recomputed (so a
     company that became inactive leaves the activity mart); the as-of
     columns are re-derived on every row; canton statistics, an aggregate
     over all companies, are recomputed from silver. ``marts`` limits the
-    refresh to some of the three marts.
+    refresh to some of the three marts. ``tables`` are the companies,
+    publications and mutations to use, by default the stored ones.
     """
-    companies, pubs, muts = store.read("companies"), store.read("publications"), store.read("mutations")
+    companies, pubs, muts = tables or map(store.read, SILVER_TABLES[1:])
     steps = []
     if "company_overview" in marts:
         steps.append(lambda: _refresh_overview(store, as_of, touched, companies, pubs))
@@ -309,21 +312,31 @@ def batched_backfill(spark: SparkSession, bronze: DataFrame, store: TableStore,
     # load time, which prunes when the log is partitioned by load date.
     per_month = {r[0]: r[1] for r in bronze.groupBy(month.alias("m")).count().collect()}
     rows = []
-    raw_rows = 0
-    for m in sorted(per_month):
-        batch_id = f"{m:%Y%m}"
-        start = dt.datetime(m.year, m.month, 1)
-        end = dt.datetime(m.year + (m.month == 12), m.month % 12 + 1, 1)
-        # A plain range on the load time is pushed to the Parquet scan
-        # (row-group statistics, partition pruning); a function of the
-        # column would not be.
-        batch = bronze.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end)))
-        result = refresh_silver(spark, store, batch, batch_id)
-        refresh_gold(store, as_of, result.touched)
-        # Raw grows by exactly this month's partition (a replay overwrites
-        # its own), so a running total avoids recounting all of raw.
-        raw_rows += store.read_batch("raw", batch_id).count()
-        rows.append((m, per_month[m], raw_rows, store.read("companies").count()))
+
+    def finish(m: dt.date, touched: DataFrame, batch: DataFrame, tables: Sequence[DataFrame]) -> None:
+        refresh_gold(store, as_of, touched, tables=tables)
+        # Raw grows by exactly this month's batch, so a running total avoids recounting all of raw.
+        raw_rows = batch.count() + (rows[-1][2] if rows else 0)
+        rows.append((m, per_month[m], raw_rows, tables[0].count()))
+
+    # Stored versions never change, so a month's marts are refreshed from
+    # its own silver versions while the next month's silver is folded in.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        marts = None
+        for m in sorted(per_month):
+            start = dt.datetime(m.year, m.month, 1)
+            end = dt.datetime(m.year + (m.month == 12), m.month % 12 + 1, 1)
+            # A plain range on the load time is pushed to the Parquet scan
+            # (row-group statistics, partition pruning); a function of the
+            # column would not be.
+            batch = bronze.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end)))
+            result = refresh_silver(spark, store, batch, f"{m:%Y%m}")
+            if marts:
+                marts.result()
+            marts = pool.submit(finish, m, result.touched, store.read_batch("raw", result.batch_id),
+                                [store.read(t) for t in SILVER_TABLES[1:]])
+        if marts:
+            marts.result()
     return spark.createDataFrame(rows, "batch_month date, deliveries bigint, raw_rows bigint, companies bigint")
 
 
