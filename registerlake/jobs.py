@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,12 @@ def register(spark: SparkSession, data_dir: str, as_of=None) -> RegisterTables:
     return RegisterTables(spark, bronze, _date(as_of))
 
 
+def register_once(spark: SparkSession, data_dir: str, as_of=None) -> RegisterTables:
+    """The table graph for a job that reads one silver table: nothing is staged,
+    and only the fields that the job needs are extracted."""
+    return replace(register(spark, data_dir, as_of), share_raw=False)
+
+
 def _date(as_of) -> dt.date:
     if as_of is None:
         return REPORT_AS_OF
@@ -74,17 +81,17 @@ def rejected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest cleaned version of each company with version statistics."""
-    return register(spark, data_dir).companies
+    return register_once(spark, data_dir).companies
 
 
 def build_publications(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per company and gazette notice."""
-    return register(spark, data_dir).publications
+    return register_once(spark, data_dir).publications
 
 
 def build_mutations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per notice and mutation type of the winning notice version."""
-    return register(spark, data_dir).mutations
+    return register_once(spark, data_dir).mutations
 
 
 # -- marts ------------------------------------------------------------------
@@ -108,13 +115,13 @@ def build_canton_statistics(spark: SparkSession, data_dir: str, as_of=None) -> D
 
 def classify_notices(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Every publication with its activity type and recency bucket."""
-    t = register(spark, data_dir, as_of)
+    t = register_once(spark, data_dir, as_of)
     return classify.classify_notices(t.publications, t.as_of)
 
 
 def classify_mutations(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Every mutation with its change category and recency bucket."""
-    t = register(spark, data_dir, as_of)
+    t = register_once(spark, data_dir, as_of)
     return classify.classify_mutations(t.mutations, t.as_of)
 
 
@@ -164,12 +171,12 @@ def business_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def companies_by_registration_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies by the year first seen, with how many are still active."""
-    return analyses.companies_by_registration_year(register(spark, data_dir).companies)
+    return analyses.companies_by_registration_year(register_once(spark, data_dir).companies)
 
 
 def active_company_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of active companies: one row."""
-    return analyses.active_company_count(register(spark, data_dir).companies)
+    return analyses.active_company_count(register_once(spark, data_dir).companies)
 
 
 def formations_by_canton(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -180,7 +187,7 @@ def formations_by_canton(spark: SparkSession, data_dir: str, as_of=None) -> Data
 
 def monthly_change_trend(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Mutations per month and key over the past year."""
-    t = register(spark, data_dir, as_of)
+    t = register_once(spark, data_dir, as_of)
     return analyses.monthly_change_trend(t.mutations, t.as_of)
 
 
@@ -192,18 +199,18 @@ def formations_year_over_year(spark: SparkSession, data_dir: str, as_of=None) ->
 
 def management_changes_last_quarter(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Management mutations in the previous calendar quarter."""
-    t = register(spark, data_dir, as_of)
+    t = register_once(spark, data_dir, as_of)
     return analyses.management_changes_last_quarter(t.mutations, t.as_of)
 
 
 def canton_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly notices, companies and formations per registry canton."""
-    return analyses.canton_monthly_activity(register(spark, data_dir).publications)
+    return analyses.canton_monthly_activity(register_once(spark, data_dir).publications)
 
 
 def mutation_key_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mutation codes in use with counts and change category."""
-    return analyses.mutation_key_catalog(register(spark, data_dir).mutations)
+    return analyses.mutation_key_catalog(register_once(spark, data_dir).mutations)
 
 
 def top_cantons_by_stock_companies(spark: SparkSession, data_dir: str, as_of=None, k: int = 5) -> DataFrame:
@@ -229,7 +236,7 @@ def _suite_tables(t: RegisterTables) -> dict[str, DataFrame]:
 
 def duplicate_company_uids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uniqueness test on companies."""
-    return quality.duplicate_company_uids(register(spark, data_dir).companies)
+    return quality.duplicate_company_uids(register_once(spark, data_dir).companies)
 
 
 def orphan_publications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +253,7 @@ def orphan_mutations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unaccepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legal forms and statuses outside the accepted values."""
-    return quality.unaccepted_values(register(spark, data_dir).companies)
+    return quality.unaccepted_values(register_once(spark, data_dir).companies)
 
 
 def run_quality_checks(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

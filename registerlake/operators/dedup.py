@@ -35,16 +35,3 @@ def latest_per_key(
     aggs = [winner] + [expr.alias(name) for name, expr in (stats or {}).items()]
     out = df.groupBy(*keys).agg(*aggs)
     return out.select(*keys, *[F.col(f"_winner.{c}").alias(c) for c in cols], *(stats or {}).keys())
-
-
-def partition_stats(df: DataFrame, key: str, date: Column) -> DataFrame:
-    """Per key: version count, first and last date, and a repeated-key flag."""
-    return (
-        df.groupBy(key)
-        .agg(
-            F.count(F.lit(1)).alias("version_count"),
-            F.min(date).alias("first_date"),
-            F.max(date).alias("last_date"),
-        )
-        .withColumn("has_duplicates", F.col("version_count") > 1)
-    )

@@ -1,69 +1,19 @@
-"""Flatten, lookup and aggregate-then-join operators."""
+"""Lookup joins and shares of a total."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest lookup table that may be broadcast without measuring it.
-BROADCAST_ROW_LIMIT = 10_000
-
-
-def flatten_array(df: DataFrame, array_col: Column, alias: str, keep: Sequence[str]) -> DataFrame:
-    """One row per array element with the parent columns; empty parents vanish.
-
-    The array is exploded in place (a generator inside the same stage), so no
-    join or shuffle is planned.
-    """
-    return df.select(*keep, F.explode(array_col).alias(alias))
 
-
-def join_lookup(df: DataFrame, lookup: DataFrame, key: str, defaults: dict[str, object] | None = None,
-                lookup_rows: int | None = None) -> DataFrame:
-    """Left-join a small lookup table on one key and fill misses with defaults.
-
-    The lookup is broadcast only when its row count is known to be small
-    (``lookup_rows``); otherwise the planner chooses the join.
-    """
-    right = F.broadcast(lookup) if lookup_rows is not None and lookup_rows <= BROADCAST_ROW_LIMIT else lookup
-    out = df.join(right, on=key, how="left")
+def join_lookup(df: DataFrame, lookup: DataFrame, key: str, defaults: dict[str, object] | None = None) -> DataFrame:
+    """Left-join a lookup table on one key and fill misses with defaults."""
+    out = df.join(lookup, on=key, how="left")
     for col, value in (defaults or {}).items():
         out = out.withColumn(col, F.coalesce(F.col(col), F.lit(value)))
     return out
 
 
-def join_aggregate(parent: DataFrame, child: DataFrame, keys: Sequence[str], aggs: Sequence[Column],
-                   how: str = "left") -> DataFrame:
-    """Aggregate the child per key, then attach it without multiplying parent rows."""
-    summary = child.groupBy(*keys).agg(*aggs)
-    return parent.join(summary, on=list(keys), how=how)
-
-
-def group_stats(df: DataFrame, keys: Sequence[str], date: str) -> DataFrame:
-    """Row count, first and last date per group."""
-    return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"), F.min(date).alias("first_date"), F.max(date).alias("last_date"))
-
-
-def duplicate_keys(df: DataFrame, keys: Sequence[str], include_null: bool = True) -> DataFrame:
-    """Key values occurring on more than one row, with their row count."""
-    src = df
-    if not include_null:
-        for k in keys:
-            src = src.where(F.col(k).isNotNull())
-    return src.groupBy(*keys).agg(F.count(F.lit(1)).alias("occurrences")).where("occurrences > 1")
-
-
-def union_all(dfs: Sequence[DataFrame]) -> DataFrame:
-    """Stack results by position; the first branch names the columns."""
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.union(d)
-    return out
-
-
 def share_of_total(df: DataFrame, count_col: str, name: str = "percentage", factor: int = 100) -> DataFrame:
     """Each group's share of the column total, rounded exactly to two decimals.
 

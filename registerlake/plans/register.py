@@ -40,7 +40,8 @@ class RegisterTables:
         Companies and publications both read every raw version; without this
         each would parse every document again. ``checkpoint`` writes the rows
         to the session's shared checkpoint folder (not executor memory), so
-        it holds at any size and survives the loss of an executor.
+        it holds at any size and survives the loss of an executor. The whole
+        document and its address are left out: no silver table reads them.
         """
         from registerlake.session import ensure_checkpoint_dir
 
@@ -49,7 +50,7 @@ class RegisterTables:
         except AttributeError:
             # Sessions without a SparkContext (Spark Connect) keep the plan lazy.
             return self.raw
-        return self.raw.checkpoint(eager=True)
+        return self.raw.drop("full_content_json", "address_json").checkpoint(eager=True)
 
     @cached_property
     def legal_forms(self) -> DataFrame:

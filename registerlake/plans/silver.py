@@ -123,8 +123,8 @@ def build_companies(raw: DataFrame, forms: DataFrame) -> DataFrame:
         "legal_form_name_en",
         "abbreviation",
     )
-    joined = join_lookup(shaped, names, "legal_form_id", defaults={"legal_form_name": K.OTHER},
-                         lookup_rows=len(K.LEGAL_FORMS))
+    # The register has eight legal forms, whatever its size.
+    joined = join_lookup(shaped, F.broadcast(names), "legal_form_id", defaults={"legal_form_name": K.OTHER})
     return joined.select(*COMPANY_COLUMNS)
 
 

@@ -36,8 +36,3 @@ def spread_small_input(spark: SparkSession, df: DataFrame) -> DataFrame:
     if splits < slots:
         return df.repartition(slots)
     return df
-
-
-def scan_table(spark: SparkSession, location: str) -> DataFrame:
-    """Read any stored Parquet table."""
-    return spark.read.parquet(location)

@@ -24,7 +24,7 @@ BRONZE_SCHEMA = "content string, loaded_at timestamp"
 LANDING_SCHEMA = "file_path string, modified_at timestamp, body string"
 
 
-def read_delivery_stream(spark: SparkSession, location: str, files_per_batch: int = 1) -> DataFrame:
+def read_delivery_stream(spark: SparkSession, location: str, files_per_batch: int = 1000) -> DataFrame:
     """The delivery log (Parquet files) as a stream of new files."""
     return (spark.readStream.schema(BRONZE_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch)
@@ -72,7 +72,7 @@ def stream_refresh(spark: SparkSession, source: DataFrame, store: TableStore, ch
     return pipeline.row_counts(store, [t for t in tables if store.exists(t)])
 
 
-def read_landing_stream(spark: SparkSession, location: str, files_per_batch: int = 1) -> DataFrame:
+def read_landing_stream(spark: SparkSession, location: str, files_per_batch: int = 1000) -> DataFrame:
     """The landing-file table (Parquet files of path, time and body) as a stream."""
     return (spark.readStream.schema(LANDING_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch)

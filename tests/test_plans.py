@@ -24,3 +24,9 @@ def test_legal_forms_are_broadcast(spark, sf001):
 def test_scan_reads_only_the_two_log_columns(spark, sf001):
     text = plan_text(jobs.build_raw_versions(spark, sf001))
     assert "ReadSchema: struct<content:string,loaded_at:timestamp>" in text
+
+
+def test_no_table_or_analysis_carries_whole_documents(spark, sf001):
+    for name in ["build_companies", "build_publications", "build_mutations", "build_canton_statistics",
+                 "active_company_count", "mutation_key_catalog", "business_density"]:
+        assert "full_content_json" not in plan_text(getattr(jobs, name)(spark, sf001)), name
