@@ -261,15 +261,14 @@ class SemanticView:
                 rows = rows.where(c.isin(list(value)))
             else:
                 rows = rows.where(c == value)
-        # Owner rows stay unique per owner key within each group unless a
-        # finer table's dimension is only filtered on (then a company can
-        # appear once per matching value). When unique, a distinct count of
-        # the key is a plain count, which avoids one row copy per distinct
-        # aggregate.
         key = self.table(owner).key
-        finer_filtered = any(m.table != owner and self._up_path(owner, m.table) is None
-                             and m.name not in {d.name for d in dims} for m, _ in filters)
-        unique = len(key) == 1 and not finer_filtered
+        if any(m.table != owner and self._up_path(owner, m.table) is None for m, _ in filters):
+            # A filter on a finer table may match one owner row several times.
+            rows = rows.dropDuplicates(list(dict.fromkeys([*key, *[d.name for d in dims]])))
+        # Owner rows are unique per owner key within each group, so a distinct
+        # count of the key is a plain count, which avoids one row copy per
+        # distinct aggregate.
+        unique = len(key) == 1
         aggs = [_aggregate(m, as_of, key[0] if unique else None).alias(m.name) for m in metrics]
         if dims:
             return rows.groupBy(*[d.name for d in dims]).agg(*aggs)

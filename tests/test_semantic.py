@@ -67,6 +67,14 @@ def test_filters_and_company_dimension_on_notices(spark):
     assert rows[0].total_publications == 3 and rows[0].company_formations == 1
 
 
+def test_filter_on_several_notice_cantons_counts_each_company_once(spark):
+    view = V.company_types_by_canton_view(silver(spark))
+    # C1 (10 days) has notices in ZH, C2 (20 days) in both cantons.
+    row = view.query(["total_companies", "average_company_age"], where={"registry_office_canton": ["ZH", "BE"]},
+                     as_of=AS_OF).collect()[0]
+    assert row.total_companies == 2 and row.average_company_age == 15.0
+
+
 def test_average_age_counts_the_company_without_uid(spark, sf001):
     from registerlake import jobs
 
