@@ -36,6 +36,23 @@ def pivot_lists(vectors: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np
     return top, lists, np.stack([top[:, b] for _, b in pairs], axis=1)
 
 
+def spread_out(pivots: np.ndarray, likeness: float) -> np.ndarray:
+    """The unit vectors without those that are as like as ``likeness`` to an earlier one that stays.
+
+    A dense group then has a few pivots of its own at most, however many of its
+    members were drawn, so its members agree on their nearest pivots.
+    """
+    kept = pivots[:0]
+    for at in range(0, len(pivots), BLOCK):
+        block = pivots[at:at + BLOCK]
+        block = block[(block @ kept.T < likeness).all(axis=1)]
+        near, stays = block @ block.T >= likeness, np.ones(len(block), dtype=bool)
+        for i in range(len(block)):
+            stays[i] = not (near[i, :i] & stays[:i]).any()
+        kept = np.concatenate([kept, block[stays]])
+    return kept
+
+
 def postings(vectors: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
     """One row per vector and inverted list; vectors are scaled to length 1."""
     shared = vectors.sparkSession.sparkContext.broadcast(pivots)
@@ -78,18 +95,17 @@ def compare(block: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray,
     rep, copies, part = (block[c].to_numpy() for c in ("rep", "copies", "part"))
     vectors = np.frombuffer(b"".join(block["vector"].to_pylist()), dtype=np.float64).reshape(len(rep), -1)
     pivots = np.frombuffer(b"".join(block["pivots"].to_pylist()), dtype=np.int64).reshape(len(rep), -1)
-    a, b = np.nonzero(np.triu(vectors @ vectors.T >= threshold, 1))
+    near = np.triu(vectors @ vectors.T >= threshold, 1)
     if block["i"][0] != block["j"][0]:  # pairs inside a part are compared in its own block
-        across = part[a] != part[b]
-        a, b = a[across], b[across]
-    links, hub, last = np.zeros(len(rep), dtype=np.int64), np.arange(len(rep)), block["last"][0].as_py()
-    for at in range(0, len(a), 50_000):
-        x, y = a[at:at + 50_000], b[at:at + 50_000]
-        shared = (pivots[x][:, :, None] == pivots[y][:, None, :]).any(axis=2)
-        here = (shared & (pivots[x] <= last)).sum(axis=1) <= SHARED
-        np.add.at(links, x[here], copies[y[here]])
-        np.add.at(links, y[here], copies[x[here]])
-    moved = len(a) > 0
+        near &= part[:, None] != part
+    if near.any():
+        known = np.unique(pivots[pivots <= block["last"][0].as_py()])
+        held = np.zeros((len(rep), len(known) + 1), dtype=np.float32)  # the last column is for larger pivots
+        np.put_along_axis(held, np.searchsorted(known, pivots), 1, axis=1)
+        near &= held[:, :-1] @ held[:, :-1].T <= SHARED
+    a, b = np.nonzero(near)
+    links = (np.bincount(a, copies[b], len(rep)) + np.bincount(b, copies[a], len(rep))).astype(np.int64)
+    hub, moved = np.arange(len(rep)), len(a) > 0
     while moved:
         before = hub.copy()
         np.minimum.at(hub, b, hub[a])
@@ -149,7 +165,7 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.95) -> DataFrame:
 
     Vectors are linked if their cosine is at least ``threshold``. Each is
     described by its nearest of a set of pivots, drawn from the vectors
-    themselves, and is compared with all vectors that share at least two of
+    themselves and not close to each other, and is compared with all vectors that share at least two of
     them; every comparison is exact. ``n_links`` counts the other vectors
     linked directly, ``component_id`` is the smallest vec_id that can be
     reached, ``kept`` marks that vector.
@@ -172,7 +188,8 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.95) -> DataFrame:
     by_size: dict[int, list] = {}
     for row in drawn:
         by_size.setdefault(len(row.embedding), []).append(row.embedding)
-    pivots = {size: unit_vectors(np.array(found)) for size, found in by_size.items()}
+    # Apart by twice the squared distance of the threshold: members of a group that only partly link share pivots too.
+    pivots = {size: spread_out(unit_vectors(np.array(found)), 2 * threshold - 1) for size, found in by_size.items()}
     links = staged(list_links(staged(postings(distinct, pivots), "postings"), threshold), "links")
     groups = connected_components(links.select(F.col("rep").alias("a"), F.col("hub").alias("b")))
     counts = links.groupBy("rep").agg(F.sum("links").alias("links"))

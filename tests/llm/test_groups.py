@@ -125,3 +125,15 @@ def test_vector_recall_on_the_embeddings_table(spark, data_root):
     expected = (matrix @ matrix.T >= 0.95).sum() - len(rows)
     assert expected > 0
     assert near_vectors(both).agg(F.sum("n_links")).first()[0] >= 0.9 * expected
+
+
+def test_vector_recall_in_a_group_with_a_third_of_all_vectors(spark):
+    draw = np.random.default_rng(6)
+    base = draw.normal(size=(6000, 24))
+    vectors = np.concatenate([base, base[0] + draw.normal(size=(3000, 24)) * 0.15])
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    expected = (vectors @ vectors.T >= 0.95).sum() - len(rows)
+    assert expected > 8_000_000
+    assert 0.9 * expected <= found.agg(F.sum("n_links")).first()[0] <= expected
