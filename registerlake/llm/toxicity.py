@@ -15,15 +15,15 @@ from registerlake.llm.words import Words, bounded_sample, held_out, word_totals
 #: Hash buckets that words and character n-grams share.
 BUCKET_BITS = 18
 BUCKETS = 1 << BUCKET_BITS
-DIMENSIONS = 4
+DIMENSIONS = 8
 #: Lengths of the character n-grams of a word in bytes, ends marked.
 GRAMS = (3, 4, 5)
 #: Toxic documents that the model is fitted on at most, and twice as many others.
 TRAINING_DOCUMENTS = 1_500
 #: Training documents that a bucket must occur in to count.
 MIN_DOCUMENTS = 5
-#: Documents that training goes through in all, repeats included.
-STEPS = 12_000
+#: Times that training goes through its documents, however many there are.
+PASSES = 28
 
 
 def subwords(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -48,7 +48,7 @@ class ToxicityModel:
         return np.stack([np.bincount(word, self.weights[buckets], size), np.bincount(word, minlength=size)], axis=1)
 
 
-def fit(texts: list[str], labels: list[int], steps: int = STEPS, seed: int = 7) -> ToxicityModel:
+def fit(texts: list[str], labels: list[int], passes: int = PASSES, seed: int = 7) -> ToxicityModel:
     """Train embeddings and softmax together, one document at a time.
 
     A document is the mean of the embeddings of all its subwords. Steps are
@@ -71,30 +71,33 @@ def fit(texts: list[str], labels: list[int], steps: int = STEPS, seed: int = 7)
     for places, _ in bags:
         documents[places] += 1
     common = documents >= MIN_DOCUMENTS
-    bags = [(places[common[places]], shares[common[places]]) for places, shares in bags]
+    row = np.cumsum(common) - 1  # training only touches the rows of common buckets
+    bags = [(row[places[common[places]]], shares[common[places]]) for places, shares in bags]
     order = np.random.default_rng(seed)
-    vectors = order.uniform(-0.1, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
-    vectors[~common] = 0
-    seen = np.full(BUCKETS, 1e-8, dtype=np.float32)
+    vectors = order.uniform(-0.1, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)[common]
+    seen = np.full(len(vectors), 1e-8, dtype=np.float32)
     softmax = order.uniform(-0.5, 0.5, (DIMENSIONS, 2)).astype(np.float32)
     bias = np.zeros(2, dtype=np.float32)
-    epochs = max(1, steps // len(bags))
-    for epoch in range(epochs):
-        rate = 0.6 * (1 - epoch / epochs)
+    for done in range(passes):
+        rate = 0.6 * (1 - done / passes)
         for k in order.permutation(len(bags)):
             places, shares = bags[k]
-            mean = shares @ vectors[places]
+            own = vectors.take(places, axis=0)
+            mean = shares @ own
             logits = mean @ softmax + bias
             error = np.exp(logits - logits.max())
             error /= error.sum()
             error[labels[k]] -= 1
             back = softmax @ error
-            seen[places] += shares ** 2 * (back @ back)
-            vectors[places] -= (rate * shares / np.sqrt(seen[places]))[:, None] * back
+            gradients = seen.take(places) + shares * shares * (back @ back)
+            seen[places] = gradients
+            vectors[places] = own - np.outer(np.float32(rate) * shares / np.sqrt(gradients), back)
             softmax -= 0.1 * rate * np.outer(mean, error)
             bias -= 0.1 * rate * error
     odds = softmax[:, 1] - softmax[:, 0]
-    return ToxicityModel((vectors @ odds).astype(np.float64), float(bias[1] - bias[0]))
+    weights = np.zeros(BUCKETS)
+    weights[common] = vectors @ odds
+    return ToxicityModel(weights, float(bias[1] - bias[0]))
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:

@@ -14,8 +14,9 @@ from registerlake.llm.fingerprints import fingerprint_edits
 from registerlake.llm.language import UNKNOWN, learn_languages, predict_languages
 from registerlake.llm.mixing import mix_documents, plan_mix
 from registerlake.llm.token_files import pack, read_token_files, unpack, write_token_files
-from registerlake.llm.toxicity import learn_toxicity, score_toxicity
+from registerlake.llm.toxicity import fit, learn_toxicity, score_toxicity
 from registerlake.llm.url_filter import filter_urls
+from registerlake.llm.words import word_totals
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, size string, start string, score string"
 TEXTS = [None, "", "  ", "Hello, hello world! don't 's", "x<|endoftext|>y \x00 ΟΔΟΣ İ é ạ̈", "rrrr rrrrr " * 30,
@@ -148,6 +149,20 @@ def test_language_and_toxicity_on_held_out_rows(spark, data_root):
     assert np.mean([r.predicted for r in held if r.toxic]) > 0.55
 
 
+def test_toxicity_learns_as_much_from_many_labels():
+    # Made-up words: each labelled text holds one of 250 rare words among common ones.
+    draw = np.random.default_rng(3)
+    words = ["".join(w) for w in draw.choice(list("abcdefghijklmnopqrstuvwxyz"), (650, 8))]
+    common, rare = words[:400], words[400:]
+    labels = np.arange(4500) % 3 == 0
+    texts = [" ".join([*draw.choice(common, 30), rare[i // 3 % 250] if toxic else common[i % 400]])
+             for i, toxic in enumerate(labels)]
+    model = fit(texts, labels.astype(int).tolist())
+    totals = word_totals(texts, model.word_weights, 2)
+    predicted = totals[:, 0] / totals[:, 1] + model.bias >= 0
+    assert predicted[labels].mean() > 0.95 and predicted[~labels].mean() < 0.05
+
+
 def test_models_on_odd_rows(spark):
     docs, none = documents(spark), documents(spark, [])
     found = {r.doc_id: r for r in predict_languages(docs, learn_languages(docs)).collect()}
