@@ -11,16 +11,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from registerlake.llm.words import LETTERS, Words, bounded_sample, held_out, word_totals
+from registerlake.llm.words import LETTERS, Words, bounded_per_group, held_out, word_totals
 
 #: Result for texts without any letter.
 UNKNOWN = "und"
 #: Lengths of the character n-grams in bytes, longest first.
 LENGTHS = (6, 5, 4, 3, 2)
-#: Documents that the counts come from at most.
+#: Documents of each language that the counts come from at most.
 TRAINING_DOCUMENTS = 5_000
 #: Words, and n-grams of each length, that the model holds at most per language.
-ENTRIES = 10_000
+ENTRIES = 20_000
 
 
 @dataclass
@@ -68,8 +68,9 @@ def learn_languages(docs: DataFrame, max_documents: int = TRAINING_DOCUMENTS, en
     """Learn from ``text`` and ``lang`` of documents outside the held-out fold.
 
     Rows with a null text or language teach nothing. At most about
-    ``max_documents`` documents are counted, and the most frequent ``entries``
-    words and n-grams per language and length are kept.
+    ``max_documents`` documents of each language are counted, so a rare language
+    is learnt however many others there are. The most frequent ``entries`` words
+    and n-grams per language and length are kept.
     """
     labelled = docs.select("doc_id", "text", "lang").where(
         F.col("text").isNotNull() & F.col("lang").isNotNull() & ~held_out(F.col("doc_id")))
@@ -94,7 +95,7 @@ def learn_languages(docs: DataFrame, max_documents: int = TRAINING_DOCUMENTS, en
                         [pa.array([name] * len(keys), pa.string()), pa.array(np.full(len(keys), n, np.int32)),
                          pa.array(keys.view(np.int64)), pa.array(times, pa.int64())], ["lang", "n", "gram", "times"])
 
-    sample = bounded_sample(labelled, "doc_id", max_documents)
+    sample = bounded_per_group(labelled, "lang", ["doc_id", "text"], max_documents)
     counts = (sample.select("text", "lang").mapInArrow(count, "lang string, n int, gram long, times long")
               .groupBy("lang", "n", "gram").agg(F.sum("times").alias("times")))
     rank = F.row_number().over(Window.partitionBy("lang", "n").orderBy(F.desc("times"), "gram"))

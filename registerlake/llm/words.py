@@ -25,6 +25,14 @@ def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
     return rows if share >= 1 else rows.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000))
 
 
+def bounded_per_group(rows: DataFrame, group: str, keys: list[str], limit: int) -> DataFrame:
+    """About ``limit`` rows of each group, or all if it has fewer, chosen by a hash of ``keys``."""
+    shares = rows.groupBy(F.col(group).alias("_group")).agg((F.lit(float(limit)) / F.count("*")).alias("_share"))
+    draw = F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)
+    return (rows.join(F.broadcast(shares), F.col(group) == F.col("_group")).where(draw < F.col("_share"))
+            .drop("_group", "_share"))
+
+
 class Words:
     """The distinct words of some lower-cased texts, with hashes of them and their n-grams.
 

@@ -149,6 +149,15 @@ def test_language_and_toxicity_on_held_out_rows(spark, data_root):
     assert np.mean([r.predicted for r in held if r.toxic]) > 0.55
 
 
+def test_rare_languages_are_learnt_among_many_documents(spark):
+    # Made-up words: three of 3,000 documents are in the rare language.
+    rows = [(i, "zorp quix vlam" if i % 1000 == 1 else f"the house number {i} is old", "xx" if i % 1000 == 1 else "en")
+            for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = predict_languages(docs, learn_languages(docs, max_documents=20)).join(docs.select("doc_id", "lang"), "doc_id")
+    assert found.where("lang <> lang_pred").count() == 0
+
+
 def test_toxicity_learns_as_much_from_many_labels():
     # Made-up words: each labelled text holds one of 250 rare words among common ones.
     draw = np.random.default_rng(3)
