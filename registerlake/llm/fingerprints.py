@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from registerlake.llm.staging import staged
 
-#: Samples of a fingerprint; the standard error of a likeness is 0.09 at most.
-SAMPLES = 32
+#: Samples of a fingerprint; the standard error of a likeness is 0.063 at most.
+SAMPLES = 64
 
 
 def _uniform(bits: Column, shift: int) -> Column:
