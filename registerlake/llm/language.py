@@ -63,6 +63,20 @@ class LanguageModel:
             unseen = unseen[times[unseen] == 0]
         return scores
 
+    def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
+        """Language of each text and its probability."""
+        totals = word_totals(texts, self.word_scores, len(self.languages) + 1)
+        names, scores = [], []
+        for text, (*odds, words) in zip(texts, totals):
+            if words and odds and LETTERS.search(text):
+                weights = np.exp(np.array(odds) - max(odds))
+                names.append(self.languages[int(np.argmax(weights))])
+                scores.append(float(weights.max() / weights.sum()))
+            else:
+                names.append(UNKNOWN)
+                scores.append(0.0)
+        return names, scores
+
 
 def learn_languages(docs: DataFrame, max_documents: int = TRAINING_DOCUMENTS, entries: int = ENTRIES) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of documents outside the held-out fold.
@@ -128,17 +142,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learned = shared.value
         for batch in batches:
-            texts = batch.column(2).to_pylist()
-            totals = word_totals(texts, learned.word_scores, len(learned.languages) + 1)
-            names, scores = [], []
-            for text, (*odds, words) in zip(texts, totals):
-                if words and odds and LETTERS.search(text):
-                    weights = np.exp(np.array(odds) - max(odds))
-                    names.append(learned.languages[int(np.argmax(weights))])
-                    scores.append(float(weights.max() / weights.sum()))
-                else:
-                    names.append(UNKNOWN)
-                    scores.append(0.0)
+            names, scores = learned.predict(batch.column(2).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                 ["doc_id", "held_out", "lang_pred", "score"])

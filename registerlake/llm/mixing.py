@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from registerlake.llm.staging import staged
+from registerlake.llm.staging import ROW, numbered, staged
 
 #: Ranges of the seeded order in which the documents of a source are summed up.
 RANGES = 4096
@@ -47,7 +47,7 @@ def water_fill(sources: DataFrame, total: float, max_epochs: float) -> DataFrame
 
 
 def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5,
-             max_epochs: int = 2, seed: int = 42) -> DataFrame:
+             max_epochs: int = 2, seed: int = 42, carried: Sequence[str] = ()) -> DataFrame:
     """(doc_id, size, source_size, target, taken, repeats, part) for every row of ``docs``.
 
     The mix holds ``share`` times the words of all documents. A source whose
@@ -60,9 +60,10 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
 
     A null text has size 0; documents without source form a source of their
     own; repeated rows count as separate documents; an empty table gives an
-    empty plan; other columns are ignored.
+    empty plan; other columns are ignored, except that those named in
+    ``carried`` come last in the plan and decide between equal rows.
     """
-    sized = staged(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    sized = staged(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *carried), "sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = staged(cyclic_weights(sources, weights).withColumn(
         "source_no", F.row_number().over(Window.orderBy(F.col("source").isNull(), "source"))), "sources")
@@ -80,7 +81,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
     earlier = ranges.select("source_no", "range", F.coalesce(F.sum("words").over(
         so_far.partitionBy("source_no").orderBy("range")), F.lit(0)).alias("earlier"))
     inside = F.coalesce(F.sum("size").over(
-        so_far.partitionBy("source_no", "range").orderBy("draw", "doc_id", "size")), F.lit(0))
+        so_far.partitionBy("source_no", "range").orderBy("draw", "doc_id", "size", *carried)), F.lit(0))
     left = F.col("rest") - F.col("earlier") - F.col("inside")
     return (rows.withColumn("inside", inside).join(earlier, ["source_no", "range"])
             .withColumn("extra", F.greatest(F.lit(0), F.least("size", left)))
@@ -88,18 +89,19 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
             .select("doc_id", "size", "source_size", "target",
                     (F.col("repeats") * F.col("size") + F.col("extra")).alias("taken"),
                     (F.col("repeats") + F.col("whole").cast("long")).alias("repeats"),
-                    F.when(F.col("whole"), 0).otherwise(F.col("extra")).alias("part")))
+                    F.when(F.col("whole"), 0).otherwise(F.col("extra")).alias("part"), *carried))
 
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix, each as often as ``plan_mix`` takes it.
 
     Documents stay whole: a part of half the words or more counts as one more
-    repetition, a smaller one as none. Rows that share a doc_id are all taken
-    as often as the one taken most. Columns stay as they are.
+    repetition, a smaller one as none. Rows count one by one, also if they share
+    a doc_id or have none. Columns stay as they are.
     """
     copies = F.col("repeats") + (F.col("part") * 2 >= F.greatest("size", F.lit(1))).cast("long")
-    plan = (plan_mix(docs, **options).groupBy(F.col("doc_id").alias("_planned"))
-            .agg(F.max(copies).cast("int").alias("_copies")).where("_copies > 0"))
-    return (docs.join(plan, F.col("doc_id").eqNullSafe(F.col("_planned")))
+    rows = numbered(docs)
+    plan = (plan_mix(rows, **options, carried=[ROW]).select(ROW, copies.cast("int").alias("_copies"))
+            .where("_copies > 0"))
+    return (rows.join(plan, ROW)
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns))

@@ -5,10 +5,15 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from registerlake.session import ensure_checkpoint_dir
 
 
+#: Column that ``numbered`` adds.
+ROW = "_row"
+
+
 def staging_path(spark: SparkSession, label: str) -> str:
     """A new folder name below ``spark.checkpoint.dir``."""
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
@@ -27,6 +32,11 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return table
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df``, written once, with a number in ``ROW`` that no other row has."""
+    return staged(df.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
 def discard(*tables: DataFrame) -> None:
     """Delete tables that ``staged`` wrote in this run and nothing reads any more."""
     for table in tables:

@@ -47,6 +47,12 @@ class ToxicityModel:
         size = len(words.keys)
         return np.stack([np.bincount(word, self.weights[buckets], size), np.bincount(word, minlength=size)], axis=1)
 
+    def scores(self, texts: list[str | None]) -> np.ndarray:
+        """Probability of label 1 for each text."""
+        totals = word_totals(texts, self.word_weights, 2)
+        odds = totals[:, 0] / np.maximum(totals[:, 1], 1) + self.bias
+        return 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
+
 
 def fit(texts: list[str], labels: list[int], passes: int = PASSES, seed: int = 7) -> ToxicityModel:
     """Train embeddings and softmax together, one document at a time.
@@ -128,9 +134,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learned = shared.value
         for batch in batches:
-            totals = word_totals(batch.column(2).to_pylist(), learned.word_weights, 2)
-            odds = totals[:, 0] / np.maximum(totals[:, 1], 1) + learned.bias
-            scores = 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
+            scores = learned.scores(batch.column(2).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))],
                 ["doc_id", "held_out", "score", "predicted"])
