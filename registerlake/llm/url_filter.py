@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from urllib.parse import urljoin
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -59,6 +60,23 @@ def address(host: Column, path: Column) -> Column:
     return F.concat(F.regexp_replace(host, _ALIAS_HOST, ""), F.regexp_replace(path, _ALIAS_PATH, ""))
 
 
+def link_target(host: Column, path: Column, link: Column) -> Column:
+    """Complete URL of a link on the page at ``host`` and ``path``; null if it has none."""
+
+    def joined(base: str, to: str) -> str | None:
+        try:
+            return urljoin(base, to)
+        except ValueError:
+            return None
+
+    @F.pandas_udf("string")
+    def resolved(bases: pd.Series, links: pd.Series) -> pd.Series:
+        return pd.Series([joined(base, to) for base, to in zip(bases, links)], dtype=object)
+
+    return F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), link).otherwise(
+        resolved(F.concat(F.lit("http://"), host, path), link))
+
+
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], redirects: DataFrame | None = None) -> DataFrame:
     """(page_id, host, path, rule, verdict, component) for every row of ``pages``.
 
@@ -80,9 +98,9 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], redirects: D
     judged = staged(found.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules)), "pages")
     own = F.when(F.col("host") != "", F.concat("host", "path"))
     targets = F.explode(F.array("canonical", "refresh"))
-    links = judged.select(own.alias("a"), "host", targets.alias("to")).where("a is not null and to <> ''")
-    target = F.when(F.col("to").startswith("/"), F.concat(F.lit("http://"), "host", "to")).otherwise(F.col("to"))
-    edges = [links.select("a", F.concat(host_of(target), path_of(target)).alias("b"))]
+    links = judged.select(own.alias("a"), "host", "path", targets.alias("to")).where("a is not null and to <> ''")
+    links = links.withColumn("target", link_target(F.col("host"), F.col("path"), F.col("to")))
+    edges = [links.select("a", F.concat(host_of(F.col("target")), path_of(F.col("target"))).alias("b"))]
     if redirects is not None:
         a, b = F.col("from_url"), F.col("to_url")
         edges.append(redirects.select(F.concat(host_of(a), path_of(a)).alias("a"),

@@ -210,6 +210,18 @@ def test_url_rules_and_aliases(spark):
     assert filter_urls(table.limit(0), jobs.URL_RULES).count() == 0
 
 
+def test_relative_links_lead_to_their_pages(spark):
+    # Made-up pages: each links to a blocked one in another form.
+    link = '<link rel="canonical" href="{}">'.format
+    pages = [(1, "http://one.net/x", link("//a.com/de/1")), (2, "http://two.net/d/x", link("page.html")),
+             (3, "http://two.net/d/page.html", link("http://a.com/de/2")), (4, "http://four.net/d/e/x", link("../y")),
+             (5, "http://four.net/d/y", link("http://a.com/de/3")), (6, "http://six.net/d/x", link("/y")),
+             (7, "http://six.net/y", link("http://a.com/de/4")), (8, "http://free.net/x", link("//[bad"))]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = {r.page_id: r.verdict for r in filter_urls(table, jobs.URL_RULES).collect()}
+    assert found == {i: "allow" if i == 8 else "block" for i in range(1, 9)}
+
+
 def test_chats_round_trip(spark):
     # Made-up turns full of control strings.
     odd = ["<|end|>", "<\\|x|\\>", "<|role:user|>\n", "a<|>b", "", "|>", "<", "</s>[INST] ok [/INST]", "é\n😂", "\\", "x" * 50_000]
