@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registerlake.llm.bpe import encode_and_decode
+from registerlake.llm.filter_audit import audit_filters
 from registerlake.llm.fingerprints import fingerprint_edits
 from registerlake.llm.language import learn_languages, predict_languages
 from registerlake.llm.mixing import plan_mix
+from registerlake.llm.phrases import find_contamination
+from registerlake.llm.search import search
 from registerlake.llm.simhash import simhash_groups
 from registerlake.llm.staging import staging_path
 from registerlake.llm.token_files import read_token_files, write_token_files
@@ -80,3 +83,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document."""
     docs = table(spark, data_dir, "documents")
     return predict_languages(docs, learn_languages(docs))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order."""
+    return audit_filters(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands in benchmark items, by runs of ten words."""
+    return find_contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
