@@ -13,14 +13,18 @@ from registerlake.llm.staging import staged
 
 #: Name of the filter that fails texts which a smaller doc_id already has.
 REPEATED = "E"
+#: Copies of a text that are compared in one group.
+TOGETHER = 1_000
 
 
 def text_filters() -> dict[str, Column]:
     """Failure conditions on ``text``: short, repetitive, upper-case and symbol-laden documents."""
-    words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    capitals = F.length("text") - F.length(F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
-    return {"A": F.size(words) < 200,
-            "B": 100 * F.size(F.array_distinct(words)) < 50 * F.size(words),
+    # With white space at both ends there is always one empty string before and one after the words.
+    marked = F.split(F.concat(F.lit(" "), "text", F.lit(" ")), r"[\x20\x09-\x0D]+")
+    words, distinct = F.size(marked) - 2, F.size(F.array_distinct(marked)) - 1
+    capitals = F.length(F.regexp_replace("text", "[^A-Z]+", ""))
+    return {"A": words < 200,
+            "B": 100 * distinct < 50 * words,
             "C": 100 * capitals > 3 * F.length("text"),
             "D": F.col("text").rlike(r"[#$%&*|]")}
 
@@ -30,13 +34,17 @@ def repeated_texts(texts: DataFrame, hashes: DataFrame) -> DataFrame:
 
     ``hashes`` are the (doc_id, hash) of all rows. Only texts whose hash
     occurs again are moved and compared, and the smaller side of the
-    self-join holds each of them once, so a text that very many documents
-    share meets one row, not all its copies.
+    self-join holds each of them once, with its smallest doc_id. The copies of
+    a text that very many documents share are dealt into groups, each of which
+    meets that one row.
     """
-    again = staged(hashes.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "hashes")
-    copies = staged(texts.join(again, "hash", "left_semi"), "copies")
-    earlier = copies.groupBy(F.col("hash").alias("h"), F.col("text").alias("t")).agg(F.min("doc_id").alias("earlier"))
-    same = (F.col("hash") == F.col("h")) & (F.col("text") == F.col("t")) & (F.col("earlier") < F.col("doc_id"))
+    again = staged(hashes.groupBy("hash").agg(F.ceil(F.count("*") / TOGETHER).alias("groups"), F.count("*").alias("n"))
+                   .where("n > 1").drop("n"), "hashes")
+    copies = staged(texts.join(again, "hash").withColumn("group", F.pmod(F.xxhash64("doc_id"), "groups")), "copies")
+    earlier = (copies.groupBy(F.col("hash").alias("h"), F.col("text").alias("t"), "groups").agg(F.min("doc_id").alias("earlier"))
+               .select("h", "t", "earlier", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)).alias("g")))
+    same = ((F.col("hash") == F.col("h")) & (F.col("text") == F.col("t")) & (F.col("group") == F.col("g"))
+            & (F.col("earlier") < F.col("doc_id")))
     return copies.join(earlier, same, "left_semi").select("doc_id", "hash")
 
 

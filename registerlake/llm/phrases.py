@@ -90,7 +90,8 @@ def find_passages(index: DataFrame, parts: DataFrame, slack: int = 0) -> DataFra
     matches = index.join(first, "term").select(ROW, "passage", (F.col("position") - F.col("place")).alias("start"))
     matches = staged(intersect(matches, parts, index, RAREST, slack), "rare-matches")
     longest = parts.agg(F.max("size")).first()[0] or 1
-    return staged(intersect(matches, parts, index, longest, slack), "matches")
+    likely = index.join(matches.select(ROW).distinct(), ROW, "left_semi")
+    return staged(intersect(matches, parts, likely, longest, slack), "matches")
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, size: int = 10, slack: int = 1) -> DataFrame:
