@@ -16,8 +16,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registerlake.plans import analyses, classify, deliveries, quality
-from registerlake.plans import pipeline, publish
+from registerlake.plans import analyses, classify, companies, deliveries, quality
+from registerlake.plans import pipeline, publish, scheduled, search
 from registerlake.plans import raw as raw_plan
 from registerlake.plans import silver as silver_plan
 from registerlake.plans.register import RegisterTables
@@ -441,6 +441,14 @@ def batched_backfill(spark: SparkSession, data_dir: str, as_of=None, store_root:
     return pipeline.batched_backfill(spark, t.bronze, _store(spark, "backfill", store_root), t.as_of)
 
 
+def scheduled_register_run(spark: SparkSession, data_dir: str, as_of=None, now: dt.datetime | None = None,
+                           store_root: str | None = None) -> DataFrame:
+    """Land files, load new deliveries, check every table and publish if the gate passes."""
+    t = register(spark, data_dir, as_of)
+    files = spark.read.parquet(table_path(data_dir, "landing_files"))
+    return scheduled.scheduled_run(spark, t.bronze, files, _store(spark, "scheduled", store_root), t.as_of, now or REPORT_NOW)
+
+
 def schema_guarded_append(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Append an unchanged, a widened and a retyped raw batch; only the first is accepted."""
     t = register(spark, data_dir)
@@ -522,6 +530,28 @@ def stream_land_files(spark: SparkSession, data_dir: str, store_root: str | None
     return streaming.stream_land_files(spark, source, store, ckpt)
 
 
+# -- studies of companies ----------------------------------------------------
+
+def company_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company rows that are one register entry under different or missing UIDs."""
+    return companies.identity_groups(register_once(spark, data_dir).companies)
+
+
+def company_survival(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Share of companies still registered after each lifetime, by legal form."""
+    t = register_once(spark, data_dir, as_of)
+    return companies.company_survival(t.companies, t.as_of)
+
+
+def company_search(spark: SparkSession, data_dir: str, query: str = "Entwicklung Software Informatik",
+                   store_root: str | None = None) -> DataFrame:
+    """Companies whose name, purpose or seat holds words of ``query``, best match first."""
+    store = _store(spark, "search", store_root)
+    if not store.exists("search_size"):
+        search.index_companies(register_once(spark, data_dir).companies, store)
+    return search.search_companies(store, query)
+
+
 # -- open-ended analyses -----------------------------------------------------
 
 def ownership_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -552,18 +582,7 @@ def publish_datasets(spark: SparkSession, data_dir: str, as_of=None, target_root
     """Export the marts, previews and quality summary; return the manifest."""
     t = register(spark, data_dir, as_of)
     root = target_root or new_store_root(spark, "published")
-    publish.preview_datasets(t.company_overview, t.canton_statistics, t.company_activity)
-    datasets = {
-        "company_overview": t.company_overview,
-        "company_activity": t.company_activity,
-        "canton_statistics": t.canton_statistics,
-        "sample_company_data": spark.table(publish.PREVIEW_VIEWS["company_overview"]),
-        "sample_geographic_data": spark.table(publish.PREVIEW_VIEWS["canton_statistics"]),
-        "sample_activity_data": spark.table(publish.PREVIEW_VIEWS["company_activity"]),
-        "data_quality_summary": quality.quality_summary(t.companies, t.publications, t.mutations,
-                                                        t.company_overview, t.company_activity),
-    }
-    return publish.publish_datasets(spark, root, datasets)
+    return publish.publish_datasets(spark, root, publish.shared_datasets(spark, _suite_tables(t)))
 
 
 def dataset_catalog(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

@@ -25,6 +25,9 @@ GOLD_TABLES = ["company_overview", "company_activity", "canton_statistics"]
 ALL_TABLES = ["raw", "legal_forms", "companies", "publications", "mutations", "company_overview",
               "company_activity", "canton_statistics"]
 
+#: Stored list of the files whose deliveries the last full rebuild has loaded.
+REBUILT_FROM = "rebuilt_from"
+
 TABLE_DESCRIPTIONS = {
     "raw": "Every accepted company-document delivery as typed columns; all versions and repeats.",
     "legal_forms": "The eight legal forms of the register with German and English names.",
@@ -85,11 +88,12 @@ def full_rebuild(spark: SparkSession, bronze: DataFrame, store: TableStore, as_o
     Raw is written once (partitioned by load month), replacing whatever
     batches the store held, and every later table reads the stored raw, so
     each document is parsed once. Every other table gets a new version too.
-    A stream that goes on into the store afterwards must begin with later
-    deliveries. Returns the row count per written table; the check results
+    The files that the log was read from are remembered, so that a stream which
+    goes on into the store does not deliver them again. Returns the row count per written table; the check results
     are stored as ``quality_checks``.
     """
     store.append_batch("raw", build_raw_versions(bronze), batch_id, "_loaded_at", guard=False, replace_all=True)
+    store.write(REBUILT_FROM, spark.createDataFrame([(file,) for file in bronze.inputFiles()], "file string"))
     store.write("legal_forms", silver.legal_forms(spark), description=TABLE_DESCRIPTIONS["legal_forms"])
     raw = store.read("raw").select(*RAW_COLUMNS)
     store.mark_started(batch_id)

@@ -127,6 +127,11 @@ class TableStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
+    def look_again(self) -> None:
+        """Forget remembered locations, so that what another writer has stored since is seen."""
+        for known in (self._current, self._batches, self._schemas, self._descriptions):
+            known.clear()
+
     # -- file system helpers ---------------------------------------------
 
     def _fs(self, path: str):

@@ -13,28 +13,42 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from registerlake.plans import pipeline
 from registerlake.sources.landing import DOCUMENT_COLUMNS, current_documents, land_register_files
 from registerlake.sources.store import TableStore
 
+#: Column that names the file a delivery was read from.
+FILE = "_file"
 BRONZE_SCHEMA = "content string, loaded_at timestamp"
 LANDING_SCHEMA = "file_path string, modified_at timestamp, body string"
 
 
 def read_delivery_stream(spark: SparkSession, location: str, files_per_batch: int = 1000) -> DataFrame:
-    """The delivery log (Parquet files) as a stream of new files."""
+    """The delivery log (Parquet files) as a stream of new files, each row with its file."""
     return (spark.readStream.schema(BRONZE_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(location))
+            .parquet(location).select("*", F.col("_metadata.file_path").alias(FILE)))
+
+
+def same_path(path: Column) -> Column:
+    """A file's location without the slashes that some readers add after the scheme."""
+    return F.regexp_replace(path, ":/+", ":/")
 
 
 def _fold_into(spark: SparkSession, store: TableStore, checkpoint: str, as_of: dt.date, marts: Sequence[str]):
     stream = store.lasting_id(checkpoint)
 
     def fold(batch: DataFrame, epoch_id: int) -> None:
+        store.look_again()
+        rebuilt = store.read(pipeline.REBUILT_FROM)
+        if FILE in batch.columns:
+            if rebuilt is not None:  # a full rebuild has loaded these files already
+                batch = batch.join(rebuilt, same_path(F.col(FILE)) == same_path(F.col("file")), "left_anti")
+            batch = batch.drop(FILE)
         result = pipeline.refresh_silver(spark, store, batch, f"{stream}-{epoch_id:09d}")
         pipeline.refresh_gold(store, as_of, result.touched, marts=marts)
     return fold
