@@ -2,44 +2,17 @@
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registerlake.session import ensure_checkpoint_dir
+from registerlake.operators.staging import discard, staged, staging_path
 
+__all__ = ["ROW", "discard", "numbered", "staged", "staging_path"]
 
 #: Column that ``numbered`` adds.
 ROW = "_row"
 
 
-def staging_path(spark: SparkSession, label: str) -> str:
-    """A new folder name below ``spark.checkpoint.dir``."""
-    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
-
-
-def staged(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once as Parquet and return a reader of the written rows.
-
-    Cuts the lineage: a lost executor costs a re-read, never a recomputation,
-    and every later use sees the same rows.
-    """
-    path = staging_path(df.sparkSession, label)
-    df.write.option("compression", "zstd").parquet(path)
-    table = df.sparkSession.read.schema(df.schema).parquet(path)
-    table.staged_at = path
-    return table
-
-
 def numbered(df: DataFrame) -> DataFrame:
     """``df``, written once, with a number in ``ROW`` that no other row has."""
     return staged(df.withColumn(ROW, F.monotonically_increasing_id()), "rows")
-
-
-def discard(*tables: DataFrame) -> None:
-    """Delete tables that ``staged`` wrote in this run and nothing reads any more."""
-    for table in tables:
-        spark = table.sparkSession
-        path = spark._jvm.org.apache.hadoop.fs.Path(table.staged_at)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
