@@ -9,14 +9,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from registerlake.llm.components import connected_components
+from registerlake.operators.components import connected_components
 from registerlake.llm.staging import staged
 
 ALLOW, BLOCK = "allow", "block"
 _LINK = r"""(?i)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 _REFRESH = r"""(?i)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
-#: Host prefixes and path endings under which sites serve a page again and redirect to the bare form.
-_ALIAS_HOST, _ALIAS_PATH = r"^(?:www|m)\.", r"(?:/|/index\.html?|\.html?)$"
 
 
 def host_of(url: Column) -> Column:
@@ -55,13 +53,17 @@ def matching_rule(hosts: Column, paths: Column, rules: Sequence[tuple[str, str]]
     return longest(hosts, paths)
 
 
-def address(host: Column, path: Column) -> Column:
-    """The bare form that a page's usual aliases redirect to."""
-    return F.concat(F.regexp_replace(host, _ALIAS_HOST, ""), F.regexp_replace(path, _ALIAS_PATH, ""))
+def address(url: Column) -> Column:
+    """What a URL leads to: host, path and query; null without ``://`` or host.
+
+    An empty path is the same as ``/``; the fragment never reaches the server.
+    """
+    host, rest = host_of(url), F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^#]*)", 1)
+    return F.when(host != "", F.concat(host, F.when(rest.startswith("/"), "").otherwise("/"), rest))
 
 
-def link_target(host: Column, path: Column, link: Column) -> Column:
-    """Complete URL of a link on the page at ``host`` and ``path``; null if it has none."""
+def link_target(page: Column, link: Column) -> Column:
+    """Complete URL of a link on the page at the address ``page``; null if it has none."""
 
     def joined(base: str, to: str) -> str | None:
         try:
@@ -74,7 +76,7 @@ def link_target(host: Column, path: Column, link: Column) -> Column:
         return pd.Series([joined(base, to) for base, to in zip(bases, links)], dtype=object)
 
     return F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), link).otherwise(
-        resolved(F.concat(F.lit("http://"), host, path), link))
+        resolved(F.concat(F.lit("http://"), page), link))
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], redirects: DataFrame | None = None) -> DataFrame:
@@ -83,8 +85,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], redirects: D
     ``rules`` pairs a rule with ``allow`` or ``block``; the longest rule that
     fits a URL decides. Pages that no rule fits follow their aliases: URLs are
     aliases if redirects (``redirects``: from_url, to_url), canonical links or
-    refresh tags in the pages' html, or the usual forms of one address connect
-    them, over any number of steps. If a rule allows an alias, the page is
+    refresh tags in the pages' html connect them, over any number of steps.
+    URLs that differ in host, path or query are different ones otherwise. If a rule allows an alias, the page is
     allowed; else, if a rule blocks one, it is blocked; else it is allowed.
 
     Null URLs and URLs without ``://`` have an empty host and path, no rule and
@@ -92,30 +94,25 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], redirects: D
     gives an empty result; other columns are ignored.
     """
     verdicts = F.create_map(*[F.lit(x) for pair in rules for x in pair]) if rules else None
-    found = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"),
+    found = pages.select("page_id", address(F.col("url")).alias("node"), host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"),
                          F.regexp_extract(F.coalesce("html", F.lit("")), _LINK, 1).alias("canonical"),
                          F.regexp_extract(F.coalesce("html", F.lit("")), _REFRESH, 1).alias("refresh"))
     judged = staged(found.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules)), "pages")
-    own = F.when(F.col("host") != "", F.concat("host", "path"))
     targets = F.explode(F.array("canonical", "refresh"))
-    links = judged.select(own.alias("a"), "host", "path", targets.alias("to")).where("a is not null and to <> ''")
-    links = links.withColumn("target", link_target(F.col("host"), F.col("path"), F.col("to")))
-    edges = [links.select("a", F.concat(host_of(F.col("target")), path_of(F.col("target"))).alias("b"))]
+    links = judged.select(F.col("node").alias("a"), targets.alias("to")).where("a is not null and to <> ''")
+    edges = [links.select("a", address(link_target(F.col("a"), F.col("to"))).alias("b"))]
     if redirects is not None:
-        a, b = F.col("from_url"), F.col("to_url")
-        edges.append(redirects.select(F.concat(host_of(a), path_of(a)).alias("a"),
-                                      F.concat(host_of(b), path_of(b)).alias("b")))
-    edges.append(judged.select(own.alias("a"), address(F.col("host"), F.col("path")).alias("b")).where("a is not null"))
+        edges.append(redirects.select(address(F.col("from_url")).alias("a"), address(F.col("to_url")).alias("b")))
     linked = edges[0]
     for more in edges[1:]:
         linked = linked.unionAll(more)
-    groups = connected_components(linked.where("a <> '' and b <> ''"))
+    groups = connected_components(linked)
     decision = verdicts[F.col("rule")] if rules else F.lit(None).cast("string")
     groups = staged(groups, "aliases")
     # Every address in the graph counts, whether or not it is among the pages.
-    host, path = F.substring_index("node", "/", 1), F.regexp_extract("node", r"(?s)^[^/]*(.*)$", 1)
+    host, path = F.substring_index("node", "/", 1), F.regexp_extract("node", r"(?s)^[^/]*([^?]*)", 1)
     decided = staged(groups.withColumn("rule", matching_rule(host, path, rules)).where("rule is not null")
                      .groupBy("component").agg(F.min(decision).alias("inherited")), "decided")  # "allow" sorts first
-    return (judged.withColumn("node", own).join(groups, "node", "left").join(decided, "component", "left")
+    return (judged.join(groups, "node", "left").join(decided, "component", "left")
             .select("page_id", "host", "path", "rule", F.coalesce(decision, "inherited", F.lit(ALLOW)).alias("verdict"),
                     F.coalesce("component", "node").alias("component")))

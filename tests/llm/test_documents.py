@@ -14,7 +14,7 @@ from registerlake.llm.fingerprints import fingerprint_edits
 from registerlake.llm.language import UNKNOWN, learn_languages, predict_languages
 from registerlake.llm.mixing import mix_documents, plan_mix
 from registerlake.llm.token_files import pack, read_token_files, unpack, write_token_files
-from registerlake.llm.toxicity import fit, learn_toxicity, score_toxicity
+from registerlake.llm.toxicity import bag, fit, learn_toxicity, score_toxicity
 from registerlake.llm.url_filter import filter_urls
 from registerlake.llm.words import word_totals
 
@@ -131,6 +131,7 @@ def test_fingerprints_estimate_weighted_likeness(spark):
         if text.split() and after.split():
             errors += [row.near_edited - likeness(text, edited), row.near_next - likeness(text, after)]
     assert rows[59].near_next == 1 and rows[59].fingerprint == rows[60].fingerprint
+    assert len(rows[0].fingerprint) == 512 and np.mean([rows[0].fingerprint[i:i + 8] == rows[1].fingerprint[i:i + 8] for i in range(0, 512, 8)]) == rows[0].near_next
     assert rows[61].near_edited == 1 and rows[62].near_next == 0
     assert abs(np.mean(errors)) < 0.02 and np.std(errors) < 0.08
     assert fingerprint_edits(documents(spark, [])).count() == 0
@@ -146,7 +147,15 @@ def test_language_and_toxicity_on_held_out_rows(spark, data_root):
     scores = score_toxicity(big.join(labels.select("doc_id"), "doc_id"), learn_toxicity(big, labels))
     held = scores.where("held_out").join(labels.select("doc_id", "toxic"), "doc_id").collect()
     assert np.mean([r.predicted == r.toxic for r in held]) > 0.9
-    assert np.mean([r.predicted for r in held if r.toxic]) > 0.55
+    assert np.mean([r.predicted for r in held if r.toxic]) > 0.8
+
+
+def test_only_letters_make_a_language(spark):
+    texts = ["½ ²", "①", "12 _", "ª", "字", "x½"]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    teacher = spark.createDataFrame([(i, "a word or two ½", "en") for i in range(9)], docs.schema)
+    found = {r.doc_id: r.lang_pred for r in predict_languages(docs, learn_languages(teacher)).collect()}
+    assert [found[i] == UNKNOWN for i in range(len(texts))] == [not any(map(str.isalpha, t)) for t in texts]
 
 
 def test_rare_languages_are_learnt_among_many_documents(spark):
@@ -166,7 +175,7 @@ def test_toxicity_learns_as_much_from_many_labels():
     labels = np.arange(4500) % 3 == 0
     texts = [" ".join([*draw.choice(common, 30), rare[i // 3 % 250] if toxic else common[i % 400]])
              for i, toxic in enumerate(labels)]
-    model = fit(texts, labels.astype(int).tolist())
+    model = fit([bag(t) for t in texts], labels.astype(int).tolist())
     totals = word_totals(texts, model.word_weights, 2)
     predicted = totals[:, 0] / totals[:, 1] + model.bias >= 0
     assert predicted[labels].mean() > 0.95 and predicted[~labels].mean() < 0.05
@@ -193,7 +202,7 @@ def test_url_rules_and_aliases(spark):
         (4, "http://notexample.org/es/", ""), (5, "http://x.org", ""), (6, None, ""), (7, "no url", ""), (8, "", None),
         (9, "http://bad.net/1", link("https://mid.net/2")), (10, "http://mid.net/2", refresh("http://a.com/de/3")),
         (11, "http://a.com/de/3", ""), (12, "http://good.net/1", link("http://both.net/")),
-        (13, "http://both.net/", link("http://a.com/fr/3")), (14, "http://www.both.net", link("http://b.com/de/4")),
+        (13, "http://both.net/", link("http://a.com/fr/3")), (14, "http://www.both.net", link("http://b.com/de/4?x")),
         (15, "http://b.com/de/4", ""), (16, "http://lone.net/de/", ""), (16, "http://lone.net/de/", ""),
         (17, "http://moved.net/", ""),
     ]
@@ -203,13 +212,38 @@ def test_url_rules_and_aliases(spark):
     rules = {1: "example.org/es/", 2: "example.org/en/1", 3: "org/", 4: "org/", 11: "com/de/", 15: "com/de/"}
     assert {i: r.rule for i, r in found.items() if r.rule} == rules
     blocked = {i for i, r in found.items() if r.verdict == "block"}
-    assert blocked == {1, 2, 9, 10, 11, 15, 17}
+    assert blocked == {1, 2, 9, 10, 11, 14, 15, 17}
     assert (found[1].host, found[1].path) == ("a.example.org", "/es/1") and (found[5].host, found[5].path) == ("x.org", "")
     assert all((found[i].host, found[i].path) == ("", "") for i in (6, 7, 8))
     assert filter_urls(table, jobs.URL_RULES).count() == len(pages)
     assert filter_urls(table.limit(0), jobs.URL_RULES).count() == 0
 
 
+def test_only_linked_addresses_are_aliases(spark):
+    # Made-up pages: random links between addresses that look alike.
+    draw = np.random.default_rng(8)
+    urls = [f"http://{h}/{p}{q}" for h in ("shop.net", "www.shop.net", "m.net", "a.com", "net")
+            for p in ("", "item", "item.html", "de/1", "fr/1") for q in ("", "?id=1", "?id=2")]
+    links = [(u, str(draw.choice(urls))) if draw.random() < 0.3 else (u, "") for u in urls]
+    pages = [(i, u + "#part" * (i % 2), f'<link rel="canonical" href="{to}">' if to else "") for i, (u, to) in enumerate(links)]
+    component = smallest_reachable(range(len(urls)), [(i, urls.index(to)) for i, (_, to) in enumerate(links) if to])
+    found = filter_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), jobs.URL_RULES).collect()
+    rule = ["allow" if "com/fr/" in u else "block" if "com/de/" in u else None for u in urls]
+    for r in found:
+        others = {rule[j] for j in range(len(urls)) if component[j] == component[r.page_id]} - {None}
+        assert r.verdict == (rule[r.page_id] or min(others, default="allow")), urls[r.page_id]
+
+
+def smallest_reachable(ids, linked):
+    """Component of each position, by following links until nothing changes."""
+    label, before = list(ids), None
+    while label != before:
+        before = list(label)
+        for a, b in linked:
+            label[a] = label[b] = min(label[a], label[b])
+    return label
+
+
 def test_relative_links_lead_to_their_pages(spark):
     # Made-up pages: each links to a blocked one in another form.
     link = '<link rel="canonical" href="{}">'.format
