@@ -6,16 +6,15 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from registerlake.llm.words import LETTERS, Words, bounded_per_group, held_out, word_totals
+from registerlake.llm.words import Words, bounded_per_group, has_letter, held_out, word_totals
 
 #: Result for texts without any letter.
 UNKNOWN = "und"
-#: Lengths of the character n-grams in bytes, longest first.
+#: Lengths of the character n-grams, longest first.
 LENGTHS = (6, 5, 4, 3, 2)
 #: Documents of each language that the counts come from at most.
 TRAINING_DOCUMENTS = 5_000
@@ -68,7 +67,7 @@ class LanguageModel:
         totals = word_totals(texts, self.word_scores, len(self.languages) + 1)
         names, scores = [], []
         for text, (*odds, words) in zip(texts, totals):
-            if words and odds and LETTERS.search(text):
+            if words and odds and has_letter(text):
                 weights = np.exp(np.array(odds) - max(odds))
                 names.append(self.languages[int(np.argmax(weights))])
                 scores.append(float(weights.max() / weights.sum()))
@@ -113,16 +112,22 @@ def learn_languages(docs: DataFrame, max_documents: int = TRAINING_DOCUMENTS, en
     counts = (sample.select("text", "lang").mapInArrow(count, "lang string, n int, gram long, times long")
               .groupBy("lang", "n", "gram").agg(F.sum("times").alias("times")))
     rank = F.row_number().over(Window.partitionBy("lang", "n").orderBy(F.desc("times"), "gram"))
-    return language_model(counts.withColumn("rank", rank).where(F.col("rank") <= entries).toPandas())
+    kept = counts.withColumn("rank", rank).where(F.col("rank") <= entries)
+    return language_model(kept.select("lang", "n", "gram", "times").toArrow())
 
 
-def language_model(counts: pd.DataFrame) -> LanguageModel:
+def language_model(counts: pa.Table) -> LanguageModel:
     """Smoothed log frequencies from rows of (lang, n, gram, times)."""
-    languages, tables = sorted(counts["lang"].unique()), {}
-    for n, rows in counts.groupby("n"):
-        keys, place = np.unique(rows["gram"].to_numpy().view(np.uint64), return_inverse=True)
+    names = counts["lang"].combine_chunks().dictionary_encode()
+    found, tables = np.array(names.dictionary.to_pylist(), dtype=object), {}
+    order = np.argsort(found)
+    languages, lang = found[order].tolist(), np.argsort(order)[names.indices.to_numpy()] if len(found) else []
+    lengths, grams, uses = (counts[c].to_numpy() for c in ("n", "gram", "times"))
+    for n in np.unique(lengths):
+        rows = lengths == n
+        keys, place = np.unique(grams[rows].view(np.uint64), return_inverse=True)
         times = np.zeros((len(keys), len(languages)))
-        times[place, np.searchsorted(languages, rows["lang"].tolist())] = rows["times"]
+        times[place, lang[rows]] = uses[rows]
         logs = np.log((times + 0.5) / (times.sum(axis=0) + 0.5 * len(keys)))
         # Relative to the mean over languages, so that only differences count.
         tables[int(n)] = keys, logs - logs.mean(axis=1, keepdims=True)

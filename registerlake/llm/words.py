@@ -10,8 +10,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Runs of letters in any script.
-LETTERS = re.compile(r"[^\W\d_]+")
+_LATIN = re.compile("[A-Za-z]")
+
+
+def has_letter(text: str) -> bool:
+    """Whether a text holds a letter of any script; fractions, powers and circled digits are none."""
+    return bool(_LATIN.search(text)) or any(map(str.isalpha, text))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -47,6 +51,8 @@ class Words:
         self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(data * self.powers[: len(data)])])
         borders = np.flatnonzero(np.diff(data != 32)) + 1
         starts, ends = borders[::2], borders[1::2]
+        #: Where each character begins; the further bytes of a character are 128 to 191.
+        self.characters = np.append(np.flatnonzero((data < 128) | (data > 191)), len(data))
         self.owner = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts - 1, side="right")
         self.keys, first, self.places = np.unique(self.hashes(starts, ends), return_index=True, return_inverse=True)
         self.starts, self.ends = starts[first], ends[first]
@@ -56,16 +62,16 @@ class Words:
         return (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
     def grams(self, size: int, chosen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """(word, hash) of the n-grams of ``size`` bytes, the ends of a word counting as a space.
+        """(word, hash) of the n-grams of ``size`` characters, the ends of a word counting as a space.
 
         ``chosen`` are the words to look at, by default all.
         """
         chosen = np.arange(len(self.keys)) if chosen is None else chosen
-        first = self.starts[chosen] - 1
-        count = np.maximum(self.ends[chosen] + 2 - first - size, 0)
+        first = np.searchsorted(self.characters, self.starts[chosen] - 1)
+        count = np.maximum(np.searchsorted(self.characters, self.ends[chosen]) + 2 - first - size, 0)
         word = np.repeat(np.arange(len(chosen)), count)
         at = first[word] + np.arange(len(word)) - np.repeat(np.cumsum(count) - count, count)
-        return chosen[word], self.hashes(at, at + size)
+        return chosen[word], self.hashes(self.characters[at], self.characters[at + size])
 
 
 #: A-Z and everything else that is no letter in ASCII become spaces in lower-cased text.
