@@ -16,7 +16,7 @@ from registerlake.llm.words import Words, bounded_sample, held_out, word_totals
 BUCKET_BITS = 18
 BUCKETS = 1 << BUCKET_BITS
 DIMENSIONS = 8
-#: Lengths of the character n-grams of a word in bytes, ends marked.
+#: Lengths of the character n-grams of a word, ends marked.
 GRAMS = (3, 4, 5)
 #: Toxic documents that the model is fitted on at most, and twice as many others.
 TRAINING_DOCUMENTS = 1_500
@@ -54,10 +54,19 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
 
 
-def fit(texts: list[str], labels: list[int], passes: int = PASSES, seed: int = 7) -> ToxicityModel:
+def bag(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of a text's subwords, each with its share; no more than there are buckets."""
+    words = Words([text.lower().encode("utf-8", "replace")])
+    word, buckets = subwords(words)
+    found = np.repeat(buckets, np.bincount(words.places, minlength=len(words.keys))[word])
+    places, times = np.unique(found, return_counts=True)
+    return places.astype(np.int32), (times / max(1, len(found))).astype(np.float32)
+
+
+def fit(bags: list[tuple[np.ndarray, np.ndarray]], labels: list[int], passes: int = PASSES, seed: int = 7) -> ToxicityModel:
     """Train embeddings and softmax together, one document at a time.
 
-    A document is the mean of the embeddings of all its subwords. Steps are
+    ``bags`` are documents as ``bag`` gives them. A document is the mean of the embeddings of all its subwords. Steps are
     scaled per bucket by the gradients seen so far, so rare words learn as
     fast as frequent ones. Without documents of both classes the model gives
     every text the share of label 1.
@@ -66,13 +75,6 @@ def fit(texts: list[str], labels: list[int], passes: int = PASSES, seed: int = 7
     prior = float(np.log(share / (1 - share)))
     if len(set(labels)) < 2:
         return ToxicityModel(np.zeros(BUCKETS), prior)
-    bags = []
-    for text in texts:
-        words = Words([text.lower().encode("utf-8", "replace")])
-        word, buckets = subwords(words)
-        found = np.repeat(buckets, np.bincount(words.places, minlength=len(words.keys))[word])
-        places, times = np.unique(found, return_counts=True)
-        bags.append((places.astype(np.int32), (times / max(1, len(found))).astype(np.float32)))
     documents = np.zeros(BUCKETS, dtype=np.int64)
     for places, _ in bags:
         documents[places] += 1
@@ -117,9 +119,19 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = TRAI
     toxic = bounded_sample(known.where("toxic = 1"), "doc_id", max_documents)
     others = bounded_sample(known.where("toxic = 0"), "doc_id", 2 * max(MIN_DOCUMENTS, toxic.count()))
     chosen = toxic.unionAll(others).select("doc_id", "toxic")
-    rows = (docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id")
-            .select("doc_id", "text", "toxic").toPandas().sort_values(["doc_id", "text"]))
-    return fit(rows["text"].tolist(), rows["toxic"].tolist())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bags, labelled = [], []
+        for batch in batches:
+            bags += [bag(text.as_py()) for text in batch.column(1)]
+            labelled += batch.column(2).to_pylist()
+        model = fit(bags, labelled)
+        yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()]), pa.array([model.bias])], ["weights", "bias"])
+
+    # The sample is bounded, so one task holds it; only the weights come to the driver.
+    rows = docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id").select("doc_id", "text", "toxic")
+    model = rows.repartition(1).sortWithinPartitions("doc_id", "text").mapInArrow(run, "weights binary, bias double").first()
+    return ToxicityModel(np.frombuffer(model.weights), model.bias) if model else fit([], [])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
