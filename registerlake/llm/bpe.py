@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 
 #: Marks the end of a word inside the automaton; not a symbol of any vocabulary.
 END = "\n"
-#: Encodings of white-space-delimited pieces that a task remembers at most, and four times as many as of words.
-CACHED_PIECES = 1_000_000
+#: Encodings of white-space-delimited pieces that a Python worker remembers at most, and four times as many as of words.
+CACHED_PIECES = 600_000
 
 
 def byte_symbols() -> list[str]:
@@ -128,6 +128,10 @@ class MergeAutomaton:
     def rows(self) -> list[memoryview]:
         return [row.data for row in self.blocked]
 
+    @cached_property
+    def encoder(self) -> TextEncoder:
+        return TextEncoder(self.splitter, self.encode_word)
+
     @cached_property
     def targets(self) -> list[int]:
         return self.leads_to.tolist()
@@ -197,31 +201,41 @@ class MergeAutomaton:
         return " ".join(map(self.labels.__getitem__, ids))
 
 
+class Pieces(dict):
+    """Ids of pieces by their text, worked out on first use."""
+
+    def __init__(self, encode: Callable[[bytes], bytes], earlier: dict[bytes, bytes]) -> None:
+        super().__init__()
+        self.encode, self.earlier = encode, earlier
+
+    def __missing__(self, piece: bytes) -> bytes:
+        ids = self[piece] = self.earlier.get(piece) or self.encode(piece)
+        return ids
+
+
 class TextEncoder:
     """Encodes texts, remembering the ids of a bounded number of pieces and words.
 
     Pieces are delimited by ASCII white space, which no token crosses.
-    ``encode_word`` gives the ids of a word of byte symbols.
+    ``encode_word`` gives the ids of a word of byte symbols. The pieces met since
+    the last two times that half of the limit was reached are known. One encoder
+    serves all tasks of a Python worker. ``kind`` is the array type code of an id.
     """
 
     def __init__(self, splitter: WordSplitter, encode_word: Callable[[str], list[int]],
-                 limit: int = CACHED_PIECES) -> None:
-        self.splitter, self.limit, self.known = splitter, limit, {}
+                 limit: int = CACHED_PIECES, kind: str = "I") -> None:
+        self.splitter, self.limit, self.kind = splitter, limit, kind
         self.encode_word = lru_cache(limit // 4)(encode_word)
+        self.known = Pieces(self.encode_piece, {})
+
+    def encode_piece(self, piece: bytes) -> bytes:
+        return array(self.kind, self.splitter.encode(piece.decode(), self.encode_word)).tobytes()
 
     def encode(self, text: str | None) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers; a null text has none."""
-        known = self.known
-        if len(known) > self.limit:
-            known.clear()
-        coded = []
-        for piece in (text or "").encode("utf-8", "replace").split():
-            ids = known.get(piece)
-            if ids is None:
-                ids = array("I", self.splitter.encode(piece.decode(), self.encode_word)).tobytes()
-                known[piece] = ids
-            coded.append(ids)
-        return b"".join(coded)
+        """Ids as little-endian unsigned integers; a null text has none."""
+        if len(self.known) > self.limit // 2:
+            self.known = Pieces(self.encode_piece, dict(self.known))
+        return b"".join(map(self.known.__getitem__, (text or "").encode("utf-8", "replace").split()))
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -235,7 +249,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = automaton.value
-        encoder = TextEncoder(machine.splitter, machine.encode_word)
+        encoder = machine.encoder
         for batch in batches:
             rows = []
             for text in batch.column(1):

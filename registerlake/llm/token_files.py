@@ -1,9 +1,11 @@
 """Token ids of a corpus in compact binary blocks.
 
-A token set is a folder with two Parquet tables. ``vocabulary`` holds the
+A token set is a folder with three Parquet tables. ``vocabulary`` holds the
 token id of each frequency rank. ``documents`` holds one row per document in
-ascending doc_id order, in one folder for each range of documents: ``start``
-(ids of all documents before it), ``n_tokens``, and the ids in byte-aligned variable-length coding. Each id is
+ascending doc_id order, in one folder for each range of documents (block):
+``start`` (ids before it in its block), ``n_tokens``, and the ids in
+byte-aligned variable-length coding. ``blocks`` holds the ids of each block, so
+that a reader knows where a block begins. Each id is
 replaced by its rank, which takes as many bytes as it needs (1 to 4, little
 endian) in ``data``; the byte lengths stand apart in ``control``, four to a
 byte, the first in the lowest bits. Frequent tokens so take one byte, and a
@@ -13,8 +15,8 @@ reader finds all lengths by table look-up without going through the data.
 from __future__ import annotations
 
 import json
-import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -54,44 +56,48 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return ranks
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """(doc_id, block, start, n_tokens, ids): whole texts encoded by the tokenizers
-    library without special tokens, each followed by ``end_id``. Blocks are
-    ascending ranges of doc_id, read in order by one task each; ``start`` counts
-    the ids before the document in its block. Null texts hold only the end id."""
-    with open(tokenizer_path, encoding="utf-8") as file:
-        source = docs.sparkSession.sparkContext.broadcast(file.read())
+@lru_cache(1)
+def library_encoder(config: str, kind: str) -> TextEncoder:
+    """The tokenizers library behind a cache that lasts as long as the Python worker."""
+    from tokenizers import Tokenizer
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
+    model = Tokenizer.from_str(config).model
+    return TextEncoder(WordSplitter(json.loads(config)), lambda word: [token.id for token in model.tokenize(word)], kind=kind)
+
+
+def id_kind(config: str) -> str:
+    """Array type code of the shortest integers that hold all ids of a tokenizer."""
+    known = json.loads(config)
+    highest = max([*known["model"]["vocab"].values(), *(token["id"] for token in known["added_tokens"])])
+    return "H" if highest < 1 << 16 else "I"
 
-        model = Tokenizer.from_str(source.value).model
-        encoder = TextEncoder(WordSplitter(json.loads(source.value)),
-                              lambda word: [token.id for token in model.tokenize(word)])
-        end = np.array([end_id], dtype="<u4").tobytes()
-        start = 0
+
+def encode_documents(docs: DataFrame, config: str, end_id: int, kind: str) -> DataFrame:
+    """(doc_id, n_tokens, ids): whole texts encoded by the tokenizers library without
+    special tokens, each followed by ``end_id``. Null texts hold only the end id.
+    ``config`` is the text of a tokenizer file, ``kind`` the type code of an id."""
+    source = docs.sparkSession.sparkContext.broadcast(config)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = library_encoder(source.value, kind)
+        end = np.array([end_id], dtype=kind).tobytes()
         for batch in batches:
-            ids = [encoder.encode(text.as_py()) + end for text in batch.column(2)]
-            counts = np.array([len(i) // 4 for i in ids], dtype=np.int64)
-            ends = start + np.cumsum(counts)
+            ids = [encoder.encode(text.as_py()) + end for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(ends - counts), pa.array(counts),
-                 pa.array(ids, pa.binary())], ["doc_id", "block", "start", "n_tokens", "ids"])
-            start = int(ends[-1]) if len(ends) else start
+                [batch.column(0), pa.array([len(i) // len(end) for i in ids], pa.int64()), pa.array(ids, pa.binary())],
+                ["doc_id", "n_tokens", "ids"])
 
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-            .select("doc_id", F.spark_partition_id().alias("block"), "text")
-            .mapInArrow(run, "doc_id long, block int, start long, n_tokens long, ids binary"))
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_tokens long, ids binary")
 
 
-def token_counts(encoded: DataFrame) -> DataFrame:
+def token_counts(encoded: DataFrame, kind: str) -> DataFrame:
     """(id, n): how often each token id occurs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
             for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_py(), dtype="<u4"), minlength=len(total))
+                found = np.bincount(np.frombuffer(ids.as_py(), dtype=kind), minlength=len(total))
                 found[: len(total)] += total
                 total = found
         seen = np.flatnonzero(total)
@@ -108,35 +114,37 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     table gives an empty token set. Other columns are ignored.
     """
     spark = docs.sparkSession
-    encoded = staged(encode_documents(docs, tokenizer_path, end_id), "tokens")
+    with open(tokenizer_path, encoding="utf-8") as file:
+        config = file.read()
+    kind = id_kind(config)
+    encoded = staged(encode_documents(docs, config, end_id, kind), "tokens")
     # No more rows than the vocabulary has tokens.
-    ids = [row.id for row in token_counts(encoded).orderBy(F.desc("n"), "id").collect()]
+    ids = [row.id for row in token_counts(encoded, kind).orderBy(F.desc("n"), "id").collect()]
     vocabulary = np.array(ids, dtype=np.int64)
     spark.createDataFrame([(r, i) for r, i in enumerate(ids)], "rank long, id long") \
         .coalesce(1).write.parquet(f"{path}/vocabulary")
     rank_of = np.zeros(max(ids, default=0) + 1, dtype="<u4")
     rank_of[vocabulary] = np.arange(len(ids))
     ranks = spark.sparkContext.broadcast(rank_of)
-    # One row per block: the ids in all blocks before it.
-    blocks = encoded.groupBy("block").agg(F.sum("n_tokens").alias("n")).orderBy("block").collect()
-    before = dict(zip([b.block for b in blocks], np.cumsum([0] + [b.n for b in blocks]).tolist()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rank = ranks.value
+        rank, start = ranks.value, 0
         for batch in batches:
-            coded = [pack(rank[np.frombuffer(ids.as_py(), dtype="<u4")]) for ids in batch.column("ids")]
-            offsets = np.array([before[b] for b in batch.column("block").to_pylist()], dtype=np.int64)
-            starts = batch.column("start").to_numpy(zero_copy_only=False) + offsets
+            coded = [pack(rank[np.frombuffer(ids.as_py(), dtype=kind)]) for ids in batch.column("ids")]
+            counts = batch.column("n_tokens").to_numpy()
+            ends = start + np.cumsum(counts)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("block"), pa.array(starts, pa.int64()),
-                 batch.column("n_tokens"), pa.array([c for c, _ in coded], pa.binary()),
-                 pa.array([d for _, d in coded], pa.binary())],
+                [batch.column("doc_id"), batch.column("block"), pa.array(ends - counts), batch.column("n_tokens"),
+                 pa.array([c for c, _ in coded], pa.binary()), pa.array([d for _, d in coded], pa.binary())],
                 ["doc_id", "block", "start", "n_tokens", "control", "data"])
+            start = int(ends[-1]) if len(ends) else start
 
-    (encoded.mapInArrow(run, STORED)
-     .sortWithinPartitions("block", "start")
+    (encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+     .select("doc_id", F.spark_partition_id().alias("block"), "n_tokens", "ids").mapInArrow(run, STORED)
      .write.partitionBy("block").option("compression", "none").parquet(f"{path}/documents"))
     discard(encoded)
+    (spark.read.schema(STORED).parquet(f"{path}/documents").groupBy("block").agg(F.sum("n_tokens").alias("n_tokens"))
+     .coalesce(1).write.parquet(f"{path}/blocks"))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -147,15 +155,20 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     for rank, token in pairs:
         id_of[rank] = token
     ids = spark.sparkContext.broadcast(id_of)
+    # One row per block: the ids in all blocks before it.
+    blocks = spark.read.schema("block int, n_tokens long").parquet(f"{path}/blocks").orderBy("block").collect()
+    before = dict(zip([b.block for b in blocks], np.cumsum([0] + [b.n_tokens for b in blocks]).tolist()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [ids.value[unpack(control.as_py(), data.as_py(), count.as_py())].tobytes() for control, data, count
                      in zip(batch.column("control"), batch.column("data"), batch.column("n_tokens"))]
+            offsets = np.array([before[b] for b in batch.column("block").to_pylist()], dtype=np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("start"), batch.column("n_tokens"), pa.array(texts, pa.binary())],
+                [batch.column("doc_id"), pa.array(batch.column("start").to_numpy() + offsets), batch.column("n_tokens"),
+                 pa.array(texts, pa.binary())],
                 ["doc_id", "start", "n_tokens", "ids"])
 
     stored = spark.read.schema(STORED).parquet(f"{path}/documents")
-    return stored.select("doc_id", "start", "n_tokens", "control", "data").mapInArrow(
+    return stored.select("doc_id", "block", "start", "n_tokens", "control", "data").mapInArrow(
         run, "doc_id long, start long, n_tokens long, ids binary")
