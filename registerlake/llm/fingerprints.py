@@ -9,6 +9,8 @@ from registerlake.llm.staging import staged
 
 #: Samples of a fingerprint; the standard error of a likeness is 0.063 at most.
 SAMPLES = 64
+#: A sample is the name of the winning term and of its weight's step, from 0 to this.
+NAMES = (1 << 31) - 1
 
 
 def _uniform(bits: Column, shift: int) -> Column:
@@ -16,20 +18,20 @@ def _uniform(bits: Column, shift: int) -> Column:
     return (F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit((1 << 21) - 1)) + 0.5) / float(1 << 21)
 
 
-def _bid(weight: Column) -> Column:
+def _bid(log_weight: Column) -> Column:
     """A term's bid for a sample, as a long whose minimum over all terms wins.
 
     The upper half orders the bids, the lower half names the term and the step
     that its weight is on.
     """
-    step = F.floor(F.log(weight) / F.col("rate") + F.col("offset"))
+    step = F.floor(log_weight / F.col("rate") + F.col("offset"))
     bid = F.col("cost") - F.col("rate") * (step - F.col("offset") + 1)
     order = ((F.greatest(F.lit(-127.0), F.least(F.lit(127.0), bid)) + 128.0) * float(1 << 22)).cast("long")
-    return F.shiftleft(order, 32).bitwiseOR(F.xxhash64("term", step).bitwiseAND(F.lit((1 << 32) - 1)))
+    return F.shiftleft(order, 32).bitwiseOR(F.xxhash64("term", step).bitwiseAND(F.lit(NAMES)))
 
 
 def sample_words(texts: DataFrame, columns: list[str]) -> DataFrame:
-    """Add ``<column>_samples``, arrays of longs, for some text columns of rows with a unique doc_id.
+    """Add ``<column>_samples``, arrays of whole numbers, for some text columns of rows with a unique doc_id.
 
     Terms are lower-cased runs without ASCII white space, weighted by how often
     they occur. The chance that two documents agree in a sample is the
@@ -43,6 +45,8 @@ def sample_words(texts: DataFrame, columns: list[str]) -> DataFrame:
         .where("word <> ''").select("doc_id", "side", F.xxhash64("word").alias("term")))
     weights = words.groupBy("doc_id", "term").agg(
         *[F.count_if(F.col("side") == i).alias(f"w{i}") for i in range(len(columns))])
+    for i in range(len(columns)):  # null without the term
+        weights = weights.withColumn(f"w{i}", F.when(F.col(f"w{i}") > 0, F.log(f"w{i}")))
     # Two gamma variables and a uniform one depend on the term and the sample
     # only. Rounding the logarithm of the weight to their grid lets the same term
     # win in two documents with the likeness of their weights as chance. One row
@@ -54,9 +58,10 @@ def sample_words(texts: DataFrame, columns: list[str]) -> DataFrame:
              .withColumn("offset", _uniform(F.col("first"), 42))
              .withColumn("cost", F.log(-F.log(_uniform(F.col("second"), 0) * _uniform(F.col("second"), 21)))))
     for i in range(len(columns)):
-        own = F.when(F.col(f"w{i}") > 0, _bid(F.col(f"w{i}")))
+        own = F.when(F.col(f"w{i}").isNotNull(), _bid(F.col(f"w{i}")))
         draws = draws.withColumn(f"bid{i}", F.when(F.col(f"w{i}") == F.col("w0"), F.col("bid0")).otherwise(own) if i else own)
-    wins = draws.groupBy("doc_id", "sample").agg(*[F.min(f"bid{i}").alias(f"bid{i}") for i in range(len(columns))])
+    wins = draws.groupBy("doc_id", "sample").agg(*[
+        F.min(f"bid{i}").bitwiseAND(F.lit(NAMES)).cast("int").alias(f"bid{i}") for i in range(len(columns))])
     return wins.groupBy("doc_id").agg(*[
         F.transform(F.sort_array(F.collect_list(F.struct("sample", F.col(f"bid{i}").alias("bid")))), lambda x: x["bid"])
         .alias(f"{c}_samples") for i, c in enumerate(columns)])
@@ -70,9 +75,11 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def fingerprint_text(samples: Column) -> Column:
-    """A short printable form; equal samples give equal strings."""
-    return F.sha2(F.concat_ws(",", F.transform(F.coalesce(samples, F.array().cast("array<bigint>")),
-                                               lambda s: s.cast("string"))), 256)
+    """The samples in order, eight hexadecimal digits each; empty for a text without words.
+
+    The share of equal groups of digits in two fingerprints is their likeness.
+    """
+    return F.concat_ws("", F.transform(samples, lambda s: F.lpad(F.hex(s), 8, "0")))
 
 
 def following(ids: DataFrame) -> DataFrame:
