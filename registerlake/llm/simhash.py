@@ -11,11 +11,13 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from registerlake.llm.components import connected_components
+from registerlake.operators.components import connected_components
 from registerlake.llm.staging import staged
 
-SEGMENTS = 4
+SEGMENTS = 2
 SEGMENT_BITS = 64 // SEGMENTS
+#: Fingerprints with one value in a segment that are compared one by one.
+CROWDED = 32
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -54,33 +56,63 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, bits long")
 
 
-def segment_balls(radius: int) -> list[tuple[int, int]]:
-    """(mask, number of flipped bits) of all flips of up to ``radius`` bits,
-    made by combining small Hamming balls of the fingerprint's segments."""
-    balls = [[(0, 0)] + [(sum(1 << (s * SEGMENT_BITS + b) for b in bits), r)
-                         for r in range(1, radius + 1) for bits in combinations(range(SEGMENT_BITS), r)]
-             for s in range(SEGMENTS)]
+def ball(radius: int) -> list[int]:
+    """All flips of up to ``radius`` bits of one segment."""
+    return [sum(1 << b for b in bits) for r in range(radius + 1) for bits in combinations(range(SEGMENT_BITS), r)]
+
+
+def combined_balls(radius: int) -> list[tuple[int, int]]:
+    """(mask, number of flipped bits) of all flips of up to ``radius`` bits, from a small ball in each segment."""
     masks = [(0, 0)]
-    for ball in balls:
-        masks = [(m | n, r + q) for m, r in masks for n, q in ball if r + q <= radius]
+    for s in range(SEGMENTS):
+        masks = [(m | n << s * SEGMENT_BITS, r + n.bit_count()) for m, r in masks for n in ball(radius)
+                 if r + n.bit_count() <= radius]
     return masks
 
 
 def fingerprint_links(prints: DataFrame, max_distance: int) -> DataFrame:
     """Links (a, b) that connect all fingerprints ``max_distance`` or fewer bits apart.
 
-    Two fingerprints are that close exactly if flipping up to half of the
-    distance in one and the other half in the other gives the same value. The
-    table therefore holds each fingerprint under every value of its own small
-    balls, and fingerprints that meet in an entry are linked to the entry's
-    smallest one after a check of the complete distance. An entry holds no
-    more fingerprints than a ball has values, however many near copies the
-    corpus holds, so there is neither a large group nor a list of all pairs.
-    ``prints`` has distinct ``bits``.
+    Of two such fingerprints, some segment differs in no more than the distance
+    divided by the number of segments. So the table of each segment is asked for
+    all values in a ball of that radius around a fingerprint's own value, and
+    what it returns is kept after a check of the complete distance.
+
+    A value that more than ``CROWDED`` fingerprints share would return pairs
+    without end. Such an entry is split by the other segments too
+    (``links_in_crowds``). ``prints`` has distinct ``bits``.
+    """
+    sides = F.explode(F.array(*[F.struct(F.lit(s).alias("segment"), F.shiftrightunsigned("bits", s * SEGMENT_BITS).bitwiseAND(
+        F.lit((1 << SEGMENT_BITS) - 1)).alias("value")) for s in range(SEGMENTS)])).alias("side")
+    segments = prints.select("bits", sides).select("bits", "side.*")
+    sizes = segments.groupBy("segment", "value").agg(F.count("*").alias("n"))
+    table = staged(segments.join(sizes.hint("merge"), ["segment", "value"]).select(
+        F.col("bits").alias("other"), "segment", "value", (F.col("n") > CROWDED).alias("crowded")), "segments")
+    flips = F.explode(F.array(*map(F.lit, ball(max_distance // SEGMENTS)))).alias("flip")
+    asked = segments.select("bits", "segment", "value", flips).select(
+        "bits", "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
+    distance = F.bit_count(F.col("bits").bitwiseXOR(F.col("other")))
+    # These tables grow with the corpus, and their files are much smaller than their rows: never broadcast them.
+    pairs = (asked.join(table.where("not crowded").hint("merge"), ["segment", "value"])
+             .where((F.col("bits") != F.col("other")) & (distance <= max_distance)).select("bits", "other"))
+    full = table.where("crowded").select("segment", "value").distinct()
+    crowd = asked.join(full.hint("merge"), ["segment", "value"], "left_semi").select("bits").distinct()
+    return pairs.toDF("a", "b").unionAll(links_in_crowds(crowd, max_distance))
+
+
+def links_in_crowds(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Links (a, b) that connect close fingerprints of which very many share a segment.
+
+    Two fingerprints are close exactly if flipping up to half of the distance in
+    one and the other half in the other gives the same value. The table
+    therefore holds each fingerprint under every value of its combined balls,
+    and fingerprints that meet in an entry are linked to the entry's smallest
+    one after a check of the complete distance. An entry holds no more
+    fingerprints than a ball has values, so there is no list of all pairs.
     """
     near, far = max_distance // 2, max_distance - max_distance // 2
     balls = F.array(*[F.struct(F.lit(m - (1 << 64) if m >> 63 else m).cast("long").alias("mask"),
-                               F.lit(r).alias("flips")) for m, r in segment_balls(far)])
+                               F.lit(r).alias("flips")) for m, r in combined_balls(far)])
     entries = (prints.select("bits", F.explode(balls).alias("ball"))
                .select("bits", F.col("bits").bitwiseXOR(F.col("ball.mask")).alias("entry"),
                        F.col("ball.flips").alias("flips")))

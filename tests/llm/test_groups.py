@@ -8,7 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from registerlake.llm.components import connected_components
+from registerlake.operators.components import connected_components
 from registerlake.llm.simhash import fingerprint_links, simhash_groups
 from registerlake.llm.vectors import near_vectors
 
@@ -69,8 +69,10 @@ def test_simhash_groups_equal_brute_force(spark):
     assert simhash_groups(spark.createDataFrame([], DOCS)).count() == 0
 
 
+@pytest.mark.parametrize("crowded", [3, 32])
 @pytest.mark.parametrize("distance", [0, 1, 2, 3])
-def test_links_connect_all_close_fingerprints(spark, distance):
+def test_links_connect_all_close_fingerprints(spark, monkeypatch, distance, crowded):
+    monkeypatch.setattr("registerlake.llm.simhash.CROWDED", crowded)
     random.seed(distance)
     prints = {random.getrandbits(64) for _ in range(4)}
     for p in list(prints):
