@@ -12,28 +12,35 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registerlake.llm.components import connected_components
+from registerlake.operators.components import connected_components
 from registerlake.llm.staging import staged
 
-#: Nearest pivots that describe a vector, and how many of them neighbours must share.
+#: Nearest pivots that describe a vector, nearest first, and how many of them neighbours must share.
 NEAREST, SHARED = 7, 2
+#: Ranks (from 0) that the shared pivots add up to at most.
+RANKS = 6
 #: Pivots at most; below that, four times the square root of the number of vectors.
 MAX_PIVOTS = 16_384
 #: Vectors of one inverted list that are compared in one block.
 BLOCK = 1024
 
 
-def pivot_lists(vectors: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For unit vectors: the ids of their nearest pivots (ascending), and one
-    inverted list for each pair of these, with the larger pivot of the pair."""
+def pivot_lists(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """The inverted lists of each unit vector, in ascending order.
+
+    A vector is described by its nearest pivots in order. It stands in a list
+    for every two of them of which one is among the very nearest, or both are
+    near the front, so that neighbours meet where their orders agree most.
+    """
     nearest = min(NEAREST, len(pivots))
     likeness = vectors @ pivots.T
-    top = np.sort(np.argpartition(-likeness, nearest - 1, axis=1)[:, :nearest], axis=1).astype(np.int64)
+    top = np.argpartition(-likeness, nearest - 1, axis=1)[:, :nearest]
+    order = np.argsort(-np.take_along_axis(likeness, top, axis=1), axis=1, kind="stable")
+    top = np.take_along_axis(top, order, axis=1).astype(np.int64)
     if nearest < SHARED:
-        return top, np.zeros((len(vectors), 1), dtype=np.int64), top
-    pairs = list(combinations(range(nearest), SHARED))
-    lists = np.stack([top[:, a] * len(pivots) + top[:, b] for a, b in pairs], axis=1)
-    return top, lists, np.stack([top[:, b] for _, b in pairs], axis=1)
+        return top
+    pairs = [top[:, [a, b]] for a, b in combinations(range(nearest), SHARED) if a + b <= RANKS]
+    return np.sort(np.stack([p.min(axis=1) * len(pivots) + p.max(axis=1) for p in pairs], axis=1), axis=1)
 
 
 def spread_out(pivots: np.ndarray, likeness: float) -> np.ndarray:
@@ -63,18 +70,17 @@ def postings(vectors: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
             for size in np.unique(dims).tolist():
                 rows = batch.filter(pa.array(dims == size))
                 units = unit_vectors(rows["embedding"].flatten().to_numpy(zero_copy_only=False).reshape(-1, size))
-                top, lists, last = pivot_lists(units, shared.value.get(size, np.zeros((1, size))))
+                lists = pivot_lists(units, shared.value.get(size, np.zeros((1, size))))
                 each = lists.shape[1]
                 repeated = {c: np.repeat(rows[c].to_numpy(zero_copy_only=False), each) for c in ("rep", "copies")}
-                texts = [[row.tobytes() for row in table for _ in range(each)] for table in (top, units)]
+                texts = [[row.tobytes() for row in table for _ in range(each)] for table in (lists, units)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(lists.size, size, dtype=np.int32)), pa.array(lists.reshape(-1)),
-                     pa.array(last.reshape(-1)), pa.array(repeated["rep"], pa.int64()),
+                    [pa.array(np.full(lists.size, size, dtype=np.int32)), pa.array(lists.reshape(-1)), pa.array(repeated["rep"], pa.int64()),
                      pa.array(repeated["copies"], pa.int64()), *(pa.array(t, pa.binary()) for t in texts)],
-                    ["dims", "list", "last", "rep", "copies", "pivots", "vector"])
+                    ["dims", "list", "rep", "copies", "lists", "vector"])
 
     return vectors.select("rep", "copies", "embedding").mapInArrow(
-        run, "dims int, list long, last long, rep long, copies long, pivots binary, vector binary")
+        run, "dims int, list long, rep long, copies long, lists binary, vector binary")
 
 
 def unit_vectors(values: np.ndarray) -> np.ndarray:
@@ -87,22 +93,21 @@ def unit_vectors(values: np.ndarray) -> np.ndarray:
 def compare(block: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Links within a block of an inverted list: (rep, links, hub).
 
-    Each linked pair is counted in one list only, that of the two smallest
-    pivots that it shares. ``hub`` is the smallest vector reachable by links
+    Each linked pair is counted in one list only, the first that it shares. ``hub`` is the smallest vector reachable by links
     inside the block, so no list of pairs leaves it.
     """
     block = block.sort_by("rep")
     rep, copies, part = (block[c].to_numpy() for c in ("rep", "copies", "part"))
     vectors = np.frombuffer(b"".join(block["vector"].to_pylist()), dtype=np.float64).reshape(len(rep), -1)
-    pivots = np.frombuffer(b"".join(block["pivots"].to_pylist()), dtype=np.int64).reshape(len(rep), -1)
+    lists = np.frombuffer(b"".join(block["lists"].to_pylist()), dtype=np.int64).reshape(len(rep), -1)
     near = np.triu(vectors @ vectors.T >= threshold, 1)
     if block["i"][0] != block["j"][0]:  # pairs inside a part are compared in its own block
         near &= part[:, None] != part
     if near.any():
-        known = np.unique(pivots[pivots <= block["last"][0].as_py()])
-        held = np.zeros((len(rep), len(known) + 1), dtype=np.float32)  # the last column is for larger pivots
-        np.put_along_axis(held, np.searchsorted(known, pivots), 1, axis=1)
-        near &= held[:, :-1] @ held[:, :-1].T <= SHARED
+        known = np.unique(lists[lists <= block["list"][0].as_py()])
+        held = np.zeros((len(rep), len(known) + 1), dtype=np.float32)  # the last column is for later lists
+        np.put_along_axis(held, np.searchsorted(known, lists), 1, axis=1)
+        near &= held[:, :-1] @ held[:, :-1].T <= 1
     a, b = np.nonzero(near)
     links = (np.bincount(a, copies[b], len(rep)) + np.bincount(b, copies[a], len(rep))).astype(np.int64)
     hub, moved = np.arange(len(rep)), len(a) > 0
