@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from registerlake import constants as K
 from registerlake.functions import (
-    clean_text, is_active_flag, is_deleted_flag, json_array, json_text, json_value, parse_date,
+    clean_text, is_active_flag, is_deleted_flag, json_array, json_present, json_text, json_value, parse_date,
     parse_number,
 )
 from registerlake.operators.dedup import latest_per_key
@@ -131,8 +131,8 @@ def build_companies(raw: DataFrame, forms: DataFrame) -> DataFrame:
 def notice_candidates(raw: DataFrame) -> DataFrame:
     """Every gazette notice of every raw version of a known uid.
 
-    ``shabPub`` must be an array; each element with a non-null id and date
-    is a candidate. Only the four columns needed are carried into the
+    ``shabPub`` must be an array; each element that has an id and a date is a
+    candidate, also if they are JSON null. Only the four columns needed are carried into the
     explode, never the whole document.
     """
     src = raw.where(F.col("uid").isNotNull() & F.col("shab_publications_json").isNotNull())
@@ -141,7 +141,7 @@ def notice_candidates(raw: DataFrame) -> DataFrame:
         F.explode(json_array(F.col("shab_publications_json"))).alias("pub"),
     )
     p = F.col("pub")
-    return exploded.select(
+    return exploded.where(json_present(p, "$.shabId") & json_present(p, "$.shabDate")).select(
         "company_uid", "_loaded_at", "_content_hash",
         json_text(p, "$.shabId").alias("_shab_id_text"),
         json_text(p, "$.shabDate").alias("_shab_date_text"),
@@ -154,7 +154,7 @@ def notice_candidates(raw: DataFrame) -> DataFrame:
         json_text(p, "$.registryOfficeJournalId").alias("_journal_id"),
         json_text(p, "$.message").alias("_message"),
         json_value(p, "$.mutationTypes").alias("mutation_types_json"),
-    ).where(F.col("_shab_id_text").isNotNull() & F.col("_shab_date_text").isNotNull())
+    )
 
 
 def notice_state(raw: DataFrame) -> DataFrame:

@@ -86,8 +86,7 @@ notices AS (
            trim(json_extract_string(notice, '$.message')) AS publication_message,
            json_extract(notice, '$.mutationTypes') AS mutation_types
     FROM notice_candidates
-    WHERE json_extract_string(notice, '$.shabId') IS NOT NULL
-      AND json_extract_string(notice, '$.shabDate') IS NOT NULL
+    WHERE json_exists(notice, '$.shabId') AND json_exists(notice, '$.shabDate')
 ),
 publications AS (
     SELECT company_uid,
