@@ -7,6 +7,8 @@ join multiplies rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -169,56 +171,70 @@ def canton_pairs(companies: DataFrame, publications: DataFrame, as_of) -> DataFr
     return pairs.withColumn("canton", F.coalesce(F.col("_canton"), F.lit(K.UNKNOWN_CANTON)))
 
 
+def canton_contributions(companies: DataFrame, publications: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """What companies and their notices add to each canton, per notice date.
+
+    A company counts once in every canton where it has a notice: on one of its
+    dates there. Companies without notices count in the ``Unknown`` canton
+    without a date; notices of unknown companies are left out. All columns are
+    sums or extremes, so the contributions of any disjoint sets of companies can
+    be put together, for any reporting date. ``by`` names columns of
+    ``companies`` to group by as well.
+
+    Notices are combined per company, canton and date before anything else, so
+    the list of a company's dates is bounded by the calendar, not by its notices.
+    """
+    canton = F.coalesce("registry_office_canton", F.lit(K.UNKNOWN_CANTON)).alias("canton")
+    per_company = publications.groupBy("company_uid", canton, "shab_date").agg(
+        F.count(F.lit(1)).alias("notices"), F.count("shab_id").alias("ids"), F.max("_loaded_at").alias("loaded"),
+    ).groupBy("company_uid", "canton").agg(
+        F.collect_list(F.struct("shab_date", "notices", "ids")).alias("dates"), F.max("loaded").alias("loaded"))
+    forms = {name: F.col("legal_form_id") == form for name, form in CANTON_FORM_COUNTS}
+    flags = {"total_companies": F.lit(True), "active_companies": F.col("is_active"),
+             "deleted_companies": F.col("is_deleted"), **forms}
+    known = F.col("company_uid").isNotNull()
+    one = companies.select("company_uid", *by, F.col("_loaded_at").alias("company_loaded"),
+                           *[F.coalesce(known & flag, F.lit(False)).alias(name) for name, flag in flags.items()])
+    rows = one.join(per_company, "company_uid", "left").select(
+        "*", F.posexplode_outer("dates").alias("position", "date"))
+    counted = F.coalesce(F.col("position"), F.lit(0)) == 0
+    return rows.groupBy(*by, F.coalesce("canton", F.lit(K.UNKNOWN_CANTON)).alias("canton"),
+                        F.col("date.shab_date").alias("shab_date")).agg(
+        *[F.count_if(counted & F.col(name)).alias(name) for name in flags],
+        F.coalesce(F.sum("date.notices"), F.lit(0)).alias("notices"),
+        F.coalesce(F.sum("date.ids"), F.lit(0)).alias("ids"),
+        F.max(strict_greatest("company_loaded", "loaded")).alias("updated"))
+
+
+def sum_canton_contributions(contributions: DataFrame, as_of) -> DataFrame:
+    """The canton mart for ``as_of`` from contributions of disjoint sets of companies."""
+    date = F.col("shab_date")
+
+    def since(days: int):
+        recent = date >= F.date_sub(as_date_literal(as_of), days)
+        return F.coalesce(F.sum(F.when(recent, F.col("notices"))), F.lit(0))
+
+    counts = ["total_companies", "active_companies", "deleted_companies", *[name for name, _ in CANTON_FORM_COUNTS]]
+    return contributions.groupBy("canton").agg(
+        *[F.sum(name).alias(name) for name in counts],
+        F.sum("ids").alias("total_publications"),
+        # The set holds one value per calendar month.
+        F.size(F.collect_set(month_start(date))).cast("bigint").alias("active_months"),
+        F.max(date).alias("last_activity_date"),
+        F.min(date).alias("first_activity_date"),
+        since(30).alias("publications_last_30_days"),
+        since(90).alias("publications_last_90_days"),
+        since(365).alias("publications_last_year"),
+        F.max("updated").alias("last_updated_at"),
+    ).withColumn("avg_publications_per_company", safe_ratio("total_publications", "total_companies")) \
+        .withColumn("active_company_percentage", safe_ratio("active_companies", "total_companies", 100)) \
+        .select(*CANTON_COLUMNS)
+
+
 def build_canton_statistics(companies: DataFrame, publications: DataFrame, as_of) -> DataFrame:
     """Company, legal-form and notice counts and ratios per canton.
 
     A company counts once in every canton where it has a notice, so the
-    rows do not add up to a national total. Distinct company counts are
-    taken by grouping on (canton, company) first and counting plainly,
-    avoiding one row copy per distinct aggregate.
+    rows do not add up to a national total.
     """
-    pairs = canton_pairs(companies, publications, as_of)
-    per_company = pairs.groupBy("canton", "company_uid").agg(
-        F.first("is_active").alias("is_active"),
-        F.first("is_deleted").alias("is_deleted"),
-        F.first("legal_form_id").alias("legal_form_id"),
-        F.sum("_ids").alias("_ids"),
-        F.min("_first").alias("_first"),
-        F.max("_last").alias("_last"),
-        F.sum("_n30").alias("_n30"),
-        F.sum("_n90").alias("_n90"),
-        F.sum("_n365").alias("_n365"),
-        F.max(strict_greatest("_company_loaded", "_pub_loaded")).alias("_updated"),
-    )
-    uid = F.col("company_uid")
-    counts = [F.count(F.when(F.col("legal_form_id") == form, uid)).alias(name)
-              for name, form in CANTON_FORM_COUNTS]
-    per_canton = per_company.groupBy("canton").agg(
-        F.count(uid).alias("total_companies"),
-        F.count(F.when(F.col("is_active"), uid)).alias("active_companies"),
-        F.count(F.when(F.col("is_deleted"), uid)).alias("deleted_companies"),
-        *counts,
-        F.coalesce(F.sum("_ids"), F.lit(0)).alias("total_publications"),
-        F.max("_last").alias("last_activity_date"),
-        F.min("_first").alias("first_activity_date"),
-        F.coalesce(F.sum("_n30"), F.lit(0)).alias("publications_last_30_days"),
-        F.coalesce(F.sum("_n90"), F.lit(0)).alias("publications_last_90_days"),
-        F.coalesce(F.sum("_n365"), F.lit(0)).alias("publications_last_year"),
-        F.max("_updated").alias("last_updated_at"),
-    )
-    months = pairs.where(F.col("_month").isNotNull()).groupBy("canton", "_month").agg(F.lit(1).alias("_m")) \
-        .groupBy("canton").agg(F.count(F.lit(1)).alias("active_months"))
-    out = per_canton.join(months, on="canton", how="left")
-    return out.select(
-        "canton",
-        *[F.col(c).cast("bigint").alias(c) for c in ["total_companies", "active_companies", "deleted_companies"]],
-        *[F.col(name).cast("bigint").alias(name) for name, _ in CANTON_FORM_COUNTS],
-        F.col("total_publications").cast("bigint").alias("total_publications"),
-        F.coalesce(F.col("active_months"), F.lit(0)).cast("bigint").alias("active_months"),
-        "last_activity_date", "first_activity_date",
-        *[F.col(c).cast("bigint").alias(c) for c in
-          ["publications_last_30_days", "publications_last_90_days", "publications_last_year"]],
-        safe_ratio("total_publications", "total_companies").alias("avg_publications_per_company"),
-        safe_ratio("active_companies", "total_companies", 100).alias("active_company_percentage"),
-        "last_updated_at",
-    )
+    return sum_canton_contributions(canton_contributions(companies, publications), as_of)

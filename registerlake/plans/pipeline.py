@@ -2,8 +2,9 @@
 high-water-mark behaviour, monthly backfill and guarded appends.
 
 The exact refresh equals a full rebuild whatever the batching: new
-deliveries are identified by batch id (never by a load-time mark), and
-every company a batch touches is recomputed from its whole raw history.
+deliveries are identified by batch id (never by a load-time mark). Silver
+tables and company marts lie in hash buckets of companies, and a batch
+rewrites only the buckets that its companies fall into.
 """
 
 from __future__ import annotations
@@ -62,16 +63,8 @@ def row_counts(store: TableStore, tables: Sequence[str]) -> DataFrame:
     return out
 
 
-def _write_gold(store: TableStore, as_of: dt.date) -> None:
-    companies, pubs, muts = store.read("companies"), store.read("publications"), store.read("mutations")
-    run_together(
-        lambda: store.write("company_overview", gold.build_company_overview(companies, pubs, as_of),
-                            description=TABLE_DESCRIPTIONS["company_overview"]),
-        lambda: store.write("company_activity", gold.build_company_activity(companies, pubs, muts, as_of),
-                            description=TABLE_DESCRIPTIONS["company_activity"]),
-        lambda: store.write("canton_statistics", gold.build_canton_statistics(companies, pubs, as_of),
-                            description=TABLE_DESCRIPTIONS["canton_statistics"]),
-    )
+#: Stored sums behind the canton mart, one set per bucket of companies.
+CONTRIBUTIONS = "canton_contributions"
 
 
 def run_checks(store: TableStore, bronze: DataFrame) -> DataFrame:
@@ -93,20 +86,18 @@ def full_rebuild(spark: SparkSession, bronze: DataFrame, store: TableStore, as_o
     are stored as ``quality_checks``.
     """
     store.append_batch("raw", build_raw_versions(bronze), batch_id, "_loaded_at", guard=False, replace_all=True)
+    store.plan_buckets(store.read("raw").count())
     store.write(REBUILT_FROM, spark.createDataFrame([(file,) for file in bronze.inputFiles()], "file string"))
     store.write("legal_forms", silver.legal_forms(spark), description=TABLE_DESCRIPTIONS["legal_forms"])
     raw = store.read("raw").select(*RAW_COLUMNS)
     store.mark_started(batch_id)
     forms = store.read("legal_forms")
     run_together(
-        lambda: store.write("companies", silver.build_companies(raw, forms),
-                            description=TABLE_DESCRIPTIONS["companies"]),
-        lambda: store.write("publications", silver.notice_state(raw),
-                            description=TABLE_DESCRIPTIONS["publications"]),
+        lambda: _write(store, "companies", silver.build_companies(raw, forms)),
+        lambda: _write(store, "publications", silver.notice_state(raw)),
     )
-    store.write("mutations", silver.build_mutations(store.read("publications")),
-                description=TABLE_DESCRIPTIONS["mutations"])
-    _write_gold(store, as_of)
+    _write(store, "mutations", silver.build_mutations(store.read("publications")))
+    refresh_gold(store, as_of)
     store.write("quality_checks", run_checks(store, bronze))
     return row_counts(store, ALL_TABLES)
 
@@ -115,122 +106,118 @@ def full_rebuild(spark: SparkSession, bronze: DataFrame, store: TableStore, as_o
 
 @dataclass
 class RefreshResult:
-    """What a silver refresh changed: the batch id and the touched company keys."""
+    """What a silver refresh changed: the batch id and the buckets of its companies."""
 
     batch_id: str
-    touched: DataFrame
-
+    touched: list[int]
 
-def _null_safe_semi(df: DataFrame, keys: DataFrame, col: str, how: str = "left_semi") -> DataFrame:
-    k = keys.select(F.col(col).alias("_key"))
-    return df.join(k, on=df[col].eqNullSafe(k["_key"]), how=how)
 
-
-def _replace_touched(old: DataFrame | None, touched: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The stored rows of untouched companies with the fresh rows of touched ones."""
-    return fresh if old is None else _null_safe_semi(old, touched, "company_uid", "left_anti").unionByName(fresh)
+def _write(store: TableStore, table: str, df: DataFrame, only: Sequence[int] | None = None, note: str = "") -> None:
+    store.write_buckets(table, df, only, note, description=TABLE_DESCRIPTIONS.get(table))
 
 
 def refresh_silver(spark: SparkSession, store: TableStore, batch: DataFrame, batch_id: str) -> RefreshResult:
     """Fold one batch of deliveries into raw, companies, publications and mutations.
 
     The batch is appended to raw under its own id, so a replay replaces
-    its earlier rows, and companies of both count as touched. On its first application the batch is merged into
-    the stored state: company and notice winners are maxima and version
-    statistics add up, so only the batch and the touched companies' stored
-    rows are read, never the raw history. A replayed batch (one that has
-    begun before) is instead recomputed for the touched companies from
+    its earlier rows, and companies of both count as touched. On its first
+    application the batch is merged into the stored state: company and notice
+    winners are maxima and version statistics add up, so only the batch and the
+    touched buckets are read, never the raw history. A replayed batch (one that
+    has begun before) is instead undone by building the touched buckets from
     their whole raw history, which is idempotent. Either way the result
-    equals a full rebuild over all batches, and rows are replaced by
-    ``company_uid`` with NULL matching NULL.
+    equals a full rebuild over all batches, and the files of other buckets
+    stay as they are.
     """
     replay = store.was_started(batch_id)
     store.mark_started(batch_id)
     store.append_batch("raw", build_raw_versions(batch), batch_id, "_loaded_at",
                        guard=store.exists("raw"))
-    if not store.exists("legal_forms"):
-        store.write("legal_forms", silver.legal_forms(spark), description=TABLE_DESCRIPTIONS["legal_forms"])
-    forms = store.read("legal_forms")
     batch_raw = store.read_batch("raw", batch_id).select(*RAW_COLUMNS)
-    touched = store.read_batch("raw", batch_id, replaced=replay).select(F.col("uid").alias("company_uid")).distinct()
-    old_companies, old_state = store.read("companies"), store.read("publications", internal=True)
-    if old_state is not None and "__notice_key" not in old_state.columns:
+    first = not (store.exists("companies") and store.exists("publications") and store.exists("mutations"))
+    if first:
+        store.plan_buckets(store.read("raw").count())
+        store.write("legal_forms", silver.legal_forms(spark), description=TABLE_DESCRIPTIONS["legal_forms"])
+    elif not all(map(store.manifest, SILVER_TABLES[1:])):
         raise ValueError("the store was loaded by literal_refresh; run full_rebuild before an exact refresh")
-
-    merges = not replay and old_companies is not None and old_state is not None
-    source = batch_raw if merges or old_companies is None else _null_safe_semi(
-        store.read("raw").select(*RAW_COLUMNS), touched.withColumnRenamed("company_uid", "uid"), "uid")
+    forms = store.read("legal_forms")
+    touched = store.buckets_in(store.read_batch("raw", batch_id, replaced=replay), "uid")
+    merges = not replay and not first
+    if merges:
+        source = batch_raw
+    else:
+        source = store.read("raw").select(*RAW_COLUMNS)
+        source = source if first else source.where(store.bucket_of("uid").isin(touched))
+    only = None if first else touched
 
     def fold_companies() -> None:
         fresh = silver.build_companies(source, forms)
         if merges:
-            fresh = silver.merge_companies(_null_safe_semi(old_companies, touched, "company_uid"), fresh)
-        store.write("companies", _replace_touched(old_companies, touched, fresh), guard=old_companies is not None,
-                    description=TABLE_DESCRIPTIONS["companies"])
+            fresh = silver.merge_companies(store.read("companies", buckets=touched), fresh)
+        _write(store, "companies", fresh, only)
 
     def fold_notices() -> None:
         fresh = silver.notice_state(source)
         if merges:
-            fresh = silver.merge_notice_state(_null_safe_semi(old_state, touched, "company_uid"), fresh)
-        store.write("publications", _replace_touched(old_state, touched, fresh), guard=old_state is not None,
-                    description=TABLE_DESCRIPTIONS["publications"])
-        old = store.read("mutations")
-        mutations = silver.build_mutations(_null_safe_semi(store.read("publications"), touched, "company_uid"))
-        store.write("mutations", _replace_touched(old, touched, mutations), guard=old is not None,
-                    description=TABLE_DESCRIPTIONS["mutations"])
-
-    run_together(fold_companies, fold_notices)
+            fresh = silver.merge_notice_state(store.read("publications", internal=True, buckets=touched), fresh)
+        _write(store, "publications", fresh, only)
+        _write(store, "mutations", silver.build_mutations(store.read("publications", buckets=only)), only)
+
+    if first or touched:
+        run_together(fold_companies, fold_notices)
     return RefreshResult(batch_id, touched)
 
 
-def refresh_gold(store: TableStore, as_of: dt.date, touched: DataFrame | None = None,
+def touched_tables(store: TableStore, touched: Sequence[int] | None) -> list[DataFrame]:
+    """Companies, publications and mutations of some buckets, as stored now."""
+    return [store.read(table, buckets=touched) for table in SILVER_TABLES[1:]]
+
+
+def refresh_gold(store: TableStore, as_of: dt.date, touched: Sequence[int] | None = None,
                  marts: Sequence[str] = GOLD_TABLES, tables: Sequence[DataFrame] | None = None) -> None:
     """Bring the marts up to date for ``as_of`` after a silver refresh.
 
-    Overview and activity rows of touched companies are recomputed (so a
-    company that became inactive leaves the activity mart); the as-of
-    columns are re-derived on every row; canton statistics, an aggregate
-    over all companies, are recomputed from silver. ``marts`` limits the
-    refresh to some of the three marts. ``tables`` are the companies,
-    publications and mutations to use, by default the stored ones.
+    Overview and activity rows in the touched buckets are built anew, so a
+    company that became inactive leaves the activity mart. If the marts were
+    built for another date, the as-of columns of all other rows are derived
+    again too. Canton statistics are summed from stored contributions, of which
+    each bucket has its own: replacing those of the touched buckets takes back
+    what their companies added before, first and last dates included.
+    ``touched`` None builds everything anew. ``marts`` limits the refresh to
+    some of the three marts. ``tables`` are the companies, publications and
+    mutations of the touched buckets, by default as stored now.
     """
-    companies, pubs, muts = tables or map(store.read, SILVER_TABLES[1:])
-    steps = []
-    if "company_overview" in marts:
-        steps.append(lambda: _refresh_overview(store, as_of, touched, companies, pubs))
-    if "company_activity" in marts:
-        steps.append(lambda: _refresh_activity(store, as_of, touched, companies, pubs, muts))
-    if "canton_statistics" in marts:
-        steps.append(lambda: store.write("canton_statistics", gold.build_canton_statistics(companies, pubs, as_of),
-                                         guard=store.exists("canton_statistics"),
-                                         description=TABLE_DESCRIPTIONS["canton_statistics"]))
-    run_together(*steps)
-
-
-def _refresh_overview(store: TableStore, as_of: dt.date, touched: DataFrame | None, companies: DataFrame,
-                      pubs: DataFrame) -> None:
-    old = store.read("company_overview")
-    if touched is None or old is None:
-        fresh = gold.build_company_overview(companies, pubs, as_of)
-    else:
-        kept = _null_safe_semi(old, touched, "company_uid", "left_anti")
-        fresh = rederive_overview(kept, as_of).unionByName(gold.build_company_overview(
-            _null_safe_semi(companies, touched, "company_uid"), _null_safe_semi(pubs, touched, "company_uid"),
-            as_of))
-    store.write("company_overview", fresh, guard=old is not None, description=TABLE_DESCRIPTIONS["company_overview"])
-
-
-def _refresh_activity(store: TableStore, as_of: dt.date, touched: DataFrame | None, companies: DataFrame,
-                      pubs: DataFrame, muts: DataFrame) -> None:
-    old = store.read("company_activity")
-    if touched is None or old is None:
-        fresh = gold.build_company_activity(companies, pubs, muts, as_of)
-    else:
-        kept = _null_safe_semi(old, touched, "company_uid", "left_anti")
-        fresh = rederive_activity(kept, as_of).unionByName(gold.build_company_activity(
-            _null_safe_semi(companies, touched, "company_uid"), _null_safe_semi(pubs, touched, "company_uid"),
-            _null_safe_semi(muts, touched, "company_uid"), as_of))
-    store.write("company_activity", fresh, guard=old is not None, description=TABLE_DESCRIPTIONS["company_activity"])
+    def inputs(table: str) -> tuple[list[int] | None, Sequence[DataFrame]]:
+        """Buckets of ``table`` to build, and what to build them from."""
+        if touched is None or not store.exists(table) or not store.manifest(table):
+            return None, touched_tables(store, None)
+        return touched, tables or touched_tables(store, touched)
+
+    def company_mart(table: str, build: Callable[..., DataFrame], rederive: Callable[..., DataFrame]) -> None:
+        only, (companies, pubs, muts) = inputs(table)
+        if only is not None and store.manifest(table)["note"] != str(as_of):
+            others = [int(n) for n in store.manifest(table)["folders"] if int(n) not in only]
+            fresh = rederive(store.read(table, buckets=others), as_of).unionByName(build(companies, pubs, muts))
+            _write(store, table, fresh, [*only, *others], str(as_of))
+        elif only != []:
+            _write(store, table, build(companies, pubs, muts), only, str(as_of))
+
+    def cantons() -> None:
+        only, (companies, pubs, _) = inputs(CONTRIBUTIONS)
+        if only != []:
+            companies = companies.withColumn("_bucket", store.bucket_of("company_uid"))
+            _write(store, CONTRIBUTIONS, gold.canton_contributions(companies, pubs, by=["_bucket"]), only)
+        store.write("canton_statistics", gold.sum_canton_contributions(store.read(CONTRIBUTIONS), as_of),
+                    guard=store.exists("canton_statistics"), description=TABLE_DESCRIPTIONS["canton_statistics"])
+
+    steps = {
+        "company_overview": lambda: company_mart(
+            "company_overview", lambda c, p, m: gold.build_company_overview(c, p, as_of), rederive_overview),
+        "company_activity": lambda: company_mart(
+            "company_activity", lambda c, p, m: gold.build_company_activity(c, p, m, as_of), rederive_activity),
+        "canton_statistics": cantons,
+    }
+    run_together(*[steps[mart] for mart in marts])
 
 
 def rederive_overview(overview: DataFrame, as_of: dt.date) -> DataFrame:
@@ -288,7 +275,8 @@ def literal_refresh(spark: SparkSession, store: TableStore, bronze: DataFrame, a
                            ["company_uid", "shab_id", "mutation_type_id"])
     store.write("mutations", merge_upsert(store.read("mutations"), mut_src,
                                           ["company_uid", "shab_id", "mutation_type_id"], keep))
-    _write_gold(store, as_of)
+    store.plan_buckets(store.read("raw").count())
+    refresh_gold(store, as_of)
     return row_counts(store, ALL_TABLES)
 
 
@@ -315,13 +303,15 @@ def batched_backfill(spark: SparkSession, bronze: DataFrame, store: TableStore,
     # row per month); each month's batch is then read with a filter on the
     # load time, which prunes when the log is partitioned by load date.
     per_month = {r[0]: r[1] for r in bronze.groupBy(month.alias("m")).count().collect()}
+    store.plan_buckets(sum(per_month.values()))
     rows = []
 
-    def finish(m: dt.date, touched: DataFrame, batch: DataFrame, tables: Sequence[DataFrame]) -> None:
+    def finish(m: dt.date, touched: list[int], batch: DataFrame, companies: DataFrame,
+               tables: Sequence[DataFrame]) -> None:
         refresh_gold(store, as_of, touched, tables=tables)
         # Raw grows by exactly this month's batch, so a running total avoids recounting all of raw.
         raw_rows = batch.count() + (rows[-1][2] if rows else 0)
-        rows.append((m, per_month[m], raw_rows, tables[0].count()))
+        rows.append((m, per_month[m], raw_rows, companies.count()))
 
     # Stored versions never change, so a month's marts are refreshed from
     # its own silver versions while the next month's silver is folded in.
@@ -337,8 +327,11 @@ def batched_backfill(spark: SparkSession, bronze: DataFrame, store: TableStore,
             result = refresh_silver(spark, store, batch, f"{m:%Y%m}")
             if marts:
                 marts.result()
+            first = marts is None
             marts = pool.submit(finish, m, result.touched, store.read_batch("raw", result.batch_id),
-                                [store.read(t) for t in SILVER_TABLES[1:]])
+                                store.read("companies"), touched_tables(store, result.touched))
+            if first:  # builds the marts from all that is stored
+                marts.result()
         if marts:
             marts.result()
     return spark.createDataFrame(rows, "batch_month date, deliveries bigint, raw_rows bigint, companies bigint")

@@ -6,6 +6,10 @@ Layout under the store root:
   version is written next to the old one and becomes current only once
   Spark's job commit has written its ``_SUCCESS`` marker, so a reader never
   sees a half-written table and a table can be rebuilt from itself.
+- ``<table>/buckets/<version>/_bucket=<n>/`` – rows of a bucketed table whose
+  company falls into bucket ``n``. Its ``v<version>`` folder only holds a
+  manifest (``_buckets.json``) that names the current folder of each bucket, so
+  a batch writes the buckets of its own companies and leaves all others alone.
 - ``<table>/batches/batch_id=<id>/version=<version>/`` – appended tables
   (raw). A batch that is written again gets a new version, which replaces the
   earlier one as soon as it is committed. A version ending in ``-all`` replaces
@@ -29,7 +33,7 @@ import json
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,6 +46,10 @@ class DuplicateKeys(ValueError):
     """An upsert source that holds a key more than once."""
 
 
+#: Deliveries of a new store's first load for each bucket of its tables, and the most buckets.
+DELIVERIES_PER_BUCKET = 250_000
+MAX_BUCKETS = 4096
+
 #: Ending of a batch version that replaces every earlier batch of its table.
 REPLACES_ALL = "-all"
 
@@ -113,15 +121,19 @@ def with_descriptions(df: DataFrame, columns: dict[str, str]) -> DataFrame:
 class TableStore:
     """Parquet tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+        """``buckets`` is the number of buckets of a new store, by default chosen at its first load."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self._wanted_buckets = buckets
+        self._planned_buckets: int | None = None
         # This instance is the store's only writer, so locations and schemas
         # are remembered after the first lookup and updated on every write
         # instead of listing folders again.
         self._current: dict[str, str | None] = {}
         self._batches: dict[str, dict[str, str]] = {}
         self._schemas: dict[str, StructType | None] = {}
+        self._manifests: dict[str, dict | None] = {}
         self._descriptions: dict[str, str] = {}
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
@@ -129,7 +141,7 @@ class TableStore:
 
     def look_again(self) -> None:
         """Forget remembered locations, so that what another writer has stored since is seen."""
-        for known in (self._current, self._batches, self._schemas, self._descriptions):
+        for known in (self._current, self._batches, self._schemas, self._manifests, self._descriptions):
             known.clear()
 
     # -- file system helpers ---------------------------------------------
@@ -196,10 +208,11 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return bool(self.batches(table)) or self.current_path(table) is not None
 
-    def read(self, table: str, internal: bool = False) -> DataFrame | None:
+    def read(self, table: str, internal: bool = False, buckets: Sequence[int] | None = None) -> DataFrame | None:
         """The current content of a table, or None when it was never written.
 
-        ``internal`` includes the ``__`` columns.
+        ``internal`` includes the ``__`` columns. ``buckets`` limits a bucketed
+        table to the files of these buckets.
         """
         batches = self.batches(table)
         if batches:
@@ -207,9 +220,15 @@ class TableStore:
         path = self.current_path(table)
         if path is None:
             return None
-        known = self._schemas.get(table)
-        df = (self.spark.read.schema(known) if known else self.spark.read).parquet(path)
-        self._schemas[table] = df.schema
+        manifest = self.manifest(table)
+        if manifest:
+            folders = [folder for n, folder in manifest["folders"].items() if buckets is None or int(n) in buckets]
+            reader = self.spark.read.schema(StructType.fromJson(manifest["schema"]))
+            df = reader.parquet(*folders) if folders else reader.parquet(manifest["latest"]).where("false").drop("_bucket")
+        else:
+            known = self._schemas.get(table)
+            df = (self.spark.read.schema(known) if known else self.spark.read).parquet(path)
+            self._schemas[table] = df.schema
         return df if internal else df.drop(*[c for c in df.columns if c.startswith("__")])
 
     def schema(self, table: str) -> StructType | None:
@@ -239,6 +258,76 @@ class TableStore:
             self.describe(table, description)
         return path
 
+    # -- bucketed tables --------------------------------------------------
+
+    def plan_buckets(self, deliveries: int) -> None:
+        """Fix the number of buckets of a new store by the size of its first load.
+
+        The number holds for all tables and for the life of the store, so a store
+        that starts small and is to grow large is created with ``buckets``.
+        """
+        path = f"{self.root}/_bucket_count"
+        if not self._exists(path):
+            wanted = self._wanted_buckets or min(MAX_BUCKETS, 1 + deliveries // DELIVERIES_PER_BUCKET)
+            self._write_text(path, str(wanted))
+        self._planned_buckets = int(self._read_text(path))
+
+    @property
+    def bucket_count(self) -> int:
+        if self._planned_buckets is None:
+            self.plan_buckets(0)
+        return self._planned_buckets
+
+    def bucket_of(self, company: str) -> Column:
+        """Bucket number of a company key; companies without one share a bucket."""
+        return F.pmod(F.xxhash64(company), F.lit(self.bucket_count)).cast("int")
+
+    def buckets_in(self, df: DataFrame, company: str) -> list[int]:
+        """Numbers of the buckets that the companies of ``df`` fall into."""
+        return sorted(row[0] for row in df.select(self.bucket_of(company)).distinct().collect())
+
+    def manifest(self, table: str) -> dict | None:
+        """Where the buckets of a table's current version lie; None if it is not bucketed."""
+        path = self.current_path(table)
+        if path not in self._manifests:
+            file = f"{path}/_buckets.json"
+            self._manifests[path] = json.loads(self._read_text(file)) if path and self._exists(file) else None
+        return self._manifests[path]
+
+    def write_buckets(self, table: str, df: DataFrame, only: Sequence[int] | None = None, note: str = "",
+                      description: str | None = None) -> None:
+        """Store ``df`` as the content of the buckets ``only`` (default: of the whole table).
+
+        The bucket follows from ``company_uid``, or is given as a column
+        ``_bucket``. The files of other buckets stay as they are. The new
+        manifest, which also keeps ``note``, makes the change current as a
+        whole; a write that replaces some buckets is refused when its columns
+        differ from the table's.
+        """
+        old = self.manifest(table) if only is not None else None
+        content = df.drop("_bucket")
+        if old:
+            schema_guard(content, StructType.fromJson(old["schema"]))
+        current = self.current_path(table)
+        version = self._next_version(current and current.rsplit("/", 1)[1])
+        folder = f"{self.path(table)}/buckets/{version}"
+        if "_bucket" not in df.columns:
+            df = df.withColumn("_bucket", self.bucket_of("company_uid"))
+        if self.bucket_count > 1:
+            df = df.hint("rebalance", "_bucket")
+        df.write.partitionBy("_bucket").parquet(folder)
+        folders = {n: path for n, path in old["folders"].items() if int(n) not in only} if old else {}
+        folders |= {name.removeprefix("_bucket="): f"{folder}/{name}" for name in self._list(folder)
+                    if name.startswith("_bucket=")}
+        manifest = {"schema": content.schema.jsonValue(), "folders": folders, "latest": folder, "note": note}
+        path = f"{self.path(table)}/{version}"
+        self._write_text(f"{path}/_buckets.json", json.dumps(manifest))
+        self._write_text(f"{path}/_SUCCESS", "")
+        self._manifests[path] = manifest
+        self._current[table] = path
+        if description is not None:
+            self.describe(table, description)
+
     # -- appended tables --------------------------------------------------
 
     def batches(self, table: str) -> dict[str, str]:

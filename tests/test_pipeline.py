@@ -143,3 +143,51 @@ def test_changed_description_replaces_the_earlier(spark, scratch):
     for text in ("first", "second", "second"):
         store.describe("t", text)
     assert [r.description for r in TableStore(spark, store.root).description("t").collect()] == ["second"]
+
+
+def test_a_batch_writes_only_the_buckets_of_its_companies(spark, scratch):
+    log = bronze(spark, ROWS)
+    store = TableStore(spark, f"{scratch}/buckets", buckets=16)
+    done = pipeline.refresh_silver(spark, store, bronze(spark, ROWS[:2] + ROWS[4:]), "1")
+    pipeline.refresh_gold(store, AS_OF, done.touched)
+    bucketed = ["companies", "publications", "mutations", "company_overview", "company_activity", pipeline.CONTRIBUTIONS]
+    before = {t: store.manifest(t)["folders"] for t in bucketed}
+    done = pipeline.refresh_silver(spark, store, bronze(spark, ROWS[3:4]), "2")
+    pipeline.refresh_gold(store, AS_OF, done.touched)
+    assert len(done.touched) == 1
+    for t in bucketed:
+        after = TableStore(spark, store.root).manifest(t)["folders"]
+        assert {n: f for n, f in after.items() if int(n) not in done.touched} == \
+            {n: f for n, f in before[t].items() if int(n) not in done.touched}
+    done = pipeline.refresh_silver(spark, store, bronze(spark, ROWS[2:3]), "3")
+    pipeline.refresh_gold(store, AS_OF, done.touched)
+    full = TableStore(spark, f"{scratch}/full", buckets=3)
+    pipeline.full_rebuild(spark, log, full, AS_OF)
+    assert tables(store) == tables(full)
+
+
+def test_canton_figures_take_back_what_a_company_added(spark, scratch):
+    store = TableStore(spark, f"{scratch}/cantons", buckets=8)
+
+    def load(rows, as_of=AS_OF):
+        done = pipeline.refresh_silver(spark, store, bronze(spark, rows), "1")
+        pipeline.refresh_gold(store, as_of, done.touched)
+        return {r.canton: (r.total_companies, r.active_companies, r.total_publications, r.first_activity_date,
+                           r.active_months) for r in store.read("canton_statistics").collect()}
+
+    both = load(ROWS[:2] + ROWS[3:4])
+    assert both == {"ZH": (1, 0, 1, dt.date(2024, 1, 1), 1), "BE": (1, 0, 1, dt.date(2024, 9, 1), 1),
+                    "VD": (1, 1, 1, dt.date(2025, 2, 1), 1)}
+    # The batch is delivered again without the first company.
+    assert load(ROWS[3:4]) == {"VD": both["VD"]}
+
+
+def test_marts_follow_the_reporting_date(spark, scratch):
+    log = bronze(spark, ROWS)
+    store = TableStore(spark, f"{scratch}/dates", buckets=8)
+    done = pipeline.refresh_silver(spark, store, log, "1")
+    pipeline.refresh_gold(store, dt.date(2025, 2, 10), done.touched)
+    pipeline.refresh_gold(store, AS_OF, [])
+    full = TableStore(spark, f"{scratch}/full", buckets=2)
+    pipeline.full_rebuild(spark, log, full, AS_OF)
+    assert tables(store) == tables(full)
