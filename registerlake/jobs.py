@@ -16,7 +16,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registerlake.plans import analyses, classify, companies, deliveries, quality
+from registerlake.plans import analyses, cantons, classify, companies, deliveries, quality
 from registerlake.plans import pipeline, publish, scheduled, search
 from registerlake.plans import raw as raw_plan
 from registerlake.plans import silver as silver_plan
@@ -552,6 +552,29 @@ def company_search(spark: SparkSession, data_dir: str, query: str = "Entwicklung
     return search.search_companies(store, query)
 
 
+# -- studies of cantons ------------------------------------------------------
+
+def canton_migration_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many companies move from one canton to another, per year."""
+    return cantons.migration_flows(register_once(spark, data_dir).publications)
+
+
+def canton_density_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New companies per 1,000 residents, per canton and registration year."""
+    t = register(spark, data_dir)
+    return cantons.density_trend(t.companies, t.publications, spark.read.parquet(table_path(data_dir, "canton_population")))
+
+
+def rolling_notice_companies(spark: SparkSession, data_dir: str, as_of=None, months: int = 12,
+                             store_root: str | None = None) -> DataFrame:
+    """Different companies with notices in any run of months, from summaries kept up to date batch by batch."""
+    t = register(spark, data_dir, as_of)
+    store = _store(spark, "rolling", store_root)
+    for name, batch in zip(("initial", "next"), _split(t)):
+        cantons.refresh_summaries(store, pipeline.refresh_silver(spark, store, batch, name).touched)
+    return cantons.rolling_companies(store, t.as_of, months)
+
+
 # -- open-ended analyses -----------------------------------------------------
 
 def ownership_mapping(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,10 +129,20 @@ def refresh_silver(spark: SparkSession, store: TableStore, batch: DataFrame, bat
     equals a full rebuild over all batches, and the files of other buckets
     stay as they are.
     """
-    replay = store.was_started(batch_id)
-    store.mark_started(batch_id)
+    append_raw(store, batch, batch_id)
+    return fold_batch(spark, store, batch_id)
+
+
+def append_raw(store: TableStore, batch: DataFrame, batch_id: str) -> None:
+    """The first half of ``refresh_silver``: raw rows wait in the store until ``fold_batch`` takes them up."""
     store.append_batch("raw", build_raw_versions(batch), batch_id, "_loaded_at",
                        guard=store.exists("raw"))
+
+
+def fold_batch(spark: SparkSession, store: TableStore, batch_id: str) -> RefreshResult:
+    """The second half of ``refresh_silver``; raw rows of batches that wait for their own turn are left out."""
+    replay = store.was_started(batch_id)
+    store.mark_started(batch_id)
     batch_raw = store.read_batch("raw", batch_id).select(*RAW_COLUMNS)
     first = not (store.exists("companies") and store.exists("publications") and store.exists("mutations"))
     if first:
@@ -146,7 +156,7 @@ def refresh_silver(spark: SparkSession, store: TableStore, batch: DataFrame, bat
     if merges:
         source = batch_raw
     else:
-        source = store.read("raw").select(*RAW_COLUMNS)
+        source = store.read_started("raw").select(*RAW_COLUMNS)
         source = source if first else source.where(store.bucket_of("uid").isin(touched))
     only = None if first else touched
 
@@ -304,32 +314,39 @@ def batched_backfill(spark: SparkSession, bronze: DataFrame, store: TableStore,
     # load time, which prunes when the log is partitioned by load date.
     per_month = {r[0]: r[1] for r in bronze.groupBy(month.alias("m")).count().collect()}
     store.plan_buckets(sum(per_month.values()))
+    months = sorted(per_month)
     rows = []
 
-    def finish(m: dt.date, touched: list[int], batch: DataFrame, companies: DataFrame,
-               tables: Sequence[DataFrame]) -> None:
-        refresh_gold(store, as_of, touched, tables=tables)
+    def extract(m: dt.date) -> None:
+        start = dt.datetime(m.year, m.month, 1)
+        end = dt.datetime(m.year + (m.month == 12), m.month % 12 + 1, 1)
+        # A plain range on the load time is pushed to the Parquet scan
+        # (row-group statistics, partition pruning); a function of the
+        # column would not be.
+        append_raw(store, bronze.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end))),
+                   f"{m:%Y%m}")
+
+    def finish(m: dt.date, touched: list[int], companies: DataFrame, tables: Sequence[DataFrame]) -> None:
+        _, raw_rows, company_rows = run_together(
+            lambda: refresh_gold(store, as_of, touched, tables=tables),
+            store.read_batch("raw", f"{m:%Y%m}").count, companies.count)
         # Raw grows by exactly this month's batch, so a running total avoids recounting all of raw.
-        raw_rows = batch.count() + (rows[-1][2] if rows else 0)
-        rows.append((m, per_month[m], raw_rows, companies.count()))
+        rows.append((m, per_month[m], raw_rows + (rows[-1][2] if rows else 0), company_rows))
 
-    # Stored versions never change, so a month's marts are refreshed from
-    # its own silver versions while the next month's silver is folded in.
-    with ThreadPoolExecutor(max_workers=1) as pool:
+    # Three months are under way at a time: while one is folded into silver, the
+    # next is extracted and the marts take up the one before. Stored versions
+    # never change, so the marts read exactly their own month's state.
+    with ThreadPoolExecutor(max_workers=1) as extracting, ThreadPoolExecutor(max_workers=1) as finishing:
+        ahead = extracting.submit(extract, months[0]) if months else None
         marts = None
-        for m in sorted(per_month):
-            start = dt.datetime(m.year, m.month, 1)
-            end = dt.datetime(m.year + (m.month == 12), m.month % 12 + 1, 1)
-            # A plain range on the load time is pushed to the Parquet scan
-            # (row-group statistics, partition pruning); a function of the
-            # column would not be.
-            batch = bronze.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end)))
-            result = refresh_silver(spark, store, batch, f"{m:%Y%m}")
+        for m, following in zip(months, [*months[1:], None]):
+            ahead.result()
+            ahead = following and extracting.submit(extract, following)
+            touched = fold_batch(spark, store, f"{m:%Y%m}").touched
+            first = marts is None
             if marts:
                 marts.result()
-            first = marts is None
-            marts = pool.submit(finish, m, result.touched, store.read_batch("raw", result.batch_id),
-                                store.read("companies"), touched_tables(store, result.touched))
+            marts = finishing.submit(finish, m, touched, store.read("companies"), touched_tables(store, touched))
             if first:  # builds the marts from all that is stored
                 marts.result()
         if marts:

@@ -400,6 +400,12 @@ class TableStore:
         """Whether a batch ever began changing the store (so this is a replay)."""
         return self._exists(f"{self.root}/_batch_log/{batch_id}")
 
+    def read_started(self, table: str) -> DataFrame:
+        """Rows of an appended table's batches that have begun changing the store."""
+        started = self._list(f"{self.root}/_batch_log")
+        batches = self.batches(table).copy()
+        return self._read_batches(table, [path for batch_id, path in batches.items() if batch_id in started])
+
     # -- descriptions -----------------------------------------------------
 
     def describe(self, table: str, text: str) -> None:

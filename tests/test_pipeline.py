@@ -191,3 +191,12 @@ def test_marts_follow_the_reporting_date(spark, scratch):
     full = TableStore(spark, f"{scratch}/full", buckets=2)
     pipeline.full_rebuild(spark, log, full, AS_OF)
     assert tables(store) == tables(full)
+
+
+def test_raw_rows_of_a_waiting_batch_count_once(spark, scratch):
+    store = TableStore(spark, f"{scratch}/waiting", buckets=4)
+    pipeline.append_raw(store, bronze(spark, ROWS[:1]), "1")
+    pipeline.append_raw(store, bronze(spark, ROWS[1:2]), "2")
+    for batch_id in ("1", "1", "2"):
+        pipeline.fold_batch(spark, store, batch_id)
+    assert [r.source_duplicate_count for r in store.read("companies").collect()] == [2]
