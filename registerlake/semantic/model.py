@@ -181,8 +181,10 @@ class SemanticView:
         owners: dict[str, list[Metric]] = {}
         for m in base:
             owners.setdefault(m.table, []).append(m)
-        dim_names = [d.name for d in dims]
-        parts = [self._aggregate_owner(owner, ms, dims, filters, as_of) for owner, ms in owners.items()]
+        # Dimensions of two tables that share a name carry their table's name in the result.
+        names = [d.name for d in dims]
+        dim_names = [d.name if names.count(d.name) == 1 else f"{d.table}_{d.name}" for d in dims]
+        parts = [self._aggregate_owner(owner, ms, dict(zip(dim_names, dims)), filters, as_of) for owner, ms in owners.items()]
         result = parts[0]
         for p in parts[1:]:
             result = _full_join(result, p, dim_names)
@@ -220,8 +222,10 @@ class SemanticView:
         for i, rel in enumerate(path):
             last = i == len(path) - 1
             parent = self.rows(rel.parent, as_of, [m.name for m in members] if last else [])
-            wanted = [m.name for m in members] if last else [c for c, _ in path[i + 1].columns]
-            wanted = [n for n in dict.fromkeys(wanted) if n not in current.columns]
+            if last:
+                wanted = [F.col(m.name).alias(_attached(m)) for m in members]
+            else:
+                wanted = [F.col(c) for c, _ in path[i + 1].columns if c not in current.columns]
             keys = [f"_k{j}" for j in range(len(rel.columns))]
             right = parent.select(*[F.col(p).alias(k) for k, (_, p) in zip(keys, rel.columns)], *wanted)
             cond = None
@@ -240,21 +244,23 @@ class SemanticView:
         rel = path[0]
         finer = self.rows(table, as_of, [m.name for m in members])
         bridge = finer.select(*[F.col(c).alias(f"_b{j}") for j, (c, _) in enumerate(rel.columns)],
-                              *[F.col(m.name).alias(m.name) for m in members]).distinct()
+                              *[F.col(m.name).alias(_attached(m)) for m in members]).distinct()
         cond = None
         for j, (_, p) in enumerate(rel.columns):
             e = rows[p] == bridge[f"_b{j}"]
             cond = e if cond is None else cond & e
-        out = rows.drop(*[m.name for m in members if m.name in rows.columns])
-        return out.join(bridge, on=cond, how="left").drop(*[f"_b{j}" for j in range(len(rel.columns))])
+        return rows.join(bridge, on=cond, how="left").drop(*[f"_b{j}" for j in range(len(rel.columns))])
 
-    def _aggregate_owner(self, owner: str, metrics: list[Metric], dims: list[Member],
+    def _aggregate_owner(self, owner: str, metrics: list[Metric], dims: dict[str, Member],
                          filters: list[tuple[Member, object]], as_of: dt.date) -> DataFrame:
-        needed = dims + [m for m, _ in filters]
+        def place(m: Member) -> str:
+            return m.name if m.table == owner else _attached(m)
+
+        needed = list({(m.table, m.name): m for m in [*dims.values(), *[m for m, _ in filters]]}.values())
         rows = self.rows(owner, as_of, [m.name for m in needed if m.table == owner])
         rows = self._attach(owner, rows, needed, as_of)
         for member, value in filters:
-            c = F.col(member.name)
+            c = F.col(place(member))
             if callable(value):
                 rows = rows.where(value(c))
             elif isinstance(value, (list, tuple, set)):
@@ -264,17 +270,22 @@ class SemanticView:
         key = self.table(owner).key
         if any(m.table != owner and self._up_path(owner, m.table) is None for m, _ in filters):
             # A filter on a finer table may match one owner row several times.
-            rows = rows.dropDuplicates(list(dict.fromkeys([*key, *[d.name for d in dims]])))
+            rows = rows.dropDuplicates(list(dict.fromkeys([*key, *[place(d) for d in dims.values()]])))
         # Owner rows are unique per owner key within each group, so a distinct
         # count of the key is a plain count, which avoids one row copy per
         # distinct aggregate.
         unique = len(key) == 1
         aggs = [_aggregate(m, as_of, key[0] if unique else None).alias(m.name) for m in metrics]
         if dims:
-            return rows.groupBy(*[d.name for d in dims]).agg(*aggs)
+            return rows.groupBy(*[F.col(place(d)).alias(name) for name, d in dims.items()]).agg(*aggs)
         return rows.agg(*aggs)
 
 
+def _attached(m: Member) -> str:
+    """Column of a member on the rows of another table, which may have a column of its name."""
+    return f"{m.table}__{m.name}"
+
+
 def _base_metrics(view: SemanticView, wanted: list[Metric]) -> list[Metric]:
     out: dict[str, Metric] = {}
 

@@ -21,7 +21,7 @@ from registerlake.semantic.model import Member, Metric, Relationship, SemanticVi
 
 COMPANIES = SemTable("companies", ("company_uid",), ("business_entities", "firms", "organizations"))
 PUBLICATIONS = SemTable("publications", ("company_uid", "shab_id"),
-                        ("shab_records", "gazette_entries", "official_notices"))
+                        ("shab_records", "gazette_entries", "business_announcements", "official_notices"))
 MUTATIONS = SemTable("mutations", ("company_uid", "shab_id", "mutation_type_id"),
                      ("business_changes", "company_modifications", "corporate_events", "mutations"))
 LEGAL_FORMS = SemTable("legal_forms", ("legal_form_id",), ("entity_types", "business_forms", "corporate_structures"))
@@ -139,20 +139,23 @@ def publication_activity_view(silver: Mapping[str, DataFrame]) -> SemanticView:
     """Notices linked to companies: notice counts by time, canton and activity."""
     p = "publications"
     members = [
-        Member(p, "shab_id", col("shab_id"), ("publication_id", "gazette_id", "announcement_id"), kind="fact"),
+        Member(p, "shab_id", col("shab_id"), ("publication_id", "gazette_id", "announcement_id", "notice_id"),
+               kind="fact"),
         Member(p, "days_since_publication", lambda a: days_since("shab_date", a),
-               ("publication_age", "days_ago"), kind="fact"),
+               ("publication_age", "publication_age_days", "days_ago", "notice_age"), kind="fact"),
         *_company_dims("company_uid", "company_name", "is_active"),
         Member(p, "company_uid", col("company_uid"), ("business_id", "entity_reference")),
         _canton_dim(p),
-        Member(p, "publication_year", lambda a: F.year("shab_date"), ("announcement_year", "gazette_year")),
-        Member(p, "publication_quarter", lambda a: F.quarter("shab_date"), ("announcement_quarter",)),
-        Member(p, "publication_month", lambda a: F.month("shab_date"), ("announcement_month",)),
-        Member(p, "shab_date", col("shab_date"), ("publication_date", "announcement_date", "gazette_date")),
+        Member(p, "publication_year", lambda a: F.year("shab_date"), ("announcement_year", "gazette_year", "notice_year")),
+        Member(p, "publication_quarter", lambda a: F.quarter("shab_date"),
+               ("announcement_quarter", "quarter", "period", "q")),
+        Member(p, "publication_month", lambda a: F.month("shab_date"), ("announcement_month", "month")),
+        Member(p, "shab_date", col("shab_date"), ("publication_date", "announcement_date", "gazette_date", "notice_date")),
         Member(p, "activity_type", lambda a: activity_type("publication_message"),
-               ("publication_type", "event_type", "activity_category")),
+               ("publication_type", "event_type", "business_activity", "change_type", "event_category",
+                "activity_category")),
         Member(p, "recency_bucket", lambda a: recency_bucket("shab_date", a),
-               ("recency", "time_category", "age_group")),
+               ("recency", "time_category", "age_group", "freshness")),
     ]
 
     def kind(label):
@@ -161,21 +164,32 @@ def publication_activity_view(silver: Mapping[str, DataFrame]) -> SemanticView:
     this_quarter = (lambda a: (F.year("shab_date") == F.year(F.lit(a))) &
                     (F.quarter("shab_date") == F.quarter(F.lit(a))))
     metrics = [
-        _n(p, "total_publications", "shab_id", synonyms=("publication_count", "announcement_count")),
-        _n(p, "recent_publications", "shab_id", _recent("shab_date"), ("recent_announcements",)),
-        _n(p, "this_year_publications", "shab_id", _same_year("shab_date"), ("annual_publications",)),
-        _n(p, "this_quarter_publications", "shab_id", this_quarter, ("quarterly_publications",)),
+        _n(p, "total_publications", "shab_id",
+           synonyms=("publication_count", "announcement_count", "gazette_entries", "total_notices")),
+        _n(p, "recent_publications", "shab_id", _recent("shab_date"),
+           ("recent_announcements", "monthly_publications", "recent_activity", "last_month_notices")),
+        _n(p, "this_year_publications", "shab_id", _same_year("shab_date"),
+           ("annual_publications", "yearly_activity", "current_year_notices")),
+        _n(p, "this_quarter_publications", "shab_id", this_quarter,
+           ("quarterly_publications", "current_quarter_activity")),
         _u(p, "publishing_companies"),
         Metric(p, "average_publications_per_company", "ratio",
-               parts=("total_publications", "publishing_companies"), synonyms=("publication_frequency",)),
-        _n(p, "company_formations", "shab_id", kind("Formation"), ("new_companies", "formations")),
-        _n(p, "company_dissolutions", "shab_id", kind("Dissolution"), ("dissolutions", "closures")),
+               parts=("total_publications", "publishing_companies"),
+               synonyms=("publication_frequency", "activity_ratio", "average_activity")),
+        _n(p, "company_formations", "shab_id", kind("Formation"),
+           ("new_businesses", "incorporations", "startups", "new_companies", "formations")),
+        _n(p, "company_dissolutions", "shab_id", kind("Dissolution"),
+           ("business_closures", "liquidations", "terminations", "company_closures", "dissolutions", "closures")),
         Metric(p, "net_company_formation", "difference", parts=("company_formations", "company_dissolutions"),
-               synonyms=("net_formations",)),
-        _n(p, "capital_changes", "shab_id", kind("Capital Change"), ("capital_events",)),
-        _n(p, "address_changes", "shab_id", kind("Address Change"), ("relocations",)),
-        _n(p, "management_changes", "shab_id", kind("Management Change"), ("leadership_changes",)),
-        Metric(p, "unique_cantons", "distinct", col("registry_office_canton"), synonyms=("canton_count",)),
+               synonyms=("business_growth", "net_incorporations", "net_business_creation", "net_formations")),
+        _n(p, "capital_changes", "shab_id", kind("Capital Change"),
+           ("capital_modifications", "capital_events", "financial_changes")),
+        _n(p, "address_changes", "shab_id", kind("Address Change"),
+           ("location_changes", "address_modifications", "relocation_events", "relocations")),
+        _n(p, "management_changes", "shab_id", kind("Management Change"),
+           ("leadership_changes", "administration_changes", "governance_changes")),
+        Metric(p, "unique_cantons", "distinct", col("registry_office_canton"),
+               synonyms=("canton_count", "regional_coverage", "geographic_spread")),
     ]
     return SemanticView("sem_publication_activity", [COMPANIES, PUBLICATIONS], [NOTICE_TO_COMPANY],
                         members, metrics, {"companies": silver["companies"], "publications": silver["publications"]})
@@ -256,28 +270,35 @@ def geographic_analysis_view(silver: Mapping[str, DataFrame]) -> SemanticView:
 
     metrics = [
         _u(c, "total_companies", synonyms=("company_count", "business_count", "entity_count")),
-        _u(c, "active_companies", _is("is_active", True), ("operational_companies", "active_entities")),
-        Metric(c, "unique_towns", "distinct", col("address_town"), synonyms=("town_count", "municipality_count")),
-        Metric(c, "unique_zip_codes", "distinct", col("address_zip_code"), synonyms=("zip_code_count",)),
+        _u(c, "active_companies", _is("is_active", True),
+           ("operational_companies", "current_businesses", "active_entities")),
+        Metric(c, "unique_towns", "distinct", col("address_town"),
+               synonyms=("city_count", "municipality_count", "location_count", "town_count")),
+        Metric(c, "unique_zip_codes", "distinct", col("address_zip_code"),
+               synonyms=("postal_code_count", "zip_count", "plz_count", "zip_code_count")),
         Metric(c, "companies_per_town", "ratio", parts=("total_companies", "unique_towns"),
-               synonyms=("town_density",)),
-        Metric(p, "unique_cantons", "distinct", col("registry_office_canton"), synonyms=("canton_count",)),
-        _n(p, "total_publications", "shab_id", synonyms=("publication_count", "announcement_count")),
+               synonyms=("business_density_per_town", "companies_per_municipality", "town_density")),
+        Metric(p, "unique_cantons", "distinct", col("registry_office_canton"),
+               synonyms=("canton_count", "regional_coverage", "state_count")),
+        _n(p, "total_publications", "shab_id", synonyms=("publication_count", "announcement_count", "gazette_entries")),
         Metric(p, "publications_per_canton", "ratio", parts=("total_publications", "unique_cantons"),
-               synonyms=("canton_publication_density",)),
-        _n(p, "german_region_activity", "shab_id", region(language_region, "German"), ("german_activity",)),
-        _n(p, "french_region_activity", "shab_id", region(language_region, "French"), ("french_activity",)),
-        _n(p, "italian_region_activity", "shab_id", region(language_region, "Italian"), ("italian_activity",)),
+               synonyms=("activity_per_canton", "regional_activity_density", "canton_publication_density")),
+        _n(p, "german_region_activity", "shab_id", region(language_region, "German"),
+           ("german_speaking_activity", "deutschschweiz_activity", "german_activity")),
+        _n(p, "french_region_activity", "shab_id", region(language_region, "French"),
+           ("french_speaking_activity", "suisse_romande_activity", "french_activity")),
+        _n(p, "italian_region_activity", "shab_id", region(language_region, "Italian"),
+           ("italian_speaking_activity", "ticino_activity", "italian_activity")),
         _n(p, "major_centers_activity", "shab_id", region(economic_region, "Major Economic Centers"),
-           ("major_center_activity",)),
+           ("financial_centers_activity", "major_cities_activity", "major_center_activity")),
         _n(p, "regional_centers_activity", "shab_id", region(economic_region, "Regional Centers"),
-           ("regional_center_activity",)),
+           ("medium_cities_activity", "regional_hubs_activity", "regional_center_activity")),
         _n(p, "alpine_cantons_activity", "shab_id", region(economic_region, "Alpine Cantons"),
-           ("alpine_activity",)),
+           ("mountain_regions_activity", "rural_activity", "alpine_activity")),
         _n(p, "concentrated_publications", "shab_id", _in("registry_office_canton", K.CONCENTRATION_CANTONS)),
         Metric(p, "activity_concentration_ratio", "ratio",
                parts=("concentrated_publications", "total_publications"), factor=100,
-               synonyms=("concentration_ratio",)),
+               synonyms=("top_cantons_concentration", "regional_concentration", "concentration_ratio")),
     ]
     return SemanticView("sem_geographic_analysis", [COMPANIES, PUBLICATIONS], [NOTICE_TO_COMPANY], members,
                         metrics, {"companies": silver["companies"], "publications": silver["publications"]})
@@ -297,8 +318,12 @@ def company_types_by_canton_view(silver: Mapping[str, DataFrame]) -> SemanticVie
         Member(c, "liability_type", lambda a: liability_type("legal_form_id"),
                ("liability_structure", "risk_profile", "liability_classification")),
         _registration_year(),
+        Member(lf, "legal_form_id", col("legal_form_id"), ("form_id", "type_id", "structure_id")),
         Member(lf, "legal_form_name_de", col("legal_form_name_de"),
                ("german_name", "deutsche_bezeichnung", "legal_name_de")),
+        Member(lf, "legal_form_name_en", col("legal_form_name_en"),
+               ("english_name", "legal_name_en", "english_translation")),
+        Member(lf, "abbreviation", col("abbreviation"), ("short_form", "abbrev", "code")),
         _canton_dim(p),
         *_region_dims(p),
     ]
@@ -337,7 +362,7 @@ def company_types_by_canton_view(silver: Mapping[str, DataFrame]) -> SemanticVie
         Metric(c, "legal_form_diversity", "distinct", col("legal_form_id"),
                synonyms=("entity_type_variety", "business_form_diversity", "structural_diversity")),
         Metric(c, "average_company_age", "mean", lambda a: days_since("first_observed_shab_date", a),
-               synonyms=("mean_company_age", "average_age_days")),
+               synonyms=("mean_business_age", "average_registration_age", "mean_company_age", "average_age_days")),
     ]
     return SemanticView("sem_company_types_by_canton", [COMPANIES, LEGAL_FORMS, PUBLICATIONS],
                         [COMPANY_TO_FORM, NOTICE_TO_COMPANY], members, metrics,

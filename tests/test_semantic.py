@@ -60,6 +60,39 @@ def test_synonyms_and_ambiguity(spark):
     assert view.resolve("companies.company_uid").table == "companies"
 
 
+@pytest.mark.parametrize("view, names", [
+    (V.publication_activity_view, {
+        "notice_year": "publication_year", "q": "publication_quarter", "month": "publication_month",
+        "notice_date": "shab_date", "change_type": "activity_type", "freshness": "recency_bucket",
+        "total_notices": "total_publications", "last_month_notices": "recent_publications",
+        "yearly_activity": "this_year_publications", "startups": "company_formations",
+        "liquidations": "company_dissolutions", "business_growth": "net_company_formation"}),
+    (V.geographic_analysis_view, {
+        "kanton": "registry_office_canton", "plz": "address_zip_code", "plz_count": "unique_zip_codes",
+        "city_count": "unique_towns", "companies_per_municipality": "companies_per_town",
+        "ticino_activity": "italian_region_activity", "rural_activity": "alpine_cantons_activity",
+        "regional_concentration": "activity_concentration_ratio"}),
+    (V.company_types_by_canton_view, {
+        "type_id": "legal_form_id", "english_name": "legal_form_name_en", "short_form": "abbreviation",
+        "mean_business_age": "average_company_age"}),
+])
+def test_everyday_words_name_members(spark, view, names):
+    found = view(silver(spark))
+    assert {word: found.resolve(word).name for word in names} == names
+
+
+def test_members_of_two_tables_with_one_name_stay_apart(spark):
+    data = silver(spark)
+    # A made-up company whose legal form is in no lookup row.
+    data["companies"] = data["companies"].selectExpr(
+        "* except (legal_form_id)", "if(company_uid = 'C3', 99L, legal_form_id) legal_form_id")
+    view = V.company_types_by_canton_view(data)
+    found = view.query(["total_companies", "legal_form_diversity"],
+                       by=["companies.legal_form_id", "form_id", "english_name"], as_of=AS_OF)
+    assert found.columns[:3] == ["companies_legal_form_id", "legal_forms_legal_form_id", "legal_form_name_en"]
+    assert {tuple(r) for r in found.collect()} == {(3, 3, "E3", 1, 1), (5, 5, "E5", 1, 1), (99, None, None, 1, 1)}
+
+
 def test_filters_and_company_dimension_on_notices(spark):
     view = V.publication_activity_view(silver(spark))
     rows = view.query(["total_publications", "company_formations"], where={"is_active": True},
