@@ -135,9 +135,14 @@ def out_of_order_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.out_of_order_deliveries(register(spark, data_dir).raw)
 
 
-def company_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load-time history of every company with validity intervals."""
-    return deliveries.company_history(register(spark, data_dir).raw)
+def company_history(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Store the load-time history of every company with validity intervals."""
+    return deliveries.fold_history(_store(spark, "history", store_root), register(spark, data_dir).raw)
+
+
+def company_history_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name, status, seat and legal form of every company version, with what changed since the one before."""
+    return deliveries.history_changes(register(spark, data_dir).raw)
 
 
 def document_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -543,6 +548,17 @@ def company_survival(spark: SparkSession, data_dir: str, as_of=None) -> DataFram
     return companies.company_survival(t.companies, t.as_of)
 
 
+def monthly_company_stock(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Active companies per legal form at each month's end, with those that entered and departed."""
+    t = register_once(spark, data_dir, as_of)
+    return companies.monthly_stock(t.raw, t.as_of)
+
+
+def similar_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of active companies whose names are equal or one character apart."""
+    return companies.similar_names(register_once(spark, data_dir).companies)
+
+
 def company_search(spark: SparkSession, data_dir: str, query: str = "Entwicklung Software Informatik",
                    store_root: str | None = None) -> DataFrame:
     """Companies whose name, purpose or seat holds words of ``query``, best match first."""

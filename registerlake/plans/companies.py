@@ -1,4 +1,4 @@
-"""Studies of the company population: rows that are one company, and how long companies last."""
+"""Studies of the company population: double entries, confusable names, lifetimes and monthly stock."""
 
 from __future__ import annotations
 
@@ -7,7 +7,12 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from registerlake.functions import is_active_flag, parse_date
 from registerlake.operators.components import connected_components
+from registerlake.operators.dedup import latest_per_key
+from registerlake.operators.staging import staged
+from registerlake.plans.search import normalized
+from registerlake.plans.silver import company_versions
 
 #: Days of a lifetime that are summed up together before totals are carried on.
 SPAN_DAYS = 365
@@ -77,3 +82,71 @@ def _carried(totals: DataFrame, order: Column) -> DataFrame:
 def _joined(rows: DataFrame, carried: DataFrame) -> DataFrame:
     same = F.col("legal_form_id").eqNullSafe(F.col("form")) & (F.col("span") == F.col("place"))
     return rows.join(carried, same).drop("form", "place")
+
+
+def monthly_stock(raw: DataFrame, as_of: dt.date) -> DataFrame:
+    """Active companies per legal form at each month's end: (month_end, legal_form_id, active_companies, entered, departed).
+
+    A company's state at a month's end is its latest document dated up to then,
+    whenever it was loaded. Months end with the last full one on ``as_of``. A
+    company that changes its form departs from one and enters the other.
+    """
+    last_end = (as_of + dt.timedelta(1)).replace(day=1) - dt.timedelta(1)
+    dated = company_versions(raw).select(
+        "uid", "_loaded_at", "_content_hash", "legal_form_id", parse_date("shab_date").alias("date"),
+        is_active_flag(F.upper("company_status")).alias("active"))
+    months = dated.where(F.col("date") <= F.lit(last_end)).withColumn("month", F.trunc("date", "month").cast("date"))
+    # At most one state per company and month is left, so a company's window is as long as the calendar.
+    states = latest_per_key(months, ["uid", "month"], [F.col("date"), F.col("_loaded_at"), F.col("_content_hash")],
+                            payload=["legal_form_id", "active"])
+    membership = states.select("uid", "month", F.when(F.col("active"), F.struct("legal_form_id")).alias("now"))
+    moves = membership.withColumn("before", F.lag("now").over(Window.partitionBy("uid").orderBy("month"))) \
+        .where(~F.col("now").eqNullSafe(F.col("before")))
+    sides = F.array(F.struct(F.col("now").alias("form"), F.lit(1).alias("entered"), F.lit(0).alias("departed")),
+                    F.struct(F.col("before").alias("form"), F.lit(0).alias("entered"), F.lit(1).alias("departed")))
+    counts = (moves.select("month", F.explode(sides).alias("side")).where("side.form is not null")
+              .groupBy("side.form.legal_form_id", "month")
+              .agg(F.sum("side.entered").alias("entered"), F.sum("side.departed").alias("departed")))
+    form = Window.partitionBy("legal_form_id").orderBy("month")
+    stock = counts.withColumn("active_companies", F.sum(F.col("entered") - F.col("departed")).over(form)) \
+        .withColumn("until", F.coalesce(F.add_months(F.lead("month").over(form), -1), F.trunc(F.lit(last_end), "month").cast("date")))
+    each = stock.select("*", F.explode(F.sequence("month", "until", F.expr("interval 1 month"))).alias("at"))
+    first = F.col("at") == F.col("month")
+    return each.select(
+        F.last_day("at").alias("month_end"), "legal_form_id", "active_companies",
+        F.when(first, F.col("entered")).otherwise(0).alias("entered"),
+        F.when(first, F.col("departed")).otherwise(0).alias("departed"),
+    ).where("active_companies > 0 or entered > 0 or departed > 0")
+
+
+def similar_names(companies: DataFrame) -> DataFrame:
+    """Pairs of active companies whose names are equal or one character apart.
+
+    Names are compared as composed lower-case letters and digits. Two different
+    names are one replacement apart if they agree without the character at one
+    place, and one insertion apart if the longer one without a character is the
+    shorter one, so names meet by equality and are never compared all with all.
+    Names that many companies bear are compared once. Work grows with the square
+    of a name's length.
+    """
+    named = staged(companies.where("company_uid is not null and is_active").select(
+        "company_uid", "company_name",
+        F.regexp_replace(normalized(F.coalesce("company_name", F.lit(""))), r"[^\p{L}\p{Nd}]", "").alias("name")), "names") \
+        .where("name <> ''")
+    names = named.select("name").distinct()
+    shortened = names.select("name", F.posexplode(F.expr(
+        "transform(sequence(1, length(name)), i -> xxhash64(concat(left(name, i - 1), substring(name, i + 1))))"
+    )).alias("place", "rest"))
+    other = shortened.select(F.col("name").alias("other"), "place", "rest")
+    replaced = shortened.join(other, ["place", "rest"]).where("name < other").select("name", "other")
+    whole = names.select(F.col("name").alias("other"), F.xxhash64("name").alias("rest"))
+    inserted = shortened.join(whole, "rest").select("name", "other").distinct()
+    # The hashes only propose; the edit distance decides.
+    near = replaced.union(inserted).where(F.levenshtein("name", "other", 1) == 1).withColumn("edits", F.lit(1))
+    links = near.union(names.select("name", F.col("name").alias("other"), F.lit(0).alias("edits")))
+    a = named.select("name", F.struct("company_uid", "company_name").alias("a"))
+    b = named.select(F.col("name").alias("other"), F.struct("company_uid", "company_name").alias("b"))
+    pairs = links.join(a, "name").join(b, "other").where("edits = 1 or a.company_uid < b.company_uid")
+    return pairs.select("edits", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).select(
+        F.col("a.company_uid").alias("company_uid"), F.col("b.company_uid").alias("similar_uid"),
+        F.col("a.company_name").alias("company_name"), F.col("b.company_name").alias("similar_name"), "edits")

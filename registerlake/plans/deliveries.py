@@ -7,9 +7,18 @@ from pyspark.sql import functions as F
 
 from registerlake import constants as K
 from registerlake.functions import clean_text, parse_date
-from registerlake.operators.sequence import max_of_earlier, next_in_order
+from registerlake.operators.sequence import in_runs, max_of_earlier, next_in_order, previous_in_order
+from registerlake.operators.staging import staged
 from registerlake.plans.raw import parse_deliveries
 from registerlake.plans.silver import company_versions
+from registerlake.sources.store import TableStore
+
+#: Name of the stored history table.
+HISTORY = "company_history"
+#: What tells the versions of the register apart; the last two also order a company's versions.
+VERSION_KEY = ["uid", "valid_from", "_content_hash"]
+#: Fields whose changes are reported, in the order of the report.
+AUDITED_FIELDS = ["company_name", "company_status", "legal_seat", "legal_form_id"]
 
 
 def redelivered_documents(raw: DataFrame) -> DataFrame:
@@ -32,51 +41,82 @@ def redelivered_documents(raw: DataFrame) -> DataFrame:
 def out_of_order_deliveries(raw: DataFrame) -> DataFrame:
     """Deliveries whose document is older than a version of the same company loaded earlier.
 
-    For each row, the newest document date among rows of the same uid
-    loaded strictly earlier is found with a bucketed running maximum (by
-    load hour), so a company with a huge history, even one loaded in bulk
-    on a single day, is still processed in parallel. Rows with a NULL date are never late and never make others
-    late.
+    The rows of one company and load time are reduced to their newest date, and
+    a running maximum over these finds the newest date loaded strictly earlier,
+    so a company with a huge history is processed in parallel, bulk loads
+    included. Rows with a NULL date are never late and never make others late.
     """
-    rows = raw.where(F.col("uid").isNotNull()).select(
-        "uid", "_loaded_at", parse_date("shab_date").alias("shab_date"))
-    with_prior = max_of_earlier(rows, key="uid", time="_loaded_at", value="shab_date",
-                                bucket=F.date_trunc("hour", "_loaded_at"), out="newest_earlier_shab_date")
-    late = with_prior.where(F.col("newest_earlier_shab_date") > F.col("shab_date"))
+    rows = staged(raw.where(F.col("uid").isNotNull()).select(
+        "uid", "_loaded_at", parse_date("shab_date").alias("shab_date")), "deliveries")
+    loads = in_runs(rows.groupBy("uid", "_loaded_at").agg(F.max("shab_date").alias("newest")), "uid", ["_loaded_at"])
+    earlier = max_of_earlier(loads, key="uid", time="_loaded_at", value="newest", bucket=F.col("run"),
+                             out="newest_earlier_shab_date")
+    late = rows.join(earlier, ["uid", "_loaded_at"]).where(F.col("newest_earlier_shab_date") > F.col("shab_date"))
     return late.select(
         "uid", "_loaded_at", "shab_date", "newest_earlier_shab_date",
         F.datediff("newest_earlier_shab_date", "shab_date").alias("lag_days"),
     )
 
 
-def company_history(raw: DataFrame) -> DataFrame:
-    """Load-time history of every company: one row per distinct version.
+def history_versions(raw: DataFrame) -> DataFrame:
+    """Distinct versions of every company with their cleaned fields.
 
-    Versions equal in uid, load time and hash count once; each is valid
-    from its load time until the next version's load time (NULL for the
-    current one), so the intervals of a company chain without gaps.
+    Versions equal in uid, load time and hash count once. A NULL uid is a company.
     """
-    versions = (
+    return (
         company_versions(raw)
-        .groupBy("uid", "_loaded_at", "_content_hash")
-        .agg(
-            F.first("company_name").alias("company_name"),
-            F.first("company_status").alias("company_status"),
-            F.first("shab_date").alias("shab_date"),
+        .select(
+            "uid", F.col("_loaded_at").alias("valid_from"), "_content_hash",
+            clean_text("company_name").alias("company_name"),
+            F.upper("company_status").alias("company_status"),
+            clean_text("legal_seat").alias("legal_seat"), "legal_form_id",
+            parse_date("shab_date").alias("shab_date"),
         )
+        .dropDuplicates(VERSION_KEY)
     )
-    chained = next_in_order(versions, key="uid", order=["_loaded_at", "_content_hash"],
-                            value="_loaded_at", bucket=F.date_trunc("hour", "_loaded_at"), out="valid_to")
-    return chained.select(
-        "uid",
-        F.col("_loaded_at").alias("valid_from"),
-        "_content_hash",
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
-        clean_text("company_name").alias("company_name"),
-        F.upper("company_status").alias("company_status"),
-        parse_date("shab_date").alias("shab_date"),
-    )
+
+
+def company_history(versions: DataFrame) -> DataFrame:
+    """Load-time history: each version with the time until which it was the latest one.
+
+    A version is valid from its load time until the next version's load time
+    (NULL for the current one), so the intervals of a company chain without gaps.
+    """
+    chained = next_in_order(in_runs(versions, "uid", VERSION_KEY[1:]), key="uid", order=VERSION_KEY[1:],
+                            value="valid_from", bucket=F.col("run"), out="valid_to")
+    return chained.select(*VERSION_KEY, "valid_to", F.col("valid_to").isNull().alias("is_current"),
+                          "company_name", "company_status", "shab_date")
+
+
+def fold_history(store: TableStore, raw: DataFrame) -> DataFrame:
+    """Add the versions of a raw batch to the stored history table and return the table.
+
+    Only the buckets of the batch's companies are read and written. Their
+    intervals are chained anew, so a version that arrives late splits the
+    interval it falls into, and a batch that is folded in again changes nothing.
+    """
+    new = staged(history_versions(raw).drop("legal_seat", "legal_form_id"), "versions")
+    store.plan_buckets(new.count())
+    touched = store.buckets_in(new, "uid") if store.exists(HISTORY) else None
+    if touched != []:
+        known = store.read(HISTORY, buckets=touched) if touched else None
+        versions = new if known is None else known.select(new.columns).union(new).dropDuplicates(VERSION_KEY)
+        store.write_buckets(HISTORY, company_history(versions).withColumn("_bucket", store.bucket_of("uid")), only=touched)
+    return store.read(HISTORY)
+
+
+def history_changes(raw: DataFrame) -> DataFrame:
+    """Which cleaned fields of each company version differ from the version before.
+
+    ``changed_fields`` is NULL on a company's first version. NULL equals NULL
+    and differs from every value.
+    """
+    versions = in_runs(history_versions(raw).withColumn("fields", F.struct(*AUDITED_FIELDS)), "uid", VERSION_KEY[1:])
+    paired = previous_in_order(versions, key="uid", order=VERSION_KEY[1:], value="fields", bucket=F.col("run"), out="before")
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(name).eqNullSafe(F.col(f"before.{name}")), F.lit(name)) for name in AUDITED_FIELDS]))
+    pairs = [c for name in AUDITED_FIELDS for c in (F.col(name), F.col(f"before.{name}").alias(f"previous_{name}"))]
+    return paired.select(*VERSION_KEY, F.when(F.col("before").isNotNull(), changed).alias("changed_fields"), *pairs)
 
 
 def _value_type(v: F.Column) -> F.Column:

@@ -24,7 +24,7 @@ def normal_text(text: str) -> str:
 
 
 @F.pandas_udf(StringType())
-def _normal(texts: pd.Series) -> pd.Series:
+def normalized(texts: pd.Series) -> pd.Series:
     return texts.map(normal_text)
 
 
@@ -40,7 +40,7 @@ def index_companies(companies: DataFrame, store: TableStore) -> None:
     the vocabulary and sorted by word. ``search_size`` has the number of
     companies and of all their words.
     """
-    text = _normal(F.concat_ws(" ", "company_name", "company_purpose", "legal_seat"))
+    text = normalized(F.concat_ws(" ", "company_name", "company_purpose", "legal_seat"))
     said = companies.select("company_uid", "company_name", F.filter(
         F.split(text, r"[^\p{L}\p{Nd}]+"), lambda w: w != "").alias("words"))
     lists = (said.select("company_uid", "company_name", F.size("words").alias("length"), F.explode("words").alias("word"))

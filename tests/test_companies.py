@@ -1,4 +1,4 @@
-"""Identity groups, survival and search against plain computations on made-up companies."""
+"""Identity groups, names, survival, stock and search against plain computations on made-up companies."""
 
 import datetime as dt
 import math
@@ -8,8 +8,10 @@ import unicodedata
 from collections import Counter
 
 import pytest
+from conftest import bronze, doc
 
-from registerlake.plans.companies import company_survival, identity_groups
+from registerlake.plans.companies import company_survival, identity_groups, monthly_stock, similar_names
+from registerlake.plans.raw import build_raw_versions
 from registerlake.plans.search import index_companies, search_companies
 from registerlake.sources.store import TableStore
 
@@ -71,3 +73,45 @@ def test_search_equals_plain_scores_and_reads_only_its_words(spark, scratch):
     assert [r.score for r in ranked] == sorted((r.score for r in ranked), reverse=True)
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^\]]*part#\d+ IN", plan) and "PushedFilters: [In(word" in plan
+
+
+def test_monthly_stock_against_a_plain_calendar(spark):
+    random.seed(6)
+    log = [(doc(uid=random.choice([None, *"ABCDEFGH"]), name="x", status=random.choice(["EXISTIEREND", "EXISTIEREND", "GELOESCHT", None]),
+                legalFormId=random.choice([3, 5, None]), shabDate=random.choice(["never", f"202{random.randint(2, 4)}-{random.randint(1, 12):02}-{random.randint(1, 28):02}"])),
+            f"2025-01-01 00:00:0{random.randint(0, 9)}") for _ in range(150)]
+    raw = build_raw_versions(bronze(spark, log))
+    versions = sorted((r.shab_date, r._loaded_at, r._content_hash, r.uid, r.legal_form_id, r.company_status) for r in raw.collect() if r.shab_date != "never")
+    as_of, expected, before = dt.date(2024, 11, 29), set(), set()
+    day = dt.date.fromisoformat(versions[0][0]).replace(day=1)
+    while (day := (day + dt.timedelta(31)).replace(day=1)) <= as_of + dt.timedelta(1):
+        state = {v[3]: v for v in versions if v[0] < day.isoformat()}
+        now = {(v[3], v[4]) for v in state.values() if v[5] == "EXISTIEREND"}
+        for form in (3, 5, None):
+            counts = [sum(f == form for _, f in found) for found in (now, now - before, before - now)]
+            if any(counts):
+                expected.add((day - dt.timedelta(1), form, *counts))
+        before = now
+    found = [tuple(r) for r in monthly_stock(raw, as_of).collect()]
+    assert set(found) == expected and len(found) == len(expected)
+
+
+def test_similar_names_against_all_pairs(spark):
+    random.seed(7)
+    words = ["".join(random.choices("aab", k=random.randint(1, 5))) for _ in range(60)]
+    rows = [(f"C{i:02}", w, True) for i, w in enumerate(words)]
+    rows += [("X1", "Zürich & Co. 1", True), ("X2", unicodedata.normalize("NFD", "ZÜRICH Co 1"), True), ("X3", "Zurich Co 1", True),
+             ("X4", "Zurich Co 1", False), (None, "Zurich Co 1", True), ("X5", "&!", True), ("X6", "?", True), ("X7", None, True), ("X8", "", True)]
+    keys = {uid: re.sub(r"[\W_]", "", unicodedata.normalize("NFC", name).lower()) for uid, name, active in rows if uid and name and active}
+
+    def edits(a, b):
+        if a == b:
+            return 0
+        near = {a[:i] + c + a[i + n:] for i in range(len(a) + 1) for n in (0, 1) for c in ("", *set(b))}
+        return 1 if b in near else None
+
+    names = {uid: name for uid, name, _ in rows}
+    expected = {(a, b, names[a], names[b], edits(keys[a], keys[b])) for a in keys for b in keys
+                if a < b and keys[a] and keys[b] and edits(keys[a], keys[b]) is not None}
+    found = similar_names(spark.createDataFrame(rows, "company_uid string, company_name string, is_active boolean")).collect()
+    assert {tuple(r) for r in found} == expected and len(found) == len(expected)
