@@ -127,7 +127,9 @@ def similar_names(companies: DataFrame) -> DataFrame:
     place, and one insertion apart if the longer one without a character is the
     shorter one, so names meet by equality and are never compared all with all.
     Names that many companies bear are compared once. Work grows with the square
-    of a name's length.
+    of a name's length. Every table here grows with the register, far beyond what
+    the size of its files tells, so all joins are merge joins: none is gathered
+    in the driver to be broadcast.
     """
     named = staged(companies.where("company_uid is not null and is_active").select(
         "company_uid", "company_name",
@@ -138,15 +140,15 @@ def similar_names(companies: DataFrame) -> DataFrame:
         "transform(sequence(1, length(name)), i -> xxhash64(concat(left(name, i - 1), substring(name, i + 1))))"
     )).alias("place", "rest"))
     other = shortened.select(F.col("name").alias("other"), "place", "rest")
-    replaced = shortened.join(other, ["place", "rest"]).where("name < other").select("name", "other")
+    replaced = shortened.join(other.hint("merge"), ["place", "rest"]).where("name < other").select("name", "other")
     whole = names.select(F.col("name").alias("other"), F.xxhash64("name").alias("rest"))
-    inserted = shortened.join(whole, "rest").select("name", "other").distinct()
+    inserted = shortened.join(whole.hint("merge"), "rest").select("name", "other").distinct()
     # The hashes only propose; the edit distance decides.
     near = replaced.union(inserted).where(F.levenshtein("name", "other", 1) == 1).withColumn("edits", F.lit(1))
     links = near.union(names.select("name", F.col("name").alias("other"), F.lit(0).alias("edits")))
     a = named.select("name", F.struct("company_uid", "company_name").alias("a"))
     b = named.select(F.col("name").alias("other"), F.struct("company_uid", "company_name").alias("b"))
-    pairs = links.join(a, "name").join(b, "other").where("edits = 1 or a.company_uid < b.company_uid")
+    pairs = links.join(a.hint("merge"), "name").join(b.hint("merge"), "other").where("edits = 1 or a.company_uid < b.company_uid")
     return pairs.select("edits", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).select(
         F.col("a.company_uid").alias("company_uid"), F.col("b.company_uid").alias("similar_uid"),
         F.col("a.company_name").alias("company_name"), F.col("b.company_name").alias("similar_name"), "edits")

@@ -113,5 +113,7 @@ def test_similar_names_against_all_pairs(spark):
     names = {uid: name for uid, name, _ in rows}
     expected = {(a, b, names[a], names[b], edits(keys[a], keys[b])) for a in keys for b in keys
                 if a < b and keys[a] and keys[b] and edits(keys[a], keys[b]) is not None}
-    found = similar_names(spark.createDataFrame(rows, "company_uid string, company_name string, is_active boolean")).collect()
+    similar = similar_names(spark.createDataFrame(rows, "company_uid string, company_name string, is_active boolean"))
+    found = similar.collect()
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
+    assert "Broadcast" not in similar._jdf.queryExecution().executedPlan().toString()
