@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registerlake.llm.bpe import encode_and_decode
+from registerlake.llm.bpe import tokenized, with_digests
 from registerlake.llm.jobs import tokenizer_path
 from registerlake.llm.language import UNKNOWN, learn_languages
 from registerlake.llm.mixing import mix_documents
@@ -64,8 +64,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token counts and digests of the encoded and the decoded documents."""
-    return encode_and_decode(docs, tokenizer_path())
+    """Add the token ids of every document, the text they decode to, and digests of both."""
+    return with_digests(tokenized(docs, tokenizer_path()))
 
 
 STAGES = [

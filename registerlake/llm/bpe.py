@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
 import unicodedata
 import zlib
@@ -14,11 +13,15 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: Marks the end of a word inside the automaton; not a symbol of any vocabulary.
 END = "\n"
 #: Encodings of white-space-delimited pieces that a Python worker remembers at most, and four times as many as of words.
 CACHED_PIECES = 600_000
+#: Documents whose tokens a Python worker holds before it hands them on.
+ROWS_AT_ONCE = 500
 
 
 def byte_symbols() -> list[str]:
@@ -238,30 +241,39 @@ class TextEncoder:
         return b"".join(map(self.known.__getitem__, (text or "").encode("utf-8", "replace").split()))
 
 
-def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """(doc_id, n_tokens, ids_sha256, decoded_sha256) for every row of ``docs``.
+def tokenized(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """The rows of ``docs`` with the tokens of their whole texts.
 
-    Encodes each whole text and decodes the ids again. Null and empty texts
-    have no tokens and decode to the empty text; repeated rows each get a
-    row; other columns are ignored.
+    Adds ``n_tokens``; ``ids``, the token ids as little-endian unsigned 32-bit
+    integers; and ``decoded``, the text that the ids decode to. Null and empty
+    texts have no tokens and decode to the empty text. Repeated rows stay, and
+    so do all other columns, except any that bear one of the three names.
     """
     automaton = docs.sparkSession.sparkContext.broadcast(MergeAutomaton(tokenizer_path))
+    docs = docs.drop("n_tokens", "ids", "decoded")
+    place = docs.columns.index("text")
+    schema = StructType([*docs.schema.fields]).add("n_tokens", "long").add("ids", "binary").add("decoded", "string")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = automaton.value
-        encoder = machine.encoder
         for batch in batches:
-            rows = []
-            for text in batch.column(1):
-                coded = encoder.encode(text.as_py())
-                ids = np.frombuffer(coded, dtype="<u4").tolist()
-                decoded = machine.decode(ids).encode()
-                rows.append((len(ids), hashlib.sha256(coded).hexdigest(), hashlib.sha256(decoded).hexdigest()))
-            counts, coded, decoded = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(coded, pa.string()),
-                 pa.array(decoded, pa.string())], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                coded = [machine.encoder.encode(text.as_py()) for text in part.column(place)]
+                decoded = [machine.decode(np.frombuffer(ids, dtype="<u4").tolist()) for ids in coded]
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array([len(ids) // 4 for ids in coded], pa.int64()), pa.array(coded, pa.binary()),
+                     pa.array(decoded, pa.string())], schema.names)
+
+    return docs.mapInArrow(run, schema)
+
+
+def with_digests(tokens: DataFrame) -> DataFrame:
+    """Add ``ids_sha256`` and ``decoded_sha256`` to the rows of ``tokenized``."""
+    return tokens.withColumns({f"{name}_sha256": F.sha2(name, 256) for name in ("ids", "decoded")})
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256) for every row of ``docs``: digests of what ``tokenized`` gives."""
+    return with_digests(tokenized(docs.select("doc_id", "text"), tokenizer_path)).select(
+        "doc_id", "n_tokens", "ids_sha256", "decoded_sha256")

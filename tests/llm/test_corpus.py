@@ -1,8 +1,12 @@
 """Pipeline stages on rows that share a doc_id or have none."""
 
+import hashlib
+
 import numpy as np
+import pytest
 
 import corpus_pipeline
+from registerlake.llm.jobs import tokenizer_path
 from registerlake.llm.mixing import mix_documents
 from registerlake.llm.toxicity import BUCKETS, ToxicityModel, subwords
 from registerlake.llm.words import Words
@@ -33,3 +37,17 @@ def test_stages_judge_rows_not_ids(spark, monkeypatch, scratch):
 
     same = spark.createDataFrame([(None, "one two three four", "s")] * 10, "doc_id long, text string, source string")
     assert mix_documents(same, weights=(1,), share=1.5, max_epochs=2).count() == 15
+
+
+def test_the_mix_holds_its_tokens(spark):
+    tokenizer = pytest.importorskip("tokenizers").Tokenizer.from_file(tokenizer_path())
+    # Texts made up for the test.
+    rows = [(1, "The old house, by the river!", "en"), (1, "The old house, by the river!", "en"), (None, "Über Zürich", "de"), (2, None, None)]
+    docs = spark.createDataFrame([(*row, -1) for row in rows], "doc_id long, text string, lang string, ids int")
+    found = corpus_pipeline.tokenize(spark, docs, "").collect()
+    assert sorted(((r.doc_id, r.text, r.lang) for r in found), key=str) == sorted(rows, key=str)
+    for r in found:
+        ids = tokenizer.encode(r.text or "", add_special_tokens=False).ids
+        assert np.frombuffer(r.ids, dtype="<u4").tolist() == ids and r.n_tokens == len(ids)
+        assert r.decoded == tokenizer.decode(ids, skip_special_tokens=False)
+        assert r.ids_sha256 == hashlib.sha256(r.ids).hexdigest() and r.decoded_sha256 == hashlib.sha256(r.decoded.encode()).hexdigest()
