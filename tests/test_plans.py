@@ -1,7 +1,10 @@
 """Plan checks: the flagship jobs stay on built-in expressions and avoid
 cartesian products; the legal-form lookup is broadcast."""
 
+from conftest import bronze, doc
+
 from registerlake import jobs
+from registerlake.plans import publish
 
 
 def plan_text(df):
@@ -30,3 +33,17 @@ def test_no_table_or_analysis_carries_whole_documents(spark, sf001):
     for name in ["build_companies", "build_publications", "build_mutations", "build_canton_statistics",
                  "active_company_count", "mutation_key_catalog", "business_density"]:
         assert "full_content_json" not in plan_text(getattr(jobs, name)(spark, sf001)), name
+
+
+def _log(spark, folder):
+    bronze(spark, [(doc(uid="CHE1", name="x", status="EXISTIEREND", shabDate="2024-01-02"), "2025-01-01 00:00:00")]) \
+        .write.parquet(f"{folder}/register_documents.parquet")
+
+
+def test_published_tables_are_computed_once(spark, scratch, monkeypatch):
+    _log(spark, scratch)
+    seen = {}
+    monkeypatch.setattr(publish, "shared_datasets", lambda _, tables: seen.update(tables) or {"companies": tables["companies"]})
+    assert jobs.publish_datasets(spark, scratch, target_root=f"{scratch}/out").first()["row_count"] == 1
+    for name in ("companies", "publications", "mutations", "company_overview", "company_activity", "canton_statistics"):
+        assert "Aggregate" not in seen[name]._jdf.queryExecution().optimizedPlan().toString(), name
