@@ -47,3 +47,14 @@ def test_published_tables_are_computed_once(spark, scratch, monkeypatch):
     assert jobs.publish_datasets(spark, scratch, target_root=f"{scratch}/out").first()["row_count"] == 1
     for name in ("companies", "publications", "mutations", "company_overview", "company_activity", "canton_statistics"):
         assert "Aggregate" not in seen[name]._jdf.queryExecution().optimizedPlan().toString(), name
+
+
+def test_described_tables_are_built_from_stored_ones(spark, scratch, monkeypatch):
+    _log(spark, scratch)
+    seen, write = {}, publish.write_with_descriptions
+    monkeypatch.setattr(publish, "write_with_descriptions", lambda store, tables, texts: (seen.update(tables), write(store, tables, texts)))
+    found = jobs.table_descriptions(spark, scratch, store_root=f"{scratch}/described").collect()
+    assert ("company_overview", "last_shab_date") not in {(r.table_name, r.column_name) for r in found}
+    for name in ("companies", "publications", "mutations", "company_overview", "company_activity", "canton_statistics"):
+        files = seen[name].inputFiles()
+        assert files and all("/described/" in file for file in files), name
