@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+import weakref
 import zlib
 from array import array
 from collections.abc import Callable, Iterable, Iterator
@@ -63,6 +64,19 @@ class WordSplitter:
         return ids
 
 
+class Positions(dict):
+    """Positions of an automaton's reader by the arcs under way.
+
+    They lead to one another in circles. Emptied with their table, they give
+    back their memory at once instead of at some later garbage collection, so
+    the next task of a Python worker does not find it taken.
+    """
+
+    def __del__(self) -> None:
+        for position in self.values():
+            position.clear()
+
+
 class MergeAutomaton:
     """Accepts exactly the token sequences that the merges produce.
 
@@ -122,7 +136,7 @@ class MergeAutomaton:
 
     def restart(self) -> None:
         """Forget the transitions worked out so far."""
-        self.positions: dict[tuple, dict] = {}
+        self.positions = Positions()
         self.first: dict = {None: (("", 0),)}
 
     # Made on first use: the process that only compiles and ships an automaton needs none of these.
@@ -133,7 +147,8 @@ class MergeAutomaton:
 
     @cached_property
     def encoder(self) -> TextEncoder:
-        return TextEncoder(self.splitter, self.encode_word)
+        this = weakref.proxy(self)  # no circle, so both go when the last task drops the automaton
+        return TextEncoder(self.splitter, lambda word: this.encode_word(word))
 
     @cached_property
     def targets(self) -> list[int]:
@@ -227,17 +242,14 @@ class TextEncoder:
 
     def __init__(self, splitter: WordSplitter, encode_word: Callable[[str], list[int]],
                  limit: int = CACHED_PIECES, kind: str = "I") -> None:
-        self.splitter, self.limit, self.kind = splitter, limit, kind
-        self.encode_word = lru_cache(limit // 4)(encode_word)
-        self.known = Pieces(self.encode_piece, {})
-
-    def encode_piece(self, piece: bytes) -> bytes:
-        return array(self.kind, self.splitter.encode(piece.decode(), self.encode_word)).tobytes()
+        remembered = lru_cache(limit // 4)(encode_word)
+        self.limit = limit
+        self.known = Pieces(lambda piece: array(kind, splitter.encode(piece.decode(), remembered)).tobytes(), {})
 
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned integers; a null text has none."""
         if len(self.known) > self.limit // 2:
-            self.known = Pieces(self.encode_piece, dict(self.known))
+            self.known = Pieces(self.known.encode, dict(self.known))
         return b"".join(map(self.known.__getitem__, (text or "").encode("utf-8", "replace").split()))
 
 

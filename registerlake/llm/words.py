@@ -93,7 +93,8 @@ def _powers_to(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, enough for ``size`` bytes."""
-    return _powers_to(1 << max(size, WINDOW).bit_length())
+    step = WINDOW // 4
+    return _powers_to((max(size, WINDOW) // step + 1) * step)
 
 
 def word_totals(texts: list[str | None], score: Callable[[Words], np.ndarray], width: int) -> np.ndarray:

@@ -1,6 +1,8 @@
 """Operators on documents, URLs and chats, on small made-up rows with odd cases."""
 
+import gc
 import hashlib
+import weakref
 import zlib
 from collections import Counter
 
@@ -54,6 +56,18 @@ def test_automaton_equals_the_library_on_random_words(tokenizer):
         assert automaton.encode(text) == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_a_dropped_automaton_gives_back_its_memory_at_once():
+    automaton = MergeAutomaton(jobs.tokenizer_path())
+    automaton.encoder.encode("the old house by the river")
+    left, position = weakref.ref(automaton), next(iter(automaton.positions.values()))
+    gc.disable()
+    try:
+        del automaton
+        assert left() is None and not position
+    finally:
+        gc.enable()
+
+
 def test_token_files_round_trip(spark, tokenizer, scratch):
     docs = documents(spark)
     write_token_files(docs.orderBy("text"), jobs.tokenizer_path(), f"{scratch}/set")
