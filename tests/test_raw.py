@@ -1,7 +1,11 @@
+import glob
+
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from conftest import bronze, doc
 from registerlake.plans.raw import RAW_COLUMNS, build_raw_versions, rejected_documents
+from registerlake.sources.store import TableStore
 
 
 # All documents below are made up for the tests.
@@ -63,3 +67,14 @@ def test_raw_on_delivery_log_counts(spark, sf001):
     raw = build_raw_versions(b)
     assert raw.count() + rejected_documents(b).count() == b.count()
     assert raw.where(F.col("_loaded_at").isNull()).count() == 0
+
+
+def test_stored_variants_are_one_value_each(spark, scratch):
+    # Made-up deliveries whose documents all have the same fields.
+    rows = [(doc(uid=f"CHE{i}", name="A", shabDate="2024-01-01", address={"town": "Bern"}), "2024-01-02 00:00:00") for i in range(50)]
+    store = TableStore(spark, f"{scratch}/store")
+    store.append_batch("raw", build_raw_versions(bronze(spark, rows)), "one", "_loaded_at")
+    files = glob.glob(f"{scratch}/store/raw/batches/**/*.parquet", recursive=True)
+    parts = {column.path for file in files for column in pq.ParquetFile(file).schema if column.path.startswith("full_content_json")}
+    assert parts == {"full_content_json.value", "full_content_json.metadata"}
+    assert store.read("raw").selectExpr("variant_get(full_content_json, '$.address.town', 'string') town").distinct().collect() == [("Bern",)]
