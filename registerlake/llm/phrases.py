@@ -9,8 +9,9 @@ from registerlake.llm.staging import ROW, staged
 
 #: What separates words once A-Z are lower-cased: ASCII other than letters and digits.
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Rarest words of a passage whose lists are intersected before the others are read.
-RAREST = 3
+#: Rarest words of a passage whose lists are intersected before the others are read. A third
+#: word is often a frequent one, whose list is longer than all those of the first two.
+RAREST = 2
 
 
 def words_between_marks(text: Column) -> Column:
@@ -79,6 +80,15 @@ def intersect(matches: DataFrame, parts: DataFrame, index: DataFrame, rarest: in
             .where("found = needed").select(ROW, "passage", "start", (F.col("exactly") == F.col("needed")).alias("exact")))
 
 
+def lists_of_documents(index: DataFrame, matches: DataFrame) -> DataFrame:
+    """The part of the index that is about documents with matches.
+
+    They are few, however often each of them matches. Written on their own
+    first, they are sent to the index instead of the index to them.
+    """
+    return index.join(staged(matches.select(ROW).distinct(), "matching-rows"), ROW, "left_semi")
+
+
 def find_passages(index: DataFrame, parts: DataFrame, slack: int = 0) -> DataFrame:
     """(_row, passage, start, exact): every place where a passage occurs.
 
@@ -90,8 +100,7 @@ def find_passages(index: DataFrame, parts: DataFrame, slack: int = 0) -> DataFra
     matches = index.join(first, "term").select(ROW, "passage", (F.col("position") - F.col("place")).alias("start"))
     matches = staged(intersect(matches, parts, index, RAREST, slack), "rare-matches")
     longest = parts.agg(F.max("size")).first()[0] or 1
-    likely = index.join(matches.select(ROW).distinct(), ROW, "left_semi")
-    return staged(intersect(matches, parts, likely, longest, slack), "matches")
+    return staged(intersect(matches, parts, lists_of_documents(index, matches), longest, slack), "matches")
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, size: int = 10, slack: int = 1) -> DataFrame:

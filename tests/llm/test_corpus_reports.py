@@ -8,10 +8,12 @@ from collections import Counter
 from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from registerlake.llm import search as ranked
 from registerlake.llm.filter_audit import audit_filters
-from registerlake.llm.phrases import find_contamination
+from registerlake.llm.phrases import find_contamination, lists_of_documents
+from registerlake.llm.staging import ROW, staged
 
 DOCS = "doc_id long, text string, lang string, source string, part string, n int, position string, term string"
 
@@ -107,6 +109,19 @@ def test_proximity_matches_allow_some_slack(spark):
     assert [(found[i].n_items, found[i].n_near_items) for i in (1, 2, 3)] == [(1, 1), (0, 1), (0, 0)]
 
 
+def test_index_stays_in_place_for_few_documents_with_many_matches(spark):
+    index = spark.range(1000).select(F.col("id").alias(ROW), F.lit(1).alias("term"))
+    matches = staged(spark.range(50_000).select((F.col("id") % 3).alias(ROW), F.rand(1).alias("start")), "many-matches")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20KB")
+    try:
+        lists = lists_of_documents(index, matches)
+        assert "BroadcastHashJoin" in lists._jdf.queryExecution().executedPlan().toString()
+        assert sorted(row[ROW] for row in lists.collect()) == [0, 1, 2]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 @pytest.mark.parametrize("size", [5, 16_384])
 def test_search_equals_brute_force(spark, monkeypatch, size):
     monkeypatch.setattr(ranked, "SEGMENT_DOCUMENTS", size)
