@@ -9,6 +9,8 @@ from registerlake.llm.staging import staged
 
 #: Samples of a fingerprint; the standard error of a likeness is 0.063 at most.
 SAMPLES = 64
+#: Samples that one row works out. More take fewer rows, but make code too long to be compiled.
+SAMPLES_PER_ROW = 2
 #: A sample is the name of the winning term and of its weight's step, from 0 to this.
 NAMES = (1 << 31) - 1
 
@@ -18,14 +20,15 @@ def _uniform(bits: Column, shift: int) -> Column:
     return (F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit((1 << 21) - 1)) + 0.5) / float(1 << 21)
 
 
-def _bid(log_weight: Column) -> Column:
-    """A term's bid for a sample, as a long whose minimum over all terms wins.
+def _bid(log_weight: Column, k: int) -> Column:
+    """A term's bid for the row's sample ``k``, as a long whose minimum over all terms wins.
 
     The upper half orders the bids, the lower half names the term and the step
     that its weight is on.
     """
-    step = F.floor(log_weight / F.col("rate") + F.col("offset"))
-    bid = F.col("cost") - F.col("rate") * (step - F.col("offset") + 1)
+    rate, offset = F.col(f"rate{k}"), F.col(f"offset{k}")
+    step = F.floor(log_weight / rate + offset)
+    bid = F.col(f"cost{k}") - rate * (step - offset + 1)
     order = ((F.greatest(F.lit(-127.0), F.least(F.lit(127.0), bid)) + 128.0) * float(1 << 22)).cast("long")
     return F.shiftleft(order, 32).bitwiseOR(F.xxhash64("term", step).bitwiseAND(F.lit(NAMES)))
 
@@ -49,22 +52,27 @@ def sample_words(texts: DataFrame, columns: list[str]) -> DataFrame:
         weights = weights.withColumn(f"w{i}", F.when(F.col(f"w{i}") > 0, F.log(f"w{i}")))
     # Two gamma variables and a uniform one depend on the term and the sample
     # only. Rounding the logarithm of the weight to their grid lets the same term
-    # win in two documents with the likeness of their weights as chance. One row
-    # per term and sample keeps the generated code short enough to be compiled.
-    first, second = F.xxhash64("term", "sample"), F.xxhash64("sample", "term")
-    draws = (weights.withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(SAMPLES - 1))))
-             .withColumn("first", first).withColumn("second", second)
-             .withColumn("rate", -F.log(_uniform(F.col("first"), 0) * _uniform(F.col("first"), 21)))
-             .withColumn("offset", _uniform(F.col("first"), 42))
-             .withColumn("cost", F.log(-F.log(_uniform(F.col("second"), 0) * _uniform(F.col("second"), 21)))))
+    # win in two documents with the likeness of their weights as chance. Few
+    # samples a row keep the generated code short enough to be compiled.
+    draws = weights.withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(SAMPLES - 1), F.lit(SAMPLES_PER_ROW))))
+    together = range(SAMPLES_PER_ROW)
+    draws = draws.withColumns({f"first{k}": F.xxhash64("term", F.col("sample") + k) for k in together}
+                              | {f"second{k}": F.xxhash64(F.col("sample") + k, "term") for k in together})
+    draws = draws.withColumns(
+        {f"rate{k}": -F.log(_uniform(F.col(f"first{k}"), 0) * _uniform(F.col(f"first{k}"), 21)) for k in together}
+        | {f"offset{k}": _uniform(F.col(f"first{k}"), 42) for k in together}
+        | {f"cost{k}": F.log(-F.log(_uniform(F.col(f"second{k}"), 0) * _uniform(F.col(f"second{k}"), 21))) for k in together})
     for i in range(len(columns)):
-        own = F.when(F.col(f"w{i}").isNotNull(), _bid(F.col(f"w{i}")))
-        draws = draws.withColumn(f"bid{i}", F.when(F.col(f"w{i}") == F.col("w0"), F.col("bid0")).otherwise(own) if i else own)
+        own = {k: F.when(F.col(f"w{i}").isNotNull(), _bid(F.col(f"w{i}"), k)) for k in together}
+        same = F.col(f"w{i}") == F.col("w0")
+        draws = draws.withColumns({
+            f"bid{i}_{k}": F.when(same, F.col(f"bid0_{k}")).otherwise(own[k]) if i else own[k] for k in together})
     wins = draws.groupBy("doc_id", "sample").agg(*[
-        F.min(f"bid{i}").bitwiseAND(F.lit(NAMES)).cast("int").alias(f"bid{i}") for i in range(len(columns))])
+        F.array(*[F.min(f"bid{i}_{k}").bitwiseAND(F.lit(NAMES)).cast("int") for k in together]).alias(f"bids{i}")
+        for i in range(len(columns))])
+    rows = [F.sort_array(F.collect_list(F.struct("sample", F.col(f"bids{i}").alias("bids")))) for i in range(len(columns))]
     return wins.groupBy("doc_id").agg(*[
-        F.transform(F.sort_array(F.collect_list(F.struct("sample", F.col(f"bid{i}").alias("bid")))), lambda x: x["bid"])
-        .alias(f"{c}_samples") for i, c in enumerate(columns)])
+        F.flatten(F.transform(r, lambda x: x["bids"])).alias(f"{c}_samples") for r, c in zip(rows, columns)])
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -9,10 +9,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from registerlake.llm import jobs
+from registerlake.llm import fingerprints, jobs
 from registerlake.llm.bpe import MergeAutomaton, encode_and_decode
 from registerlake.llm.chat import chat_digests, format_chats, read_chats
-from registerlake.llm.fingerprints import fingerprint_edits
+from registerlake.llm.fingerprints import fingerprint_edits, sample_words
 from registerlake.llm.language import UNKNOWN, learn_languages, predict_languages
 from registerlake.llm.mixing import mix_documents, plan_mix
 from registerlake.llm.token_files import pack, read_token_files, unpack, write_token_files
@@ -151,6 +151,14 @@ def test_fingerprints_estimate_weighted_likeness(spark):
     assert fingerprint_edits(documents(spark, [])).count() == 0
 
 
+def test_samples_do_not_depend_on_how_many_a_row_works_out(spark, monkeypatch):
+    assert fingerprints.SAMPLES_PER_ROW > 1
+    together = sample_words(documents(spark), ["text", "source"]).orderBy("doc_id").collect()
+    monkeypatch.setattr(fingerprints, "SAMPLES_PER_ROW", 1)
+    assert together == sample_words(documents(spark), ["text", "source"]).orderBy("doc_id").collect()
+    assert {len(row.text_samples) for row in together} == {fingerprints.SAMPLES}
+
+
 def test_language_and_toxicity_on_held_out_rows(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     languages = predict_languages(docs, learn_languages(docs)).join(docs.select("doc_id", "lang"), "doc_id")
