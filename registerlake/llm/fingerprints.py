@@ -123,18 +123,22 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
              .agg(F.min(F.coalesce("text", F.lit(""))).alias("text")))
     links = staged(following(docs.where("doc_id is not null").select("doc_id").distinct()), "next")
     own = texts.join(links, "doc_id").withColumn("cut", F.floor(F.length("text") / 4).cast("int"))
-    wanted = staged(own.select(F.col("doc_id").alias("for"), F.col("next_id").alias("doc_id"), "cut"), "cuts")
+    wanted = own.select(F.col("doc_id").alias("for"), F.col("next_id").alias("doc_id"), "cut")
     heads = texts.join(wanted, "doc_id").select(
         F.col("for").alias("doc_id"), F.col("text").substr(F.lit(1), F.col("cut")).alias("head"))
     kept = F.col("text").substr(F.lit(1), F.length("text") - F.col("cut"))
     pairs = own.join(heads, "doc_id").withColumn("edited", F.concat(kept, "head"))
-    facts = pairs.select("doc_id", "next_id", F.length("text").cast("long").alias("n_chars"),
+    facts = pairs.select("doc_id", F.length("text").cast("long").alias("n_chars"),
                          F.sha2("edited", 256).alias("edited_sha256"))
-    samples = staged(sample_words(pairs, ["text", "edited"]), "samples")
-    # Texts without words have no samples.
-    result = facts.join(samples, "doc_id", "left")
+    # Both kinds of rows come from one query, so texts are shuffled once for all steps.
+    # Drawing samples needs the most memory; rebalancing puts the facts into tasks of their own.
+    rows = staged(facts.hint("rebalance").unionByName(sample_words(pairs, ["text", "edited"]), allowMissingColumns=True), "samples")
+    facts = rows.where("edited_sha256 is not null").select(*facts.columns)
+    samples = rows.where("edited_sha256 is null").select("doc_id", "text_samples", "edited_samples")
     next_one = samples.select(F.col("doc_id").alias("next_id"), F.col("text_samples").alias("next_samples"))
-    return result.join(next_one, "next_id", "left").select(
+    next_one = links.join(next_one, "next_id").select("doc_id", "next_samples")
+    # Texts without words have no samples.
+    return facts.join(samples, "doc_id", "left").join(next_one, "doc_id", "left").select(
         "doc_id", "n_chars", "edited_sha256", fingerprint_text(F.col("text_samples")).alias("fingerprint"),
         fingerprint_text(F.col("edited_samples")).alias("edited_fingerprint"),
         likeness(F.col("text_samples"), F.col("edited_samples")).alias("near_edited"),

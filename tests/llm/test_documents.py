@@ -151,6 +151,26 @@ def test_fingerprints_estimate_weighted_likeness(spark):
     assert fingerprint_edits(documents(spark, [])).count() == 0
 
 
+def test_fingerprints_shuffle_texts_once(spark, monkeypatch):
+    plans, write = [], fingerprints.staged
+
+    def ran(df):
+        df.collect()
+        plans.append(df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0])
+        return df
+
+    monkeypatch.setattr(fingerprints, "staged", lambda df, label: write(ran(df), label))
+    ran(fingerprint_edits(documents(spark)))
+    assert sum(plan.count("partial_min(coalesce(text") for plan in plans) == 1
+
+
+def test_fingerprints_of_copies_and_rows_without_id(spark):
+    rows = [(1, "b c"), (1, "a much longer text of eight words"), (1, None), (None, "lost"), (2, "x y"), (2, "x y"), (3, "k l m n")]
+    plain = [(1, ""), (2, "x y"), (3, "k l m n")]
+    found, same = (sorted(map(str, fingerprint_edits(spark.createDataFrame(r, "doc_id long, text string")).collect())) for r in (rows, plain))
+    assert found == same and len(found) == 3
+
+
 def test_samples_do_not_depend_on_how_many_a_row_works_out(spark, monkeypatch):
     assert fingerprints.SAMPLES_PER_ROW > 1
     together = sample_words(documents(spark), ["text", "source"]).orderBy("doc_id").collect()
