classify_mutations: extract only the notice fields that mutations use

Symptom: Labelling mutations took much more CPU time than the input explains.
Evidence: On 0.01 GB of deliveries it took 1,605 JVM, 64 GC and 26 Python seconds per GB and shuffled 21 MB. The plan extracted, sorted and shuffled all notice fields, message texts included; mutations use five of them.
Fix: Jobs that need only mutations build their publications with just the columns that mutations come from.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 686 -> 584 s, shuffle 0.77 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 52 -> 44 s, peak JVM execution memory of a task 386 -> 151 MB; at 6 GB of input CPU 3011 -> 2418 s, shuffle 4.61 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 2.50 GB, longest task 94 -> 75 s, peak JVM execution memory of a task 805 -> 268 MB; with hot keys, at 1 GB of input CPU 659 -> 620 s, shuffle 0.77 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 51 -> 46 s, peak JVM execution memory of a task 386 -> 151 MB.

@@ -76,7 +76,10 @@ class RegisterTables:
 
     @cached_property
     def mutations(self) -> DataFrame:
-        return silver.build_mutations(self.publications)
+        if self.share_raw or "publications" in self.__dict__:
+            return silver.build_mutations(self.publications)
+        # No other table needs the publications, so only what mutations read is made.
+        return silver.build_mutations(silver.build_publications(self.raw, silver.MUTATION_SOURCE_COLUMNS))
 
     @cached_property
     def company_overview(self) -> DataFrame:

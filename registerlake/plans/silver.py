@@ -6,6 +6,8 @@ than a window, so skewed keys are combined map-side before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +45,12 @@ PUBLICATION_COLUMNS = [
     "_content_hash",
 ]
 
+#: Columns of a publication that its mutations are made from.
+MUTATION_SOURCE_COLUMNS = [
+    "company_uid", "shab_id", "shab_date", "registry_office_canton", "mutation_types_json", "_loaded_at",
+    "_content_hash",
+]
+
 MUTATION_COLUMNS = [
     "company_uid", "shab_id", "mutation_type_id", "mutation_type_key", "shab_date",
     "registry_office_canton", "_loaded_at", "_content_hash",
@@ -157,42 +165,46 @@ def notice_candidates(raw: DataFrame) -> DataFrame:
     )
 
 
-def notice_state(raw: DataFrame) -> DataFrame:
+def notice_state(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Winning notice per (company, notice id as text), typed, with the id text as ``__notice_key``.
 
     Per (uid, id as text) the notice with the latest notice date (unparsable
     last), then latest load, then greatest content hash wins. Ids ``7`` and
     ``07`` are different texts, so both survive with ``shab_id`` 7. Keeping
-    the id text makes the table mergeable with later deliveries.
+    the id text makes the table mergeable with later deliveries. ``columns``
+    are those of a publication (default: all); fields that none of them comes
+    from are neither extracted nor sorted.
     """
     cands = notice_candidates(raw).withColumn("_date", parse_date("_shab_date_text"))
+    # The field of the winner that each column comes from, and its typed value.
+    typed = {
+        "company_uid": ("company_uid", F.col("company_uid")),
+        "shab_id": ("_shab_id_text", parse_number("_shab_id_text")),
+        "shab_number": ("_shab_nr", parse_number("_shab_nr")),
+        "shab_date": ("_date", F.col("_date")),
+        "shab_page": ("_shab_page", parse_number("_shab_page")),
+        "shab_mutation_status": ("_mutation_status", parse_number("_mutation_status")),
+        "registry_office_id": ("_office_id", parse_number("_office_id")),
+        "registry_office_canton": ("_canton", clean_text("_canton", upper=True)),
+        "registry_office_journal_date": ("_journal_date", parse_date("_journal_date")),
+        "registry_office_journal_id": ("_journal_id", parse_number("_journal_id")),
+        "publication_message": ("_message", clean_text("_message")),
+        "mutation_types_json": ("mutation_types_json", F.col("mutation_types_json")),
+        "_loaded_at": ("_loaded_at", F.col("_loaded_at")),
+        "_content_hash": ("_content_hash", F.col("_content_hash")),
+    }
     latest = latest_per_key(
         cands,
         keys=["company_uid", "_shab_id_text"],
         order=[F.col("_date"), F.col("_loaded_at"), F.col("_content_hash")],
+        payload=columns and [typed[c][0] for c in columns],
     )
-    return latest.select(
-        "company_uid",
-        parse_number("_shab_id_text").alias("shab_id"),
-        parse_number("_shab_nr").alias("shab_number"),
-        F.col("_date").alias("shab_date"),
-        parse_number("_shab_page").alias("shab_page"),
-        parse_number("_mutation_status").alias("shab_mutation_status"),
-        parse_number("_office_id").alias("registry_office_id"),
-        clean_text("_canton", upper=True).alias("registry_office_canton"),
-        parse_date("_journal_date").alias("registry_office_journal_date"),
-        parse_number("_journal_id").alias("registry_office_journal_id"),
-        clean_text("_message").alias("publication_message"),
-        "mutation_types_json",
-        "_loaded_at",
-        "_content_hash",
-        F.col("_shab_id_text").alias("__notice_key"),
-    )
+    return latest.select(*[typed[c][1].alias(c) for c in columns or typed], F.col("_shab_id_text").alias("__notice_key"))
 
 
-def build_publications(raw: DataFrame) -> DataFrame:
+def build_publications(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One typed row per company and notice id, deduplicated across all versions."""
-    return notice_state(raw).select(*PUBLICATION_COLUMNS)
+    return notice_state(raw, columns).select(*(columns or PUBLICATION_COLUMNS))
 
 
 def merge_notice_state(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -35,6 +35,15 @@ def test_no_table_or_analysis_carries_whole_documents(spark, sf001):
         assert "full_content_json" not in plan_text(getattr(jobs, name)(spark, sf001)), name
 
 
+def test_mutations_read_only_their_own_notice_fields(spark, scratch):
+    _log(spark, scratch)
+    for name in ["build_mutations", "classify_mutations"]:
+        text = plan_text(getattr(jobs, name)(spark, scratch))
+        assert "$.mutationTypes" in text
+        for field in ["message", "shabNr", "shabPage", "registryOfficeJournalId"]:
+            assert f"$.{field}" not in text, (name, field)
+
+
 def _log(spark, folder):
     bronze(spark, [(doc(uid="CHE1", name="x", status="EXISTIEREND", shabDate="2024-01-02"), "2025-01-01 00:00:00")]) \
         .write.parquet(f"{folder}/register_documents.parquet")

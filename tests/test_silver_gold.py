@@ -70,6 +70,25 @@ def test_notice_ids_as_text_and_winning_mutations(spark):
     assert sorted(m) == [(1, "Firmenaenderung")]
 
 
+def test_mutations_need_no_other_publication_columns(spark):
+    def entry(*notices, uid="CHE1", time="2025-01-02 00:00:00"):
+        return doc(uid=uid, name="A", shabDate="2024-01-01", shabPub=list(notices)), time
+
+    def types(*keys):
+        return [{"id": i, "key": key} for i, key in enumerate(keys)]
+
+    log = [entry(notice("7", "2024-01-01", mutations=types("a", None)), notice("07", "2024-01-01", mutations=types("b"))),
+           entry(notice("7", "2024-01-01", canton=None, message=None, mutations=types("c"))),
+           entry(notice("7", None, mutations=types("late")), time="2025-03-01 00:00:00"),
+           entry(notice(None, "2024-01-01", mutations=types("no id")), notice(8, "2024-02-30", mutations=None)),
+           entry(notice(7, "2024-01-01", mutations=types("x")), uid=None), (None, "2025-01-01 00:00:00"), ("", "2025-01-01 00:00:00")]
+    raw = build_raw_versions(bronze(spark, log + log))
+    few = silver.build_mutations(silver.build_publications(raw, silver.MUTATION_SOURCE_COLUMNS))
+    whole = silver.build_mutations(silver.build_publications(raw))
+    assert few.columns == whole.columns
+    assert sorted(map(str, few.collect())) == sorted(map(str, whole.collect())) != []
+
+
 def test_overview_activity_and_canton_rules(spark):
     rows = [
         (doc(uid="CHE1", name="One", shabDate="2026-12-20", status="EXISTIEREND", legalFormId=3,
