similar_company_names: read only names and status of companies

Symptom: The name check shuffled several times as much data as it read.
Evidence: On 0.01 GB of deliveries it wrote and read 28 MB of shuffle data. 7 MB of it was whole company rows, with purpose, address and links, of which only uid, name and status are used.
Fix: Companies can be built with chosen columns only, and the name check asks for its three.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 795 -> 586 s, shuffle 1.84 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.43 GB, longest task 49 -> 35 s, peak JVM execution memory of a task 373 -> 201 MB; at 6 GB of input CPU 2905 -> 2073 s, shuffle 10.28 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 2.64 -> 2.59 GB, longest task 75 -> 56 s, peak JVM execution memory of a task 814 -> 201 MB; with hot keys, at 1 GB of input CPU 1252 -> 603 s, shuffle 1.84 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.43 GB, longest task 88 -> 45 s, peak JVM execution memory of a task 373 -> 201 MB.

@@ -557,7 +557,9 @@ def monthly_company_stock(spark: SparkSession, data_dir: str, as_of=None) -> Dat
 
 def similar_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of active companies whose names are equal or one character apart."""
-    return companies.similar_names(register_once(spark, data_dir).companies)
+    t = register_once(spark, data_dir)
+    named = silver_plan.build_companies(t.raw, t.legal_forms, ["company_uid", "company_name", "is_active"])
+    return companies.similar_names(named)
 
 
 def company_search(spark: SparkSession, data_dir: str, query: str = "Entwicklung Software Informatik",

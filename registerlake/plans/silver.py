@@ -38,6 +38,13 @@ COMPANY_COLUMNS = [
     "has_taken_over_json", "was_taken_over_by_json", "translation_json",
 ]
 
+#: Raw columns that company columns of another name come from.
+COMPANY_SOURCES = {
+    "company_uid": "uid", "company_uid_formatted": "uid_formatted", "company_chid": "chid",
+    "company_chid_formatted": "chid_formatted", "company_ehraid": "ehraid", "shab_date": "_date",
+    "is_active": "company_status", "is_deleted": "delete_date",
+}
+
 PUBLICATION_COLUMNS = [
     "company_uid", "shab_id", "shab_number", "shab_date", "shab_page", "shab_mutation_status",
     "registry_office_id", "registry_office_canton", "registry_office_journal_date",
@@ -67,16 +74,20 @@ def company_versions(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("company_name").isNotNull() & F.col("shab_date").isNotNull())
 
 
-def build_companies(raw: DataFrame, forms: DataFrame) -> DataFrame:
+def build_companies(raw: DataFrame, forms: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Latest cleaned version of each company with its version statistics.
 
     Versions rank by document date (latest first, unparsable last), then load
     time, then content hash. Counts and first/last dates cover every version
-    of the company, repeats included. A NULL uid forms one group.
+    of the company, repeats included. A NULL uid forms one group. Only fields
+    that ``columns`` (default: all) come from are extracted and shuffled.
     """
     versions = company_versions(raw).withColumn("_date", parse_date("shab_date"))
     # The document and its address are in the typed columns already.
     payload = [c for c in raw.columns if c not in ("uid", "address_json", "full_content_json")] + ["_date"]
+    if columns:
+        needed = {COMPANY_SOURCES.get(c, c) for c in columns} | {"legal_form_id"}
+        payload = [c for c in payload if c in needed]
     latest = latest_per_key(
         versions,
         keys=["uid"],
@@ -88,43 +99,42 @@ def build_companies(raw: DataFrame, forms: DataFrame) -> DataFrame:
         },
         payload=payload,
     )
-    shaped = latest.select(
-        F.col("uid").alias("company_uid"),
-        F.col("uid_formatted").alias("company_uid_formatted"),
-        F.col("chid").alias("company_chid"),
-        F.col("chid_formatted").alias("company_chid_formatted"),
-        F.col("ehraid").alias("company_ehraid"),
-        clean_text("company_name").alias("company_name"),
-        "legal_form_id",
-        clean_text("legal_seat").alias("legal_seat"),
-        "legal_seat_id",
-        "register_office_id",
-        F.upper("company_status").alias("company_status"),
-        clean_text("company_purpose").alias("company_purpose"),
-        clean_text("address_organisation").alias("address_organisation"),
-        clean_text("address_care_of").alias("address_care_of"),
-        clean_text("address_street").alias("address_street"),
-        clean_text("address_house_number").alias("address_house_number"),
-        clean_text("address_po_box").alias("address_po_box"),
-        clean_text("address_zip_code").alias("address_zip_code"),
-        clean_text("address_town").alias("address_town"),
-        clean_text("address_country", upper=True).alias("address_country"),
-        clean_text("address_addon").alias("address_addon"),
-        F.col("_date").alias("shab_date"),
-        parse_date("delete_date").alias("delete_date"),
-        "cantonal_excerpt_web_url",
-        "rab_id",
-        is_active_flag(F.upper("company_status")).alias("is_active"),
-        is_deleted_flag("delete_date").alias("is_deleted"),
-        "source_duplicate_count",
-        "first_observed_shab_date",
-        "latest_observed_shab_date",
-        (F.col("source_duplicate_count") > 1).alias("had_duplicates_in_source"),
-        "_loaded_at", "_content_hash", "shab_publications_json", "old_names_json",
-        "audit_firms_json", "audit_firm_for_json", "branch_offices_json", "main_offices_json",
-        "further_main_offices_json", "has_taken_over_json", "was_taken_over_by_json",
-        "translation_json",
-    )
+    cleaned = {
+        "company_uid": F.col("uid"),
+        "company_uid_formatted": F.col("uid_formatted"),
+        "company_chid": F.col("chid"),
+        "company_chid_formatted": F.col("chid_formatted"),
+        "company_ehraid": F.col("ehraid"),
+        "company_name": clean_text("company_name"),
+        "legal_form_id": F.col("legal_form_id"),
+        "legal_seat": clean_text("legal_seat"),
+        **{c: F.col(c) for c in ("legal_seat_id", "register_office_id")},
+        "company_status": F.upper("company_status"),
+        "company_purpose": clean_text("company_purpose"),
+        "address_organisation": clean_text("address_organisation"),
+        "address_care_of": clean_text("address_care_of"),
+        "address_street": clean_text("address_street"),
+        "address_house_number": clean_text("address_house_number"),
+        "address_po_box": clean_text("address_po_box"),
+        "address_zip_code": clean_text("address_zip_code"),
+        "address_town": clean_text("address_town"),
+        "address_country": clean_text("address_country", upper=True),
+        "address_addon": clean_text("address_addon"),
+        "shab_date": F.col("_date"),
+        "delete_date": parse_date("delete_date"),
+        **{c: F.col(c) for c in ("cantonal_excerpt_web_url", "rab_id")},
+        "is_active": is_active_flag(F.upper("company_status")),
+        "is_deleted": is_deleted_flag("delete_date"),
+        **{c: F.col(c) for c in ("source_duplicate_count", "first_observed_shab_date", "latest_observed_shab_date")},
+        "had_duplicates_in_source": F.col("source_duplicate_count") > 1,
+        **{c: F.col(c) for c in (
+            "_loaded_at", "_content_hash", "shab_publications_json", "old_names_json", "audit_firms_json",
+            "audit_firm_for_json", "branch_offices_json", "main_offices_json", "further_main_offices_json",
+            "has_taken_over_json", "was_taken_over_by_json", "translation_json"
+        )},
+    }
+    shaped = latest.select(*[value.alias(name) for name, value in cleaned.items()
+                             if not columns or name in (*columns, "legal_form_id")])
     names = forms.select(
         "legal_form_id",
         F.col("legal_form_name_de").alias("legal_form_name"),
@@ -133,7 +143,7 @@ def build_companies(raw: DataFrame, forms: DataFrame) -> DataFrame:
     )
     # The register has eight legal forms, whatever its size.
     joined = join_lookup(shaped, F.broadcast(names), "legal_form_id", defaults={"legal_form_name": K.OTHER})
-    return joined.select(*COMPANY_COLUMNS)
+    return joined.select(*(columns or COMPANY_COLUMNS))
 
 
 def notice_candidates(raw: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ cartesian products; the legal-form lookup is broadcast."""
 from conftest import bronze, doc
 
 from registerlake import jobs
-from registerlake.plans import publish
+from registerlake.plans import companies, publish
 
 
 def plan_text(df):
@@ -44,6 +44,15 @@ def test_mutations_read_only_their_own_notice_fields(spark, scratch):
             assert f"$.{field}" not in text, (name, field)
 
 
+def test_name_check_reads_only_names_and_status(spark, scratch, monkeypatch):
+    _log(spark, scratch)
+    monkeypatch.setattr(companies, "similar_names", lambda table: table)
+    text = plan_text(jobs.similar_company_names(spark, scratch))
+    assert "$.name" in text and "$.status" in text
+    for field in ["purpose", "address.street", "shabPub", "oldNames"]:
+        assert f"$.{field}" not in text, field
+
+
 def _log(spark, folder):
     bronze(spark, [(doc(uid="CHE1", name="x", status="EXISTIEREND", shabDate="2024-01-02"), "2025-01-01 00:00:00")]) \
         .write.parquet(f"{folder}/register_documents.parquet")

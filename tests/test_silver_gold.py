@@ -89,6 +89,19 @@ def test_mutations_need_no_other_publication_columns(spark):
     assert sorted(map(str, few.collect())) == sorted(map(str, whole.collect())) != []
 
 
+def test_some_company_columns_equal_those_of_the_whole_table(spark):
+    log = [(doc(uid=uid, name=name, status=status, legalFormId=3, shabDate=date), "2025-01-02 00:00:00")
+           for uid, name, status, date in [
+               ("CHE1", " A ", "existierend", "2024-01-01"), ("CHE1", "B", "GELOESCHT", "2024-01-01"), ("CHE1", None, "x", "2025-01-01"),
+               (None, "C", None, "2024-01-01"), (None, "D", "EXISTIEREND", "no date"), ("CHE2", "", "EXISTIEREND", None), ("", "E", "", "x")]]
+    raw, forms = build_raw_versions(bronze(spark, log + log)), silver.legal_forms(spark)
+    whole = silver.build_companies(raw, forms)
+    for columns in [["company_uid", "company_name", "is_active"], ["legal_form_name", "shab_date", "source_duplicate_count"], whole.columns]:
+        found = silver.build_companies(raw, forms, columns)
+        assert found.columns == columns
+        assert sorted(map(str, found.collect())) == sorted(map(str, whole.select(*columns).collect())) != []
+
+
 def test_overview_activity_and_canton_rules(spark):
     rows = [
         (doc(uid="CHE1", name="One", shabDate="2026-12-20", status="EXISTIEREND", legalFormId=3,
