similar_company_names: shuffle shortened names once

Symptom: Finding names one character apart still shuffled more than the names explain.
Evidence: On 0.01 GB of deliveries the query wrote 21 MB of shuffle data and read 21 MB. Shortened names were shuffled for replacements and again for insertions, and every name was joined with itself, even if only one company bears it.
Fix: One join finds replacements and insertions. Each self-join uses one table under two names, so Spark shuffles it once; companies with equal names are joined directly.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 795 -> 586 s, shuffle 1.84 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.43 GB, longest task 49 -> 35 s, peak JVM execution memory of a task 373 -> 201 MB; at 6 GB of input CPU 2905 -> 2073 s, shuffle 10.28 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 2.64 -> 2.59 GB, longest task 75 -> 56 s, peak JVM execution memory of a task 814 -> 201 MB; with hot keys, at 1 GB of input CPU 1252 -> 603 s, shuffle 1.84 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.43 GB, longest task 88 -> 45 s, peak JVM execution memory of a task 373 -> 201 MB.

@@ -131,24 +131,28 @@ def similar_names(companies: DataFrame) -> DataFrame:
     the size of its files tells, so all joins are merge joins: none is gathered
     in the driver to be broadcast.
     """
-    named = staged(companies.where("company_uid is not null and is_active").select(
+    named = staged(companies.where("is_active").select(
         "company_uid", "company_name",
         F.regexp_replace(normalized(F.coalesce("company_name", F.lit(""))), r"[^\p{L}\p{Nd}]", "").alias("name")), "names") \
-        .where("name <> ''")
+        .where("company_uid is not null and name <> ''")
     names = named.select("name").distinct()
-    shortened = names.select("name", F.posexplode(F.expr(
-        "transform(sequence(1, length(name)), i -> xxhash64(concat(left(name, i - 1), substring(name, i + 1))))"
+    # A name without the character at each of its places, and at place 0 the whole name.
+    forms = names.select("name", F.posexplode(F.expr(
+        "transform(sequence(0, length(name)), i -> xxhash64(if(i = 0, name, concat(left(name, i - 1), substring(name, i + 1)))))"
     )).alias("place", "rest"))
-    other = shortened.select(F.col("name").alias("other"), "place", "rest")
-    replaced = shortened.join(other.hint("merge"), ["place", "rest"]).where("name < other").select("name", "other")
-    whole = names.select(F.col("name").alias("other"), F.xxhash64("name").alias("rest"))
-    inserted = shortened.join(whole.hint("merge"), "rest").select("name", "other").distinct()
+    replaced = "x.place = y.place and x.name < y.name"
+    # Equal characters in a row leave the same rest, so only the first of them counts.
+    inserted = "x.place > 0 and y.place = 0 and " \
+        "(x.place = 1 or substring(x.name, x.place, 1) <> substring(x.name, x.place - 1, 1))"
+    # Both sides of each join are one table under two names, so Spark shuffles it once.
+    met = forms.alias("x").join(forms.alias("y").hint("merge"), F.expr("x.rest = y.rest")).where(f"{replaced} or {inserted}")
     # The hashes only propose; the edit distance decides.
-    near = replaced.union(inserted).where(F.levenshtein("name", "other", 1) == 1).withColumn("edits", F.lit(1))
-    links = near.union(names.select("name", F.col("name").alias("other"), F.lit(0).alias("edits")))
-    a = named.select("name", F.struct("company_uid", "company_name").alias("a"))
-    b = named.select(F.col("name").alias("other"), F.struct("company_uid", "company_name").alias("b"))
-    pairs = links.join(a.hint("merge"), "name").join(b.hint("merge"), "other").where("edits = 1 or a.company_uid < b.company_uid")
+    near = met.select(F.col("x.name").alias("one"), F.col("y.name").alias("other")).where(F.levenshtein("one", "other", 1) == 1)
+    bearers = named.select("name", F.struct("company_uid", "company_name").alias("company"))
+    a, b = bearers.alias("a").hint("merge"), bearers.alias("b").hint("merge")
+    equal = a.join(b, F.expr("a.name = b.name")).where("a.company.company_uid < b.company.company_uid")
+    close = near.join(a, F.expr("one = a.name")).join(b, F.expr("other = b.name"))
+    pairs = equal.selectExpr("a.company a", "b.company b", "0 edits").union(close.selectExpr("a.company a", "b.company b", "1 edits"))
     return pairs.select("edits", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).select(
         F.col("a.company_uid").alias("company_uid"), F.col("b.company_uid").alias("similar_uid"),
         F.col("a.company_name").alias("company_name"), F.col("b.company_name").alias("similar_name"), "edits")

@@ -117,3 +117,12 @@ def test_similar_names_against_all_pairs(spark):
     found = similar.collect()
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
     assert "Broadcast" not in similar._jdf.queryExecution().executedPlan().toString()
+
+
+def test_similar_names_shuffle_shortened_names_once(spark):
+    rows = [("a", "Bau AG", True), ("b", "Bau A.G.", True), ("c", "Baum AG", True), ("d", "Baaum AG", True), (None, "Bau AG", True), ("e", None, True)]
+    similar = similar_names(spark.createDataFrame(rows, "company_uid string, company_name string, is_active boolean"))
+    found = sorted((r.company_uid, r.similar_uid, r.edits) for r in similar.collect())
+    assert found == [("a", "b", 0), ("a", "c", 1), ("b", "c", 1), ("c", "d", 1)]
+    plan = similar._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Generate posexplode") == 1
